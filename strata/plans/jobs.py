@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strata.plans import position, price, reports
+from strata.operators import quality
+from strata.plans import monitoring, position, price, reports
+from strata.schemas import ENVELOPE
 from strata.session import use_utc
-from strata.sources.tables import read_coins, read_staging, table_path
+from strata.sources.tables import read_coins, read_responses, read_staging, table_path
 
 
 def _staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -120,5 +121,77 @@ def control_table_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.control_table_coverage(read_coins(spark, table_path(folder, "coins")), staging)
 
 
-def lit_table(name: str):
-    return F.lit(name).alias("table_name")
+# ------------------------------------------------------------ checks and monitoring
+
+STAGING_TABLES = ["price_staging", "position_staging"]
+
+
+def _both(spark: SparkSession, folder: str, fn) -> DataFrame:
+    out = None
+    for name in STAGING_TABLES:
+        part = fn(_staging(spark, folder, name), name)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids occurring more than once in price staging."""
+    return quality.check_unique(_staging(spark, folder, "price_staging"))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Price staging rows without an event id."""
+    return quality.check_not_null(_staging(spark, folder, "price_staging"))
+
+
+def check_freshness(
+    spark: SparkSession, folder: str, as_of: str = "2024-04-01 00:00:00"
+) -> DataFrame:
+    return _both(spark, folder, lambda df, name: quality.check_freshness(df, name, as_of))
+
+
+def check_volume_anomalies(spark: SparkSession, folder: str, as_of: str = "2024-04-01") -> DataFrame:
+    return quality.check_volume_anomalies(_staging(spark, folder, "price_staging"), as_of)
+
+
+def check_freshness_anomalies(
+    spark: SparkSession, folder: str, as_of: str = "2024-04-01"
+) -> DataFrame:
+    return quality.check_freshness_anomalies(_staging(spark, folder, "price_staging"), as_of)
+
+
+def check_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return _both(
+        spark,
+        folder,
+        lambda df, name: quality.check_schema_changes(
+            spark, df, name, ENVELOPE, monitoring.PAYLOAD_KEYS[name]
+        ),
+    )
+
+
+def run_staging_checks(
+    spark: SparkSession, folder: str, as_of: str = "2024-04-01 00:00:00"
+) -> DataFrame:
+    """All six checks on both staging tables: one pass-or-fail row per table and check."""
+    return _both(spark, folder, lambda df, name: monitoring.staging_checks(spark, df, name, as_of))
+
+
+def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return _both(spark, folder, monitoring.payload_key_profile)
+
+
+def load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _both(spark, folder, monitoring.load_counts)
+
+
+def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return monitoring.response_status_summary(
+        read_responses(spark, table_path(folder, "api_responses"))
+    )
+
+
+def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows of both feeds the layers cannot load, with the reason."""
+    return _both(spark, folder, monitoring.quarantine)
