@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators import quality
-from strata.plans import monitoring, position, price, reports
+from strata.operators.requests import quote_requests
+from strata.plans import ingest, monitoring, position, price, reports, transfer
 from strata.schemas import ENVELOPE
-from strata.session import use_utc
+from strata.session import run_folder, use_utc
 from strata.sources.tables import read_coins, read_responses, read_staging, table_path
 
 
@@ -195,3 +196,49 @@ def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows of both feeds the layers cannot load, with the reason."""
     return _both(spark, folder, monitoring.quarantine)
+
+
+# ------------------------------------------------------------ ingest and transfer
+
+
+def _responses(spark: SparkSession, folder: str) -> DataFrame:
+    use_utc(spark)
+    return read_responses(spark, table_path(folder, "api_responses"))
+
+
+def _ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    target = run_folder(spark, f"ingest-{feed}") + "/" + ingest.FEEDS[feed][2]
+    return ingest.ingest_feed(spark, _responses(spark, folder), feed, target)
+
+
+def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed quote responses to price envelopes, appended to price staging."""
+    return _ingest(spark, folder, "prices")
+
+
+def ingest_position(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "position")
+
+
+def ingest_exchanges(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "exchanges")
+
+
+def ingest_people(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest(spark, folder, "people")
+
+
+def hourly_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly run: position responses, then quote responses, into staging."""
+    return ingest.hourly_ingest(spark, _responses(spark, folder), run_folder(spark, "hourly"))
+
+
+def requests_from_control_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote request rows from the coin control table, up to 100 ids each."""
+    return quote_requests(read_coins(spark, table_path(folder, "coins")))
+
+
+def export_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Both staging tables exported to JSON Lines and TSV folders, read back."""
+    tables = {name: _staging(spark, folder, name) for name in STAGING_TABLES}
+    return transfer.export_staging_tables(spark, tables, run_folder(spark, "export"))
