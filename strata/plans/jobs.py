@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.requests import quote_requests
-from strata.plans import ingest, monitoring, position, price, reports, transfer
-from strata.schemas import ENVELOPE
+from strata.plans import ingest, monitoring, position, price, refresh, reports, transfer
+from strata.schemas import DAILY_STATS, ENVELOPE
 from strata.session import run_folder, use_utc
 from strata.sources.tables import read_coins, read_responses, read_staging, table_path
 
@@ -242,3 +243,95 @@ def export_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Both staging tables exported to JSON Lines and TSV folders, read back."""
     tables = {name: _staging(spark, folder, name) for name in STAGING_TABLES}
     return transfer.export_staging_tables(spark, tables, run_folder(spark, "export"))
+
+
+# ------------------------------------------------------------ layer refreshes
+
+DEFAULT_CUTOFF = "2024-01-01T00:00:00"
+
+
+def _before(staging: DataFrame, cutoff: str) -> DataFrame:
+    return staging.where(F.col("_ingestion_timestamp") < F.lit(cutoff))
+
+
+def _price_layers(spark: SparkSession, name: str) -> refresh.Layers:
+    return refresh.Layers(spark, run_folder(spark, name), refresh.PRICE)
+
+
+def refresh_price_layers_full(
+    spark: SparkSession, folder: str, as_of: str = "2024-03-31"
+) -> DataFrame:
+    """Rebuild bronze, events, entities and both gold reports; returns the weekly report."""
+    layers = _price_layers(spark, "price-full")
+    refresh.refresh_full(layers, _staging(spark, folder, "price_staging"))
+    paths = refresh.rebuild_price_gold(layers, as_of)
+    return spark.read.schema(DAILY_STATS).parquet(paths["weekly_daily_stats"])
+
+
+def refresh_position_layers_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the position layers; returns the entity table."""
+    layers = refresh.Layers(spark, run_folder(spark, "position-full"), refresh.POSITION)
+    refresh.refresh_full(layers, _staging(spark, folder, "position_staging"))
+    return layers.entities.read()
+
+
+def refresh_price_layers_incremental(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, as_of: str = "2024-03-31"
+) -> DataFrame:
+    """Run 1 loads staging ingested before ``cutoff``, run 2 all of it; returns events."""
+    staging = _staging(spark, folder, "price_staging")
+    layers = _price_layers(spark, "price-incremental")
+    for batch in (_before(staging, cutoff), staging):
+        refresh.refresh_incremental(layers, batch)
+        refresh.rebuild_price_gold(layers, as_of)
+    return layers.events.read()
+
+
+def refresh_position_layers_incremental(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    staging = _staging(spark, folder, "position_staging")
+    layers = refresh.Layers(spark, run_folder(spark, "position-incremental"), refresh.POSITION)
+    for batch in (_before(staging, cutoff), staging):
+        refresh.refresh_incremental(layers, batch)
+    return layers.entities.read()
+
+
+def restart_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A refresh stopped after bronze, restarted, then run once more; returns events."""
+    staging = _staging(spark, folder, "price_staging")
+    layers = _price_layers(spark, "price-restart")
+    refresh.refresh_incremental(layers, staging, stop_after="bronze")
+    refresh.refresh_incremental(layers, staging)
+    refresh.refresh_incremental(layers, staging)
+    return layers.events.read()
+
+
+def refresh_with_lookback(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, lookback_hours: float = 72
+) -> DataFrame:
+    """Incremental bronze refresh whose second run looks back ``lookback_hours``."""
+    staging = _staging(spark, folder, "price_staging")
+    layers = _price_layers(spark, "price-lookback")
+    refresh.load_bronze(layers, _before(staging, cutoff))
+    refresh.load_bronze(layers, staging, lookback=dt.timedelta(hours=lookback_hours))
+    return layers.bronze_rows()
+
+
+def late_rows(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Rows ingested from ``cutoff`` on that a bronze load built before it would lose."""
+    staging = _staging(spark, folder, "price_staging")
+    return refresh.late_rows(
+        staging.where(F.col("_ingestion_timestamp") >= F.lit(cutoff)),
+        price.price_bronze(_before(staging, cutoff)),
+    )
+
+
+def nightly_refresh_and_test(
+    spark: SparkSession, folder: str, as_of: str = "2024-04-01 00:00:00"
+) -> DataFrame:
+    """Refresh every layer of both feeds, then run the staging checks."""
+    report_day = dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=1)
+    refresh_price_layers_full(spark, folder, report_day).count()
+    refresh_position_layers_full(spark, folder).count()
+    return run_staging_checks(spark, folder, as_of)

@@ -92,15 +92,31 @@ def bronze_candidates(flat: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def finish_bronze(ranked: DataFrame, columns: list[str]) -> DataFrame:
-    return ranked.select(
-        *[F.col("_t").alias(c) if c == "event_occurred_timestamp" else F.col(c) for c in columns]
+# Stored bronze tables keep the payload text and the event time text beside
+# the model's columns, so later loads can rank stored rows by the same rule.
+BRONZE_RAW = ["_entity", "_eot_text"]
+
+
+def stored_as_candidates(stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Stored bronze rows (with raw columns) in the candidate layout."""
+    return stored.select(
+        *[c for c in columns if c != "event_occurred_timestamp"],
+        F.col("event_occurred_timestamp").alias("_t"),
+        F.col("_entity").alias("entity"),
+        F.col("_eot_text"),
     )
 
 
-def dedupe_bronze(candidates: DataFrame, columns: list[str]) -> DataFrame:
+def finish_bronze(ranked: DataFrame, columns: list[str], keep_raw: bool = False) -> DataFrame:
+    cols = [F.col("_t").alias(c) if c == "event_occurred_timestamp" else F.col(c) for c in columns]
+    if keep_raw:
+        cols += [F.col("entity").alias("_entity"), F.col("_eot_text")]
+    return ranked.select(*cols)
+
+
+def dedupe_bronze(candidates: DataFrame, columns: list[str], keep_raw: bool = False) -> DataFrame:
     """Newest candidate per event id (NULL ids form one group)."""
-    return finish_bronze(latest_per_key(candidates, "event_id", bronze_order()), columns)
+    return finish_bronze(latest_per_key(candidates, "event_id", bronze_order()), columns, keep_raw)
 
 
 def price_bronze(staging: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ def append_staging(df: DataFrame, path: str) -> None:
     """Append envelope rows to a staging table; an empty input adds nothing."""
     (
         df.select(*ENVELOPE_COLUMNS)
+        .hint("rebalance", "_ingestion_date")
         .write.mode("append")
         .partitionBy("_ingestion_date")
         .parquet(path)
