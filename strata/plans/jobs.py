@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.requests import quote_requests
-from strata.plans import ingest, monitoring, position, price, refresh, reports, transfer
+from strata.plans import ingest, monitoring, position, price, refresh, replay, reports, transfer
 from strata.schemas import DAILY_STATS, ENVELOPE
 from strata.session import run_folder, use_utc
 from strata.sources.tables import read_coins, read_responses, read_staging, table_path
@@ -335,3 +335,15 @@ def nightly_refresh_and_test(
     refresh_price_layers_full(spark, folder, report_day).count()
     refresh_position_layers_full(spark, folder).count()
     return run_staging_checks(spark, folder, as_of)
+
+
+def catch_up_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The bronze table after one incremental run per ingestion date, in order
+    (as after an outage), computed in one pass and stored as a layer table."""
+    layers = _price_layers(spark, "price-catch-up")
+    layers.bronze.overwrite(
+        replay.replay_daily_bronze(_staging(spark, folder, "price_staging")).withColumns(
+            {"_entity": F.lit(None).cast("string"), "_eot_text": F.lit(None).cast("string")}
+        )
+    )
+    return layers.bronze_rows()
