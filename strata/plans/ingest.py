@@ -86,3 +86,9 @@ def ingest_band_files(
     """Append envelopes of every landed band file to band staging; returns the table."""
     sinks.append_staging(band_envelopes(spark, landing, clock, layout), staging_path)
     return sinks.read_back_staging(spark, staging_path)
+
+
+def weather_job(responses: DataFrame) -> DataFrame:
+    """The weather job's mapper yields no envelopes and it writes no table; the
+    job's output is its fetched responses (query text without the key)."""
+    return responses
