@@ -19,10 +19,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from strata.plans import price
 from strata.plans.refresh import PRICE, Layers
 from strata.schemas import DAILY_STATS
-from strata.streaming.common import carried_max, max_before, read_batches, record_max, write_batch
+from pyspark.sql.types import LongType, StructField, StructType
+
+from strata.operators.latest import latest_per_key
+from strata.streaming.common import BATCH, carried_max, max_before, record_max, write_batch
 from strata.streaming.tables import _bronze_delta
 
 KEY = ["coin_name", "report_date"]
+# Window versions carry their row count; a window left without rows is kept
+# as a version with count 0, so it replaces earlier emissions.
+WINDOWS = StructType(list(DAILY_STATS.fields) + [StructField("_rows", LongType())])
 
 
 class WindowState:
@@ -34,9 +40,9 @@ class WindowState:
 
     def open_windows(self) -> DataFrame:
         try:
-            return self.spark.read.schema(DAILY_STATS).parquet(self.open_path)
+            return self.spark.read.schema(WINDOWS).parquet(self.open_path)
         except Exception:
-            return self.spark.createDataFrame([], DAILY_STATS)
+            return self.spark.createDataFrame([], WINDOWS)
 
 
 def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
@@ -51,6 +57,11 @@ def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
     limit = F.col("_prior_max") - F.make_dt_interval(secs=F.lit(state.delay.total_seconds()))
     on_time = ranked.where(F.col("_prior_max").isNull() | ~(F.col("last_updated") < limit)).select(*typed.columns)
     on_time = on_time.checkpoint(eager=True)
+    ids = on_time.select(F.col("event_id").alias("_id")).distinct()
+    replaced = layers.events.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+    old_windows = replaced.where(F.col("last_updated").isNotNull()).select(
+        "coin_name", F.to_date("last_updated").alias("report_date")
+    ).checkpoint(eager=True)
     layers.events.upsert(on_time, replace_null_key=True)
     newest = typed.agg(F.date_format(F.max("last_updated"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     watermark_text = max(filter(None, [newest, carried]), default=None)
@@ -58,10 +69,24 @@ def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
 
     touched = on_time.where(F.col("last_updated").isNotNull()).select(
         "coin_name", F.to_date("last_updated").alias("report_date")
-    ).distinct()
+    ).unionByName(old_windows).distinct()
     events = layers.events.read().withColumn("report_date", F.to_date("last_updated"))
     affected = events.join(touched, [events.coin_name.eqNullSafe(touched.coin_name), events.report_date == touched.report_date], "left_semi")
-    fresh = price.daily_price_stats(affected.drop("report_date"))
+    counted = affected.groupBy("coin_name", "report_date").agg(F.count(F.lit(1)).alias("_rows"))
+    computed = price.daily_price_stats(affected.drop("report_date"))
+    computed = computed.join(
+        counted.withColumnRenamed("coin_name", "_c2").withColumnRenamed("report_date", "_d2"),
+        computed.coin_name.eqNullSafe(F.col("_c2")) & (computed.report_date == F.col("_d2")),
+    ).drop("_c2", "_d2")
+    fresh = touched.join(
+        computed.withColumnRenamed("coin_name", "_c3").withColumnRenamed("report_date", "_d3"),
+        touched.coin_name.eqNullSafe(F.col("_c3")) & (touched.report_date == F.col("_d3")),
+        "left",
+    ).select(
+        *[c for c in DAILY_STATS.fieldNames() if c in KEY],
+        *[c for c in DAILY_STATS.fieldNames() if c not in KEY],
+        F.coalesce("_rows", F.lit(0)).cast("long").alias("_rows"),
+    )
     open_now = state.open_windows()
     others = open_now.join(fresh.select(*KEY).withColumnRenamed("coin_name", "_c").withColumnRenamed("report_date", "_d"),
                            open_now.coin_name.eqNullSafe(F.col("_c")) & (open_now.report_date == F.col("_d")), "left_anti")
@@ -82,6 +107,14 @@ def stats_writer(stream: DataFrame, state: WindowState, checkpoint: str) -> Data
 
 
 def close_windows(state: WindowState, final_batch_id: int) -> DataFrame:
-    """Emit every window still open once the stream has ended; returns all windows."""
+    """Emit every window still open once the stream has ended; returns the
+    final version of every window (a window re-emitted after a replaced event
+    keeps its latest emission)."""
     write_batch(state.open_windows(), state.emitted_path, final_batch_id)
-    return read_batches(state.spark, state.emitted_path, DAILY_STATS)
+    schema = StructType(list(WINDOWS.fields) + [StructField(BATCH, LongType())])
+    emitted = state.spark.read.schema(schema).parquet(state.emitted_path)
+    return latest_per_key(
+        emitted.withColumn("_w", F.struct(F.coalesce("coin_name", F.lit("")), F.col("coin_name").isNull(), "report_date")),
+        "_w",
+        [F.col(BATCH).desc()],
+    ).where(F.col("_rows") > 0).select(*DAILY_STATS.fieldNames())
