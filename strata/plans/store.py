@@ -85,15 +85,27 @@ class LayerTable:
         """Replace the whole table."""
         self._write(self._with_part(df), dynamic=False)
 
-    def upsert(self, delta: DataFrame, replace_null_key: bool = False) -> None:
+    def upsert(
+        self, delta: DataFrame, replace_null_key: bool = False, delete_keys: DataFrame | None = None
+    ) -> None:
         """Replace stored rows by key with ``delta`` rows (unique per non-NULL key).
 
         A NULL key never matches, unless ``replace_null_key``: then a delta row
         with a NULL key replaces the stored NULL-key rows (for deltas ranked
-        together with the stored rows).
+        together with the stored rows).  Stored rows whose key is in
+        ``delete_keys`` are removed (the whole table is then rewritten).
         """
         delta = self._with_part(delta)
         stored = self._stored()
+        if delete_keys is not None:
+            gone = delete_keys.select(F.col(self.key).alias("_del")).distinct()
+            doomed = stored.join(gone, F.col(self.key) == F.col("_del"), "left_semi") if stored is not None else None
+            if doomed is not None and not doomed.isEmpty():
+                rest = stored.join(gone, F.col(self.key) == F.col("_del"), "left_anti")
+                keys = delta.where(F.col(self.key).isNotNull()).select(self.key).distinct()
+                whole = rest.join(keys, self.key, "left_anti").unionByName(delta).checkpoint(eager=True)
+                self._write(whole, dynamic=False)
+                return
         if stored is None:
             self._write(delta, dynamic=False)
             return

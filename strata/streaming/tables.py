@@ -49,19 +49,38 @@ def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
 
 
 def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
-    """Latest-per-entity table kept current from one micro-batch."""
-    feed, cols = layers.feed, layers.feed.bronze_schema.fieldNames()
-    flat = feed.flatten(batch)
-    layers.report_rejects(
-        flat.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason"), "bronze"
+    """Latest-per-entity table kept current from one micro-batch.
+
+    The batch first updates the bronze and event tables (so an event id seen
+    under two entities counts once, as in a full load).  New event rows are
+    ranked with the stored winner of their entity; an entity whose stored
+    winner was itself replaced is recomputed from its stored events, and
+    removed when none remain.
+    """
+    feed = layers.feed
+    ids = price.bronze_candidates(feed.flatten(batch), feed.bronze_schema.fieldNames()).select(
+        F.col("event_id").alias("_id")
+    ).distinct().checkpoint(eager=True)
+    same_id = F.col("event_id").eqNullSafe(F.col("_id"))
+    upsert_events_batch(layers, batch)
+    events = layers.events.read()
+    fresh = events.join(ids, same_id, "left_semi")
+    stored = layers.entities.read()
+    stale = stored.join(ids, same_id, "left_semi").select(F.col("entity_id").alias("_k")).distinct()
+    stale = stale.checkpoint(eager=True)
+    redo = feed.latest(events.join(stale, F.col("entity_id") == F.col("_k"), "left_semi"))
+    keys = fresh.select(F.col("entity_id").alias("_k")).distinct().join(
+        stale, "_k", "left_anti"
+    )
+    kept = stored.join(keys, F.col("entity_id") == F.col("_k"), "left_semi")
+    ranked = feed.latest(
+        fresh.join(stale, F.col("entity_id") == F.col("_k"), "left_anti").unionByName(kept)
+    )
+    delta = ranked.unionByName(redo).checkpoint(eager=True)
+    vanished = stale.join(delta.select(F.col("entity_id").alias("_k")), "_k", "left_anti").select(
+        F.col("_k").alias("entity_id")
     )
-    bronze = price.dedupe_bronze(price.bronze_candidates(flat, cols), cols)
-    layers.report_rejects(feed.type_rejects(bronze).withColumn("reason", F.lit("bad_value")), "events")
-    typed = feed.type_rows(bronze)
-    keys = typed.select(F.col("entity_id").alias("_k")).distinct()
-    stored = layers.entities.read().join(keys, F.col("entity_id") == F.col("_k"), "left_semi")
-    winners = feed.latest(typed.unionByName(stored)).checkpoint(eager=True)
-    layers.entities.upsert(winners)
+    layers.entities.upsert(delta, delete_keys=vanished)
 
 
 def events_writer(
