@@ -12,10 +12,9 @@ from strata.functions.numbers import (
     whole_epoch_ok,
     whole_epoch_to_timestamp,
 )
-from strata.functions.payload import payload_map
-from strata.functions.times import event_time_ok, parse_event_time, parse_ingest_time
+from strata.functions.times import parse_ingest_time
 from strata.operators.latest import latest_per_key
-from strata.plans.price import bronze_candidates, dedupe_bronze, entity_order
+from strata.plans.price import bronze_candidates, dedupe_bronze, entity_order, parse_once
 from strata.schemas import POSITION_BRONZE, POSITION_EVENTS
 
 POSITION_FIELDS = ["timestamp", "message", "latitude", "longitude"]
@@ -23,15 +22,14 @@ POSITION_FIELDS = ["timestamp", "message", "latitude", "longitude"]
 
 def flatten_positions(staging: DataFrame) -> DataFrame:
     """Staging rows with payload text columns, ``_t`` and ``_reject``."""
-    parsed = staging.withColumn("_payload", payload_map("entity"))
+    parsed = parse_once(staging)
     p = F.col("_payload")
     reject = (
         F.when(p.isNull(), F.lit("bad_json"))
-        .when(~event_time_ok("event_occurred_timestamp"), F.lit("bad_time"))
+        .when(F.col("event_occurred_timestamp").isNotNull() & F.col("_t").isNull(), F.lit("bad_time"))
     )
     return parsed.select(
         "*",
-        parse_event_time("event_occurred_timestamp").alias("_t"),
         reject.alias("_reject"),
         *[p[k].alias(k) for k in POSITION_FIELDS],
     )

@@ -19,7 +19,7 @@ from strata.functions.numbers import (
     to_decimal,
 )
 from strata.functions.payload import payload_map
-from strata.functions.times import event_time_ok, parse_event_time, parse_ingest_time
+from strata.functions.times import parse_event_time, parse_ingest_time
 from strata.operators.latest import latest_per_key, newest_event_order
 from strata.operators.stats import daily_stats
 from strata.schemas import PRICE_BRONZE, PRICE_EVENTS, STAT_MEASURES
@@ -48,21 +48,34 @@ def day_start(value: dt.date) -> Column:
 # ---------------------------------------------------------------- bronze
 
 
+def parse_once(staging: DataFrame) -> DataFrame:
+    """Staging rows with ``_payload`` (the parsed entity) and ``_t`` (parsed event time).
+
+    Both come out of a one-row ``inline`` generator: filters on them then stay
+    above it instead of being pushed down with the JSON parse copied into the
+    filter, so each payload is parsed once.
+    """
+    parsed = F.struct(
+        payload_map("entity").alias("_payload"),
+        parse_event_time("event_occurred_timestamp").alias("_t"),
+    )
+    return staging.select("*", F.inline(F.array(parsed)))
+
+
 def flatten_prices(staging: DataFrame) -> DataFrame:
     """Staging rows with the payload lifted to text columns.
 
     Adds ``_t`` (parsed event time) and ``_reject`` ('bad_json', 'bad_time' or
     NULL); keeps ``entity`` and the text event time for tie-breaking.
     """
-    parsed = staging.withColumn("_payload", payload_map("entity"))
+    parsed = parse_once(staging)
     p = F.col("_payload")
     reject = (
         F.when(p.isNull(), F.lit("bad_json"))
-        .when(~event_time_ok("event_occurred_timestamp"), F.lit("bad_time"))
+        .when(F.col("event_occurred_timestamp").isNotNull() & F.col("_t").isNull(), F.lit("bad_time"))
     )
     return parsed.select(
         "*",
-        parse_event_time("event_occurred_timestamp").alias("_t"),
         reject.alias("_reject"),
         *[p[k].alias(c) for k, c in PRICE_FIELDS],
     )

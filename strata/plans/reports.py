@@ -165,7 +165,7 @@ def control_table_coverage(coins: DataFrame, staging: DataFrame) -> DataFrame:
     p = payload_map("entity")
     quoted = (
         staging.select(p["coin_name"].alias("coin_name"), parse_event_time("event_occurred_timestamp").alias("t"))
-        .where(p.isNotNull() & F.col("coin_name").isNotNull())
+        .where(F.col("coin_name").isNotNull())
         .groupBy("coin_name")
         .agg(F.count(F.lit(1)).alias("quoted_rows"), F.max("t").alias("last_quoted"))
     )
