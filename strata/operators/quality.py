@@ -119,34 +119,45 @@ def check_volume_anomalies(staging: DataFrame, as_of: str | dt.date = "2024-04-0
 
 
 def check_freshness_anomalies(
-    staging: DataFrame, as_of: str | dt.date = "2024-04-01", bucket: str = "hour"
+    staging: DataFrame, as_of: str | dt.date = "2024-04-01", slices: int | None = None
 ) -> DataFrame:
     """Longest silence per day scored against the previous 14 days (z > 3 flags).
 
     A day's gap is the greatest of: each arrival's distance to the latest
-    strictly earlier arrival, and the distance from the day's last arrival (or
-    an earlier one) to the next midnight.  Arrivals are distinct parsed times.
-    Gaps are found within ``bucket``-sized time slices in parallel, then
-    stitched across slices on a table with one row per non-empty slice.
+    strictly earlier arrival, and the distance from the latest arrival before
+    the next midnight to that midnight.  Arrivals are distinct parsed times.
+    They are range-partitioned into ``slices`` balanced time ranges (sampled,
+    so a burst of arrivals cannot pile into one task); gaps are found within
+    each range in parallel and stitched across ranges on a table with one row
+    per range.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)[:10])
+    spark = staging.sparkSession
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     arrivals = (
         staging.select(parse_event_time("event_occurred_timestamp").alias("a"))
         .where(F.col("a").isNotNull())
         .distinct()
-        .withColumn("b", F.date_trunc(bucket, "a"))
+        .repartitionByRange(n, "a")
+        .withColumn("b", F.spark_partition_id())
     )
     inner_w = Window.partitionBy("b").orderBy("a")
     inner = arrivals.withColumn("gap", seconds_between(F.col("a"), F.lag("a").over(inner_w)))
-    slices = inner.groupBy("b").agg(
-        F.min("a").alias("first_a"), F.max("a").alias("last_a"), F.max("gap").alias("inner_gap")
-    )
-    slice_w = Window.orderBy("b")  # one row per non-empty time slice
-    slices = slices.withColumn(
-        "gap", F.greatest("inner_gap", seconds_between(F.col("first_a"), F.lag("last_a").over(slice_w)))
-    )
-    per_day = slices.groupBy(F.to_date("b").alias("day")).agg(
-        F.max("gap").alias("arrival_gap"), F.max("last_a").alias("last_a")
+    per_day_inner = inner.groupBy("b", F.to_date("a").alias("day")).agg(
+        F.max("gap").alias("inner_gap"), F.min("a").alias("first_a"), F.max("a").alias("last_a")
+    )
+    ranges = per_day_inner.groupBy("b").agg(F.min("first_a").alias("lo"), F.max("last_a").alias("hi"))
+    range_w = Window.orderBy("lo")  # one row per time range
+    ranges = ranges.select("b", "lo", F.lag("hi").over(range_w).alias("prev_hi"))
+    # The first arrival of a range measures its gap to the previous range's last.
+    first_gaps = ranges.select(
+        F.to_date("lo").alias("day"), seconds_between(F.col("lo"), F.col("prev_hi")).alias("edge_gap")
+    )
+    per_day = (
+        per_day_inner.groupBy("day")
+        .agg(F.max("inner_gap").alias("inner_gap"), F.max("last_a").alias("last_a"))
+        .join(first_gaps.groupBy("day").agg(F.max("edge_gap").alias("edge_gap")), "day", "left")
+        .select("day", F.greatest("inner_gap", "edge_gap").alias("arrival_gap"), "last_a")
     )
     calendar = per_day.agg(F.min("day").alias("_first")).select(
         F.explode(_calendar(F.col("_first"), as_of - dt.timedelta(days=1))).alias("day")

@@ -81,3 +81,17 @@ control AS (
 SELECT coalesce(c.coin_name, q.coin_name) AS coin_name, coalesce(c.in_control, false) AS in_control,
        coalesce(q.quoted_rows, 0) AS quoted_rows, q.last_quoted
 FROM control c FULL OUTER JOIN quoted q ON c.coin_name = q.coin_name"""
+
+
+def _key_profile(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, k AS key_name, count(*) AS rows_with_key,
+       count(*) FILTER (WHERE v IS NULL OR v = 'None') AS rows_none, min(t) AS first_seen, max(t) AS last_seen
+FROM (
+  SELECT k, j->>k AS v, t FROM (
+    SELECT CAST(entity AS JSON) AS j, unnest(json_keys(CAST(entity AS JSON))) AS k, {_T} AS t
+    FROM {table} WHERE json_valid(entity) AND json_type(entity) = 'OBJECT'))
+GROUP BY k"""
+
+
+PAYLOAD_KEY_PROFILE_SQL = _key_profile("price_staging") + " UNION ALL " + _key_profile("position_staging")

@@ -29,13 +29,13 @@ _INGEST = (
 )
 
 # Staging quotes flattened and deduplicated per event id.
-PRICE_BRONZE_CTE = f"""
+PRICE_BRONZE_CTE_TEMPLATE = """
 staged AS (
   SELECT *,
     CASE WHEN json_valid(entity) AND json_type(entity) = 'OBJECT' THEN CAST(entity AS JSON) END AS j,
-    CASE WHEN regexp_full_match(event_occurred_timestamp, '{EVENT_TIME_RE}')
+    CASE WHEN regexp_full_match(event_occurred_timestamp, '@EVENT_TIME_RE@')
          THEN TRY_CAST(event_occurred_timestamp AS TIMESTAMP) END AS t
-  FROM price_staging
+  FROM @SOURCE@
 ),
 cand AS (
   SELECT event_id, entity_id, t, j->>'coin_name' AS coin_name, j->>'price' AS coin_price,
@@ -57,6 +57,14 @@ bronze AS (
     FROM cand) WHERE rn = 1
 )"""
 
+
+def price_bronze_cte(source: str = "price_staging") -> str:
+    """The bronze CTEs over a staging relation (a table name or a subquery)."""
+    return PRICE_BRONZE_CTE_TEMPLATE.replace("@EVENT_TIME_RE@", EVENT_TIME_RE).replace("@SOURCE@", source)
+
+
+PRICE_BRONZE_CTE = price_bronze_cte()
+
 # Bronze typed: decimals rounded to cents, epoch seconds and ingestion text as timestamps.
 PRICE_EVENTS_CTE = PRICE_BRONZE_CTE + f""",
 events AS (
@@ -174,3 +182,22 @@ vol AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY volatility DESC, coin_name) AS INTEGER) AS rank, coin_name, volatility
 FROM vol ORDER BY volatility DESC, coin_name LIMIT 10"""
+
+# Staging rows from the default cutoff on that a bronze load built from the
+# rows before it would lose.
+LATE_ROWS_SQL = "WITH " + price_bronze_cte(
+    "(SELECT * FROM price_staging WHERE _ingestion_timestamp < '2024-01-01T00:00:00')"
+) + f""",
+mark AS (SELECT max(event_occurred_timestamp) AS m FROM bronze),
+later AS (
+  SELECT *, CASE WHEN regexp_full_match(event_occurred_timestamp, '{EVENT_TIME_RE}')
+                 THEN TRY_CAST(event_occurred_timestamp AS TIMESTAMP) END AS lt
+  FROM price_staging
+  WHERE _ingestion_timestamp >= '2024-01-01T00:00:00'
+    AND json_valid(entity) AND json_type(entity) = 'OBJECT'
+)
+SELECT event_id, entity_id, entity, event_occurred_timestamp, _ingestion_date, _ingestion_timestamp,
+       _source_name, _source_path, _raw_json
+FROM later, mark
+WHERE m IS NOT NULL AND (lt IS NULL OR lt <= m)
+  AND (event_id IS NULL OR event_id NOT IN (SELECT event_id FROM bronze WHERE event_id IS NOT NULL))"""

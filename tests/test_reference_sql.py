@@ -33,6 +33,8 @@ CASES = {
     "load_counts": (jobs.load_counts, M.LOAD_COUNTS_SQL),
     "response_status_summary": (jobs.response_status_summary, M.RESPONSE_STATUS_SUMMARY_SQL),
     "control_table_coverage": (jobs.control_table_coverage, M.CONTROL_TABLE_COVERAGE_SQL),
+    "payload_key_profile": (jobs.payload_key_profile, M.PAYLOAD_KEY_PROFILE_SQL),
+    "late_rows": (jobs.late_rows, S.LATE_ROWS_SQL),
 }
 
 
