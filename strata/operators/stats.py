@@ -25,13 +25,3 @@ def daily_stats(
             F.max(m).alias(f"max_{m}"),
         ]
     return df.groupBy(F.col(key), day.alias("report_date")).agg(*aggs)
-
-
-def last_value_per_day(
-    df: DataFrame, key: str, day: Column, value: str, order: list[Column]
-) -> DataFrame:
-    """Per key and day, ``value`` of the row greatest by ``order`` (NULLs smallest)."""
-    return (
-        df.groupBy(F.col(key), day.alias("report_date"))
-        .agg(F.max_by(F.col(value), F.struct(*order)).alias(value))
-    )
