@@ -26,51 +26,83 @@ def _staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def price_events_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed price history as a lazy plan (for reports that read it once)."""
     return price.price_events(price.price_bronze(_staging(spark, folder, "price_staging")))
 
 
+def _built(spark: SparkSession, folder: str, feed: refresh.Feed, stop_after: str | None) -> refresh.Layers:
+    """Layer tables of one feed rebuilt from staging into a new run folder;
+    rejected rows are reported aside in the run's rejects table."""
+    layers = refresh.Layers(spark, run_folder(spark, f"{feed.name}-layers"), feed)
+    refresh.refresh_full(layers, _staging(spark, folder, f"{feed.name}_staging"), stop_after)
+    return layers
+
+
 def price_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return price.price_bronze(_staging(spark, folder, "price_staging"))
+    """Writes the bronze price table (key event_id) and returns its rows."""
+    return _built(spark, folder, refresh.PRICE, "bronze").bronze_rows()
 
 
 def position_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    return position.position_bronze(_staging(spark, folder, "position_staging"))
+    """Writes the bronze position table (key event_id) and returns its rows."""
+    return _built(spark, folder, refresh.POSITION, "bronze").bronze_rows()
 
 
 def price_events(spark: SparkSession, folder: str) -> DataFrame:
-    return price_events_of(spark, folder)
+    """Writes bronze and the silver price event table; returns the event rows."""
+    return _built(spark, folder, refresh.PRICE, "events").events.read()
 
 
 def position_events(spark: SparkSession, folder: str) -> DataFrame:
-    return position.position_events(position_bronze(spark, folder))
+    """Writes bronze and the silver position event table; returns the event rows."""
+    return _built(spark, folder, refresh.POSITION, "events").events.read()
 
 
 def price_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return price.price_entities(price_events_of(spark, folder))
+    """Writes the price layers through the entity table (key entity_id); returns it."""
+    return _built(spark, folder, refresh.PRICE, None).entities.read()
 
 
 def position_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return position.position_entities(position_events(spark, folder))
+    """Writes the position layers through the entity table; returns it."""
+    return _built(spark, folder, refresh.POSITION, None).entities.read()
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return price.latest_prices(price_entities(spark, folder))
+    """Rebuilds the price layers and overwrites the gold latest-price table; returns it."""
+    layers = _built(spark, folder, refresh.PRICE, None)
+    return spark.read.parquet(refresh.rebuild_latest_prices(layers)).select(
+        "coin_name", "coin_price", "market_cap", "volume", "change", "last_updated"
+    )
+
+
+def _latest_prices_of(spark: SparkSession, folder: str) -> DataFrame:
+    return price.latest_prices(price.price_entities(price_events_of(spark, folder)))
 
 
 def current_price(spark: SparkSession, folder: str) -> DataFrame:
     """Report metric: latest price per coin, as the latest-price report holds it."""
-    return latest_prices(spark, folder).select("coin_name", "coin_price")
+    return _latest_prices_of(spark, folder).select("coin_name", "coin_price")
 
 
 def change_24h(spark: SparkSession, folder: str) -> DataFrame:
     """Report metric: the 24-hour change the quote service last reported."""
-    return latest_prices(spark, folder).select("coin_name", "change")
+    return _latest_prices_of(spark, folder).select("coin_name", "change")
 
 
 def weekly_daily_stats(
     spark: SparkSession, folder: str, as_of: str | dt.date = "2024-03-31"
 ) -> DataFrame:
-    """The weekly report (flagship): daily price statistics for the trailing week."""
+    """The weekly report (flagship): daily price statistics for the trailing week.
+
+    Rebuilds the price layers, overwrites the gold weekly report and returns it.
+    """
+    layers = _built(spark, folder, refresh.PRICE, "events")
+    return spark.read.schema(DAILY_STATS).parquet(refresh.rebuild_weekly_report(layers, as_of))
+
+
+def weekly_report_of(spark: SparkSession, folder: str, as_of: str | dt.date = "2024-03-31") -> DataFrame:
+    """The weekly report as one lazy plan over staging, without storing layers."""
     return price.weekly_daily_stats(price_events_of(spark, folder), as_of)
 
 
@@ -195,8 +227,11 @@ def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows of both feeds the layers cannot load, with the reason."""
-    return _both(spark, folder, monitoring.quarantine)
+    """Writes the quarantine table: staging rows of both feeds the layers cannot
+    load, with the reason; returns its rows."""
+    path = run_folder(spark, "quarantine")
+    _both(spark, folder, monitoring.quarantine).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ------------------------------------------------------------ ingest and transfer

@@ -152,12 +152,23 @@ def load_entities(layers: Layers) -> None:
     layers.entities.upsert(layers.feed.latest(upstream))
 
 
+def rebuild_latest_prices(layers: Layers) -> str:
+    """Overwrite the gold latest-price table from the stored entity table."""
+    path = f"{layers.root}/latest_prices"
+    sinks.rebuild_table(price.latest_prices(layers.entities.read()), path)
+    return path
+
+
+def rebuild_weekly_report(layers: Layers, as_of: str | dt.date) -> str:
+    """Overwrite the gold weekly report from the stored event table."""
+    path = f"{layers.root}/weekly_daily_stats"
+    sinks.rebuild_table(price.weekly_daily_stats(layers.events.read(), as_of), path)
+    return path
+
+
 def rebuild_price_gold(layers: Layers, as_of: str | dt.date) -> dict[str, str]:
     """Overwrite both gold reports from the stored silver tables."""
-    paths = {"latest_prices": f"{layers.root}/latest_prices", "weekly_daily_stats": f"{layers.root}/weekly_daily_stats"}
-    sinks.rebuild_table(price.latest_prices(layers.entities.read()), paths["latest_prices"])
-    sinks.rebuild_table(price.weekly_daily_stats(layers.events.read(), as_of), paths["weekly_daily_stats"])
-    return paths
+    return {"latest_prices": rebuild_latest_prices(layers), "weekly_daily_stats": rebuild_weekly_report(layers, as_of)}
 
 
 def refresh_incremental(
@@ -176,17 +187,22 @@ def refresh_incremental(
     load_entities(layers)
 
 
-def refresh_full(layers: Layers, staging: DataFrame) -> None:
-    """Rebuild bronze, events and entities from the whole staging input."""
+def refresh_full(layers: Layers, staging: DataFrame, stop_after: str | None = None) -> None:
+    """Rebuild bronze, events and entities from the whole staging input;
+    ``stop_after`` ('bronze' or 'events') ends the rebuild early."""
     feed, cols = layers.feed, layers.feed.bronze_schema.fieldNames()
     flat = feed.flatten(staging)
     layers.report_rejects(
         flat.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason"), "bronze"
     )
     layers.bronze.overwrite(price.dedupe_bronze(price.bronze_candidates(flat, cols), cols, keep_raw=True))
+    if stop_after == "bronze":
+        return
     bronze = layers.bronze_rows()
     layers.report_rejects(feed.type_rejects(bronze).withColumn("reason", F.lit("bad_value")), "events")
     layers.events.overwrite(feed.type_rows(bronze))
+    if stop_after == "events":
+        return
     layers.entities.overwrite(feed.latest(layers.events.read()))
 
 
