@@ -226,6 +226,13 @@ def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def coin_staleness(
+    spark: SparkSession, folder: str, as_of: str = "2024-04-01 00:00:00"
+) -> DataFrame:
+    """Per coin: age of its newest staged quote at ``as_of``, graded pass, warn or error."""
+    return monitoring.coin_staleness(_staging(spark, folder, "price_staging"), as_of)
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the quarantine table: staging rows of both feeds the layers cannot
     load, with the reason; returns its rows."""

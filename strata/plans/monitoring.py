@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.numbers import is_missing
 from strata.functions.payload import payload_map
-from strata.functions.times import parse_event_time
+from strata.functions.times import parse_event_time, seconds_between
 from strata.operators import quality
 from strata.plans.position import flatten_positions, position_values_ok
 from strata.plans.price import flatten_prices, price_values_ok
@@ -135,3 +135,30 @@ def quarantine(staging: DataFrame, table_name: str) -> DataFrame:
         "_ingestion_timestamp",
         reason.alias("reason"),
     ).where(F.col("reason").isNotNull())
+
+
+def coin_staleness(
+    staging: DataFrame,
+    as_of: str | dt.datetime = "2024-04-01 00:00:00",
+    warn_after_s: int = quality.WARN_AFTER_S,
+    error_after_s: int = quality.ERROR_AFTER_S,
+) -> DataFrame:
+    """Freshness per coin: age of each coin's newest quote at ``as_of``, graded
+    like the table freshness check (pass up to 6 h, warn up to 24 h, else
+    error).  A coin can go stale while the feed as a whole stays fresh."""
+    as_of_text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else str(as_of)
+    p = payload_map("entity")
+    newest = (
+        staging.select(p["coin_name"].alias("coin_name"), parse_event_time("event_occurred_timestamp").alias("t"))
+        .where(F.col("coin_name").isNotNull())
+        .groupBy("coin_name")
+        .agg(F.max("t").alias("newest"))
+    )
+    age = seconds_between(F.to_timestamp(F.lit(as_of_text)), F.col("newest"))
+    status = (
+        F.when(F.col("newest").isNull(), "error")
+        .when(F.col("age_seconds") <= warn_after_s, "pass")
+        .when(F.col("age_seconds") <= error_after_s, "warn")
+        .otherwise("error")
+    )
+    return newest.select("coin_name", "newest", age.alias("age_seconds")).withColumn("status", status)

@@ -95,3 +95,20 @@ GROUP BY k"""
 
 
 PAYLOAD_KEY_PROFILE_SQL = _key_profile("price_staging") + " UNION ALL " + _key_profile("position_staging")
+
+COIN_STALENESS_SQL = f"""
+WITH newest AS (
+  SELECT CAST(entity AS JSON)->>'coin_name' AS coin_name, max({_T}) AS newest
+  FROM price_staging
+  WHERE json_valid(entity) AND json_type(entity) = 'OBJECT' AND CAST(entity AS JSON)->>'coin_name' IS NOT NULL
+  GROUP BY 1
+),
+aged AS (
+  SELECT coin_name, newest,
+         CAST(epoch_us(TIMESTAMP '2024-04-01 00:00:00') - epoch_us(newest) AS DOUBLE) / 1000000.0 AS age_seconds
+  FROM newest
+)
+SELECT coin_name, newest, age_seconds,
+       CASE WHEN newest IS NULL THEN 'error' WHEN age_seconds <= 21600 THEN 'pass'
+            WHEN age_seconds <= 86400 THEN 'warn' ELSE 'error' END AS status
+FROM aged"""

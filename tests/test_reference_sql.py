@@ -35,6 +35,7 @@ CASES = {
     "control_table_coverage": (jobs.control_table_coverage, M.CONTROL_TABLE_COVERAGE_SQL),
     "payload_key_profile": (jobs.payload_key_profile, M.PAYLOAD_KEY_PROFILE_SQL),
     "late_rows": (jobs.late_rows, S.LATE_ROWS_SQL),
+    "coin_staleness": (jobs.coin_staleness, M.COIN_STALENESS_SQL),
 }
 
 
