@@ -59,13 +59,22 @@ class LayerTable:
         return stored.select(*self.schema.fieldNames())
 
     def mark(self) -> str | None:
-        """The greatest non-NULL event time stored, as text; None when there is none."""
+        """The greatest non-NULL event time stored, as text; None when there is none.
+
+        The newest date partition is found first (a read of the partition
+        column needs no column data), then only that partition is scanned.
+        """
         stored = self._stored()
         if stored is None:
             return None
-        row = stored.agg(
-            F.date_format(F.max(self.time_col), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m")
-        ).first()
+        top = stored.agg(F.max(PART).alias("d")).first()["d"]
+        if top is None:
+            return None
+        row = (
+            stored.where(F.col(PART) == F.lit(top))
+            .agg(F.date_format(F.max(self.time_col), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m"))
+            .first()
+        )
         return row["m"] if row else None
 
     # -- writing
