@@ -17,6 +17,7 @@ from strata.operators.requests import quote_requests
 from strata.plans import ingest, monitoring, position, price, refresh, replay, reports, transfer
 from strata.schemas import DAILY_STATS, ENVELOPE
 from strata.session import run_folder, use_utc
+from strata.sources import sinks
 from strata.sources.tables import read_coins, read_responses, read_staging, table_path
 
 
@@ -30,11 +31,11 @@ def price_events_of(spark: SparkSession, folder: str) -> DataFrame:
     return price.price_events(price.price_bronze(_staging(spark, folder, "price_staging")))
 
 
-def _built(spark: SparkSession, folder: str, feed: refresh.Feed, stop_after: str | None) -> refresh.Layers:
-    """Layer tables of one feed rebuilt from staging into a new run folder;
-    rejected rows are reported aside in the run's rejects table."""
-    layers = refresh.Layers(spark, run_folder(spark, f"{feed.name}-layers"), feed)
-    refresh.refresh_full(layers, _staging(spark, folder, f"{feed.name}_staging"), stop_after)
+def _built(spark: SparkSession, folder: str, feed: refresh.Feed, layer: str) -> refresh.Layers:
+    """One layer table of a feed built from staging and stored in a new run
+    folder; rejected rows are reported aside in the run's rejects table."""
+    layers = refresh.Layers(spark, run_folder(spark, f"{feed.name}-{layer}"), feed)
+    refresh.build_layer(layers, _staging(spark, folder, f"{feed.name}_staging"), layer)
     return layers
 
 
@@ -49,29 +50,30 @@ def position_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes bronze and the silver price event table; returns the event rows."""
+    """Writes the silver price event table (key event_id); returns its rows."""
     return _built(spark, folder, refresh.PRICE, "events").events.read()
 
 
 def position_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes bronze and the silver position event table; returns the event rows."""
+    """Writes the silver position event table (key event_id); returns its rows."""
     return _built(spark, folder, refresh.POSITION, "events").events.read()
 
 
 def price_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the price layers through the entity table (key entity_id); returns it."""
-    return _built(spark, folder, refresh.PRICE, None).entities.read()
+    """Writes the silver price entity table (key entity_id); returns its rows."""
+    return _built(spark, folder, refresh.PRICE, "entities").entities.read()
 
 
 def position_entities(spark: SparkSession, folder: str) -> DataFrame:
-    """Writes the position layers through the entity table; returns it."""
-    return _built(spark, folder, refresh.POSITION, None).entities.read()
+    """Writes the silver position entity table (key entity_id); returns its rows."""
+    return _built(spark, folder, refresh.POSITION, "entities").entities.read()
 
 
 def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuilds the price layers and overwrites the gold latest-price table; returns it."""
-    layers = _built(spark, folder, refresh.PRICE, None)
-    return spark.read.parquet(refresh.rebuild_latest_prices(layers)).select(
+    """Overwrites the gold latest-price table from the price models; returns it."""
+    path = run_folder(spark, "latest-prices")
+    sinks.rebuild_table(_latest_prices_of(spark, folder), path)
+    return spark.read.parquet(path).select(
         "coin_name", "coin_price", "market_cap", "volume", "change", "last_updated"
     )
 
@@ -95,10 +97,11 @@ def weekly_daily_stats(
 ) -> DataFrame:
     """The weekly report (flagship): daily price statistics for the trailing week.
 
-    Rebuilds the price layers, overwrites the gold weekly report and returns it.
+    Overwrites the gold weekly report from the price models and returns it.
     """
-    layers = _built(spark, folder, refresh.PRICE, "events")
-    return spark.read.schema(DAILY_STATS).parquet(refresh.rebuild_weekly_report(layers, as_of))
+    path = run_folder(spark, "weekly-report")
+    sinks.rebuild_table(weekly_report_of(spark, folder, as_of), path)
+    return spark.read.schema(DAILY_STATS).parquet(path)
 
 
 def weekly_report_of(spark: SparkSession, folder: str, as_of: str | dt.date = "2024-03-31") -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from pyspark.sql.types import StringType, StructField, StructType
 
 from strata.plans import position, price
@@ -28,6 +29,7 @@ from strata.schemas import (
     PRICE_BRONZE,
     PRICE_EVENTS,
 )
+from strata.session import materialize
 from strata.sources import sinks
 
 # Staging rows are landed after they are mapped, so a row's ingestion date is
@@ -212,6 +214,32 @@ def high_water_mark(table: DataFrame, time_col: str = "event_occurred_timestamp"
     return row["m"] if row else None
 
 
+def build_layer(layers: Layers, staging: DataFrame, layer: str) -> None:
+    """Store one layer ('bronze', 'events' or 'entities') built from the whole
+    staging input, with the layers below it computed in the same plan rather
+    than stored.  Rejected rows are reported aside; the typed rows are
+    checkpointed once so events and their rejects share one deduplication."""
+    feed, cols = layers.feed, layers.feed.bronze_schema.fieldNames()
+    flat = feed.flatten(staging)
+    layers.report_rejects(
+        flat.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason"), "bronze"
+    )
+    bronze = price.dedupe_bronze(price.bronze_candidates(flat, cols), cols, keep_raw=layer == "bronze")
+    if layer == "bronze":
+        layers.bronze.overwrite(bronze)
+        return
+    ok = (price.price_values_ok() if feed is PRICE else position.position_values_ok()).alias("_ok")
+    flagged = materialize(bronze.select("*", ok))
+    layers.report_rejects(
+        flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("bad_value")), "events"
+    )
+    events = feed.type_rows(flagged.where(F.col("_ok")).drop("_ok"))
+    if layer == "events":
+        layers.events.overwrite(events)
+        return
+    layers.entities.overwrite(feed.latest(events))
+
+
 def late_rows(staging: DataFrame, target: DataFrame) -> DataFrame:
     """Staging rows an incremental bronze load would lose against ``target``:
     a JSON-object payload, event time NULL or at or before the target's mark,

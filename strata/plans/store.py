@@ -4,8 +4,9 @@ A layer table is a Parquet folder partitioned by the UTC date of its event
 time (``_event_date``).  An upsert replaces stored rows whose key is in the
 delta (a NULL key never matches), keeps the rest and adds new keys.  Only the
 date partitions the delta touches are rewritten, through dynamic partition
-overwrite; the new content of those partitions is first checkpointed into the
-shared checkpoint folder, which cuts the lineage to the files being replaced.
+overwrite; the new content of those partitions is first written once as
+Parquet under the shared checkpoint folder, which cuts the lineage to the
+files being replaced.
 When a touched partition would be left without rows (a row moved to another
 date), dynamic overwrite cannot clear it, so the whole table is rewritten.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, materialize
 
 PART = "_event_date"
 
@@ -112,7 +113,7 @@ class LayerTable:
             if doomed is not None and not doomed.isEmpty():
                 rest = stored.join(gone, F.col(self.key) == F.col("_del"), "left_anti")
                 keys = delta.where(F.col(self.key).isNotNull()).select(self.key).distinct()
-                whole = rest.join(keys, self.key, "left_anti").unionByName(delta).checkpoint(eager=True)
+                whole = materialize(rest.join(keys, self.key, "left_anti").unionByName(delta))
                 self._write(whole, dynamic=False)
                 return
         if stored is None:
@@ -137,12 +138,12 @@ class LayerTable:
         )
         same_part: Column = F.col(PART).eqNullSafe(F.col("_p"))
         kept = stored_rest.join(touched, same_part, "left_semi")
-        new = kept.unionByName(delta).checkpoint(eager=True)
+        new = materialize(kept.unionByName(delta))
         emptied = touched.join(new.select(PART).distinct(), same_part, "left_anti")
         if emptied.isEmpty():
             self._write(new, dynamic=True)
         else:
-            whole = stored_rest.unionByName(delta).checkpoint(eager=True)
+            whole = materialize(stored_rest.unionByName(delta))
             self._write(whole, dynamic=False)
 
     def newer_than(self, df: DataFrame, mark: str | None, time_col: str | None = None) -> DataFrame:

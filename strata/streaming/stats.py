@@ -14,12 +14,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.plans import price
 from strata.plans.refresh import PRICE, Layers
 from strata.schemas import DAILY_STATS
-from pyspark.sql.types import LongType, StructField, StructType
+from strata.session import materialize
 
 from strata.operators.latest import latest_per_key
 from strata.streaming.common import BATCH, carried_max, max_before, record_max, write_batch
@@ -48,7 +50,7 @@ class WindowState:
 def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
     spark, layers = state.spark, state.layers
     carried = carried_max(spark, f"{state.root}/_state", batch_id)
-    delta = _bronze_delta(layers, batch).checkpoint(eager=True)
+    delta = materialize(_bronze_delta(layers, batch))
     layers.bronze.upsert(delta, replace_null_key=True)
     typed = PRICE.type_rows(delta.select(*PRICE.bronze_schema.fieldNames()))
     # Too late: more than the delay before the newest quote ingested earlier.
@@ -56,12 +58,14 @@ def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
     ranked = max_before(ingest_order, "last_updated", "_it_text", carried)
     limit = F.col("_prior_max") - F.make_dt_interval(secs=F.lit(state.delay.total_seconds()))
     on_time = ranked.where(F.col("_prior_max").isNull() | ~(F.col("last_updated") < limit)).select(*typed.columns)
-    on_time = on_time.checkpoint(eager=True)
+    on_time = materialize(on_time)
     ids = on_time.select(F.col("event_id").alias("_id")).distinct()
     replaced = layers.events.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
-    old_windows = replaced.where(F.col("last_updated").isNotNull()).select(
-        "coin_name", F.to_date("last_updated").alias("report_date")
-    ).checkpoint(eager=True)
+    old_windows = materialize(
+        replaced.where(F.col("last_updated").isNotNull()).select(
+            "coin_name", F.to_date("last_updated").alias("report_date")
+        )
+    )
     layers.events.upsert(on_time, replace_null_key=True)
     newest = typed.agg(F.date_format(F.max("last_updated"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
     watermark_text = max(filter(None, [newest, carried]), default=None)
@@ -90,7 +94,7 @@ def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
     open_now = state.open_windows()
     others = open_now.join(fresh.select(*KEY).withColumnRenamed("coin_name", "_c").withColumnRenamed("report_date", "_d"),
                            open_now.coin_name.eqNullSafe(F.col("_c")) & (open_now.report_date == F.col("_d")), "left_anti")
-    windows = others.unionByName(fresh).checkpoint(eager=True)
+    windows = materialize(others.unionByName(fresh))
     if watermark_text is not None:
         closes = F.date_add("report_date", 1) <= F.to_date(
             F.to_timestamp(F.lit(watermark_text)) - F.make_dt_interval(secs=F.lit(state.delay.total_seconds()))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.plans import price
 from strata.plans.refresh import Layers
+from strata.session import materialize
 
 
 def _bronze_delta(layers: Layers, batch: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def _bronze_delta(layers: Layers, batch: DataFrame) -> DataFrame:
 
 def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
     """Bronze and typed event tables kept current from one micro-batch."""
-    delta = _bronze_delta(layers, batch).checkpoint(eager=True)
+    delta = materialize(_bronze_delta(layers, batch))
     layers.bronze.upsert(delta, replace_null_key=True)
     rows = delta.select(*layers.feed.bronze_schema.fieldNames())
     layers.report_rejects(layers.feed.type_rejects(rows).withColumn("reason", F.lit("bad_value")), "events")
@@ -45,7 +47,7 @@ def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
         layers.events.upsert(typed, replace_null_key=True)
     else:
         keep = layers.events.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_anti")
-        layers.events.overwrite(keep.unionByName(typed).checkpoint(eager=True))
+        layers.events.overwrite(materialize(keep.unionByName(typed)))
 
 
 def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
@@ -58,16 +60,18 @@ def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
     removed when none remain.
     """
     feed = layers.feed
-    ids = price.bronze_candidates(feed.flatten(batch), feed.bronze_schema.fieldNames()).select(
-        F.col("event_id").alias("_id")
-    ).distinct().checkpoint(eager=True)
+    ids = materialize(
+        price.bronze_candidates(feed.flatten(batch), feed.bronze_schema.fieldNames())
+        .select(F.col("event_id").alias("_id"))
+        .distinct()
+    )
     same_id = F.col("event_id").eqNullSafe(F.col("_id"))
     upsert_events_batch(layers, batch)
     events = layers.events.read()
     fresh = events.join(ids, same_id, "left_semi")
     stored = layers.entities.read()
     stale = stored.join(ids, same_id, "left_semi").select(F.col("entity_id").alias("_k")).distinct()
-    stale = stale.checkpoint(eager=True)
+    stale = materialize(stale)
     redo = feed.latest(events.join(stale, F.col("entity_id") == F.col("_k"), "left_semi"))
     keys = fresh.select(F.col("entity_id").alias("_k")).distinct().join(
         stale, "_k", "left_anti"
@@ -76,7 +80,7 @@ def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
     ranked = feed.latest(
         fresh.join(stale, F.col("entity_id") == F.col("_k"), "left_anti").unionByName(kept)
     )
-    delta = ranked.unionByName(redo).checkpoint(eager=True)
+    delta = materialize(ranked.unionByName(redo))
     vanished = stale.join(delta.select(F.col("entity_id").alias("_k")), "_k", "left_anti").select(
         F.col("_k").alias("entity_id")
     )
