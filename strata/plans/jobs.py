@@ -377,8 +377,8 @@ def nightly_refresh_and_test(
 ) -> DataFrame:
     """Refresh every layer of both feeds, then run the staging checks."""
     report_day = dt.date.fromisoformat(as_of[:10]) - dt.timedelta(days=1)
-    refresh_price_layers_full(spark, folder, report_day).count()
-    refresh_position_layers_full(spark, folder).count()
+    refresh_price_layers_full(spark, folder, report_day)
+    refresh_position_layers_full(spark, folder)
     return run_staging_checks(spark, folder, as_of)
 
 
