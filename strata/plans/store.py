@@ -1,14 +1,16 @@
 """Keyed layer tables on Parquet with high-water marks and upserts.
 
 A layer table is a Parquet folder partitioned by the UTC date of its event
-time (``_event_date``).  An upsert replaces stored rows whose key is in the
-delta (a NULL key never matches), keeps the rest and adds new keys.  Only the
-date partitions the delta touches are rewritten, through dynamic partition
+time (``_event_date``), or by its month (``_event_month``) for tables small
+enough that daily partitions would only make tiny files; the grain is fixed
+when the table is first written.  An upsert replaces stored rows whose key is
+in the delta (a NULL key never matches), keeps the rest and adds new keys.
+Only the partitions the delta touches are rewritten, through dynamic partition
 overwrite; the new content of those partitions is first written once as
 Parquet under the shared checkpoint folder, which cuts the lineage to the
 files being replaced.
 When a touched partition would be left without rows (a row moved to another
-date), dynamic overwrite cannot clear it, so the whole table is rewritten.
+partition), dynamic overwrite cannot clear it, so the whole table is rewritten.
 """
 
 from __future__ import annotations
@@ -19,7 +21,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from strata.session import checkpoint_root, materialize
 
-PART = "_event_date"
+# Partition column of each grain: the event date, or the first day of its month.
+GRAIN_COLUMNS = {"day": "_event_date", "month": "_event_month"}
+# A table first written with an estimated size at or above this gets daily
+# partitions; smaller ones get monthly partitions, so that small tables do not
+# shatter into hundreds of tiny files.
+DAY_GRAIN_MIN_BYTES = 64 * 1024**3
 
 
 class LayerTable:
@@ -30,26 +37,67 @@ class LayerTable:
         schema: StructType,
         key: str,
         time_col: str = "event_occurred_timestamp",
+        grain: str | None = None,
     ):
+        """``grain`` ('day' or 'month') fixes the partitioning of a new table;
+        by default it is read from the stored table, or chosen from the size
+        of the first write."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.time_col = time_col
+        self.grain = grain
         checkpoint_root(spark)
 
-    # -- reading
+    # -- layout
 
-    def exists(self) -> bool:
+    def _fs(self):
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        hpath, fs = self._fs()
         return fs.exists(hpath)
 
+    def _stored_grain(self) -> str | None:
+        """The grain of the stored partitions (None when nothing is stored)."""
+        hpath, fs = self._fs()
+        if not fs.exists(hpath):
+            return None
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            for grain, column in GRAIN_COLUMNS.items():
+                if name.startswith(column + "="):
+                    return grain
+        return None
+
+    def _choose_grain(self, df: DataFrame) -> str:
+        if self.grain is None:
+            self.grain = self._stored_grain()
+        if self.grain is None:
+            size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+            self.grain = "day" if size >= DAY_GRAIN_MIN_BYTES else "month"
+        return self.grain
+
+    @property
+    def part(self) -> str:
+        return GRAIN_COLUMNS[self.grain or self._stored_grain() or "day"]
+
+    def _part_value(self) -> Column:
+        day = F.to_date(self.time_col)
+        return day if self.grain == "day" else F.trunc(day, "month")
+
+    # -- reading
+
     def _stored(self) -> DataFrame | None:
-        if not self.exists():
+        grain = self._stored_grain()
+        if grain is None:
             return None
-        full = StructType(list(self.schema.fields) + [StructField(PART, DateType())])
+        if self.grain is None:
+            self.grain = grain
+        full = StructType(list(self.schema.fields) + [StructField(GRAIN_COLUMNS[grain], DateType())])
         return self.spark.read.schema(full).parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -68,11 +116,12 @@ class LayerTable:
         stored = self._stored()
         if stored is None:
             return None
-        top = stored.agg(F.max(PART).alias("d")).first()["d"]
+        part = self.part
+        top = stored.agg(F.max(part).alias("d")).first()["d"]
         if top is None:
             return None
         row = (
-            stored.where(F.col(PART) == F.lit(top))
+            stored.where(F.col(part) == F.lit(top))
             .agg(F.date_format(F.max(self.time_col), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m"))
             .first()
         )
@@ -81,12 +130,15 @@ class LayerTable:
     # -- writing
 
     def _with_part(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.schema.fieldNames()).withColumn(PART, F.to_date(self.time_col))
+        df = df.select(*self.schema.fieldNames())
+        self._choose_grain(df)
+        return df.withColumn(self.part, self._part_value())
 
     def _write(self, df: DataFrame, dynamic: bool) -> None:
         # Rebalance on the partition column: adaptive execution packs small
-        # dates into few files and splits a hot date over several writers.
-        writer = df.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART)
+        # partitions into few files and splits a hot one over several writers.
+        part = self.part
+        writer = df.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
         if dynamic:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
@@ -131,15 +183,15 @@ class LayerTable:
             stored_hit = stored.join(keys, k, "left_semi")
             stored_rest = stored.join(keys, k, "left_anti")
         touched = (
-            stored_hit.select(PART)
-            .unionByName(delta.select(PART))
+            stored_hit.select(self.part)
+            .unionByName(delta.select(self.part))
             .distinct()
-            .withColumnRenamed(PART, "_p")
+            .withColumnRenamed(self.part, "_p")
         )
-        same_part: Column = F.col(PART).eqNullSafe(F.col("_p"))
+        same_part: Column = F.col(self.part).eqNullSafe(F.col("_p"))
         kept = stored_rest.join(touched, same_part, "left_semi")
         new = materialize(kept.unionByName(delta))
-        emptied = touched.join(new.select(PART).distinct(), same_part, "left_anti")
+        emptied = touched.join(new.select(self.part).distinct(), same_part, "left_anti")
         if emptied.isEmpty():
             self._write(new, dynamic=True)
         else:
