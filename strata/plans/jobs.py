@@ -387,8 +387,6 @@ def catch_up_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
     (as after an outage), computed in one pass and stored as a layer table."""
     layers = _price_layers(spark, "price-catch-up")
     layers.bronze.overwrite(
-        replay.replay_daily_bronze(_staging(spark, folder, "price_staging")).withColumns(
-            {"_entity": F.lit(None).cast("string"), "_eot_text": F.lit(None).cast("string")}
-        )
+        replay.replay_daily_bronze(_staging(spark, folder, "price_staging"), keep_raw=True)
     )
     return layers.bronze_rows()

@@ -45,17 +45,21 @@ def _rank_struct(columns: list[str]) -> Column:
     )
 
 
-def _unpack(df: DataFrame, best: str, columns: list[str]) -> DataFrame:
-    return df.select(
-        *[
-            F.col(f"{best}._t").alias(c) if c == "event_occurred_timestamp" else F.col(f"{best}.{c}").alias(c)
-            for c in columns
-        ]
-    )
+def _unpack(df: DataFrame, best: str, columns: list[str], keep_raw: bool) -> DataFrame:
+    cols = [
+        F.col(f"{best}._t").alias(c) if c == "event_occurred_timestamp" else F.col(f"{best}.{c}").alias(c)
+        for c in columns
+    ]
+    if keep_raw:
+        cols += [F.col(f"{best}.entity").alias("_entity"), F.col(f"{best}._eot_text").alias("_eot_text")]
+    return df.select(*cols)
+
 
+def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE, keep_raw: bool = False) -> DataFrame:
+    """The bronze table after one incremental run per ingestion date, in order.
 
-def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE) -> DataFrame:
-    """The bronze table after one incremental run per ingestion date, in order."""
+    ``keep_raw`` adds the payload and event time text that stored bronze
+    tables keep for later rankings."""
     cols = feed.bronze_schema.fieldNames()
     dates = staging.select("_ingestion_date").distinct()
     by_date = Window.orderBy("_ingestion_date")  # one row per ingestion date
@@ -117,7 +121,10 @@ def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE) -> DataFrame:
         cand.where(F.col("event_id").isNotNull()),
         "event_id",
         [F.col("_lr").desc(), *price.bronze_order()],
-    ).select(*[F.col("_t").alias(c) if c == "event_occurred_timestamp" else F.col(c) for c in cols])
+    ).select(
+        *[F.col("_t").alias(c) if c == "event_occurred_timestamp" else F.col(c) for c in cols],
+        *([F.col("entity").alias("_entity"), F.col("_eot_text")] if keep_raw else []),
+    )
 
     # NULL ids: one winner per run that loaded NULL-id rows.
     nulls = cand.where(F.col("event_id").isNull()).withColumn("_r", _rank_struct(cols))
@@ -129,6 +136,7 @@ def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE) -> DataFrame:
             nulls.where(F.col("_lr") >= k0 + 1).groupBy("_lr").agg(F.max("_r").alias("_best")),
             "_best",
             cols,
+            keep_raw,
         )
         prefix_until = k0
     per_date_best = nulls.where(F.col("_j") <= prefix_until).groupBy("_j").agg(F.max("_r").alias("_d"))
@@ -138,5 +146,5 @@ def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE) -> DataFrame:
         .withColumn("_best", F.max("_d").over(Window.orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("_best").isNotNull())
     )
-    out = keyed.unionByName(_unpack(prefix, "_best", cols))
+    out = keyed.unionByName(_unpack(prefix, "_best", cols, keep_raw))
     return out.unionByName(late) if late is not None else out
