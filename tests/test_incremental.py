@@ -66,3 +66,16 @@ def test_upsert_rewrites_whole_table_when_a_row_changes_date(spark):
     refresh.load_bronze(layers, staging_df(spark, [staging_row("m", "2024-01-02 00:00:00", "2024-01-02T00:00:01")]))
     got = sorted((r["event_id"], str(r["event_occurred_timestamp"])) for r in layers.bronze_rows().collect())
     assert got == [("k", "2024-01-01 00:00:00"), ("m", "2024-01-02 00:00:00")]
+
+
+def test_full_refresh_twice_gives_same_tables(spark, odd):
+    from strata.sources.tables import read_staging, table_path
+
+    staging = read_staging(spark, table_path(odd, "position_staging"))
+    layers = refresh.Layers(spark, run_folder(spark, "twice"), refresh.POSITION)
+    refresh.refresh_full(layers, staging)
+    first = (bag(layers.bronze_rows()), bag(layers.events.read()), bag(layers.entities.read()))
+    refresh.refresh_full(layers, staging)
+    assert (bag(layers.bronze_rows()), bag(layers.events.read()), bag(layers.entities.read())) == first
+    refresh.refresh_incremental(layers, staging)
+    assert bag(layers.entities.read()) == first[2]
