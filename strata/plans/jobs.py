@@ -2,7 +2,10 @@
 
 Each job takes a Spark session and the folder holding the tables
 (``price_staging.parquet``, ``position_staging.parquet``, ``api_responses.parquet``,
-``band_rows.parquet``, ``coins.parquet``) and returns a lazy DataFrame.
+``band_rows.parquet``, ``coins.parquet``).  Reports and checks return a lazy
+DataFrame; jobs that store tables (layers, gold reports, quarantine, ingest,
+refreshes, exports) write them into a new run folder under the shared
+checkpoint folder first and return the stored rows.
 """
 
 from __future__ import annotations
