@@ -239,6 +239,12 @@ def coin_staleness(
     return monitoring.coin_staleness(_staging(spark, folder, "price_staging"), as_of)
 
 
+def exchange_directory_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Exchanges added or removed between consecutive landed directory lists."""
+    use_utc(spark)
+    return monitoring.exchange_directory_changes(read_responses(spark, table_path(folder, "api_responses")))
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the quarantine table: staging rows of both feeds the layers cannot
     load, with the reason; returns its rows."""

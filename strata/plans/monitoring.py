@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numbers import is_missing
@@ -162,3 +162,49 @@ def coin_staleness(
         .otherwise("error")
     )
     return newest.select("coin_name", "newest", age.alias("age_seconds")).withColumn("status", status)
+
+
+def exchange_directory_changes(responses: DataFrame) -> DataFrame:
+    """Exchanges added to or removed from the directory between consecutive
+    landed lists.
+
+    Lists are the successful exchange-directory responses whose body is a
+    JSON array, ordered by fetch time (then response id); each is compared
+    with the one before it, as a set of exchange ids.  The first list has no
+    predecessor and reports nothing.  The list ordering runs on one row per
+    landed list; the comparison is a join on (list number, exchange id).
+    """
+    lists = responses.where(
+        (F.col("source_name") == "exchange_directory")
+        & (F.col("status") == 200)
+        & F.col("body").rlike(r"^\s*\[")
+    ).select(
+        "response_id",
+        "fetched_at",
+        F.from_json("body", "array<struct<id:string,name:string>>").alias("_items"),
+    ).where(F.col("_items").isNotNull())
+    order = Window.orderBy("fetched_at", "response_id")  # one row per landed list
+    seq = lists.select("response_id", "fetched_at", F.row_number().over(order).alias("k"))
+    items = (
+        lists.select("response_id", F.explode("_items").alias("_x"))
+        .select("response_id", F.col("_x.id").alias("exchange_id"), F.col("_x.name").alias("name"))
+        .join(seq, "response_id")
+        .groupBy("k", "exchange_id")
+        .agg(F.max("name").alias("name"))
+    )
+    previous = items.select(
+        (F.col("k") + 1).alias("k"), "exchange_id", F.col("name").alias("_prev_name"), F.lit(True).alias("_was")
+    )
+    current = items.withColumn("_is", F.lit(True))
+    diff = current.join(previous, ["k", "exchange_id"], "full_outer").where(F.col("k") > 1)
+    change = F.when(F.col("_was").isNull(), "added").when(F.col("_is").isNull(), "removed")
+    times = seq.select(
+        "k", "fetched_at", F.lag("fetched_at").over(order).alias("previous_fetched_at")
+    )
+    return diff.where(change.isNotNull()).join(times, "k").select(
+        "fetched_at",
+        "previous_fetched_at",
+        "exchange_id",
+        change.alias("change"),
+        F.coalesce("name", "_prev_name").alias("name"),
+    )

@@ -82,3 +82,34 @@ def test_quarantine_reasons(spark, odd):
     reasons = {r["reason"] for r in out.collect()}
     assert reasons <= {"bad_json", "bad_time", "bad_value"}
     assert out.where("reason = 'bad_json'").count() == 5
+
+
+def test_exchange_directory_changes_equal_brute_force(spark, odd):
+    import json
+    import re
+
+    rows = spark.read.parquet(table_path(odd, "api_responses")).collect()
+    lists = []
+    for r in rows:
+        if r["source_name"] != "exchange_directory" or r["status"] != 200 or r["body"] is None:
+            continue
+        if not re.match(r"^\s*\[", r["body"]):
+            continue
+        try:
+            items = json.loads(r["body"])
+        except ValueError:
+            continue
+        lists.append((r["fetched_at"], r["response_id"], {i.get("id"): i.get("name") for i in items if isinstance(i, dict)}))
+    lists.sort(key=lambda x: (x[0], x[1]))
+    expected = Counter()
+    for (pt, _, prev), (t, _, cur) in zip(lists, lists[1:]):
+        for i in cur.keys() - prev.keys():
+            expected[(t, pt, i, "added")] += 1
+        for i in prev.keys() - cur.keys():
+            expected[(t, pt, i, "removed")] += 1
+    got = Counter(
+        (r["fetched_at"], r["previous_fetched_at"], r["exchange_id"], r["change"])
+        for r in jobs.exchange_directory_changes(spark, odd).collect()
+    )
+    assert got == expected
+    assert sum(expected.values()) > 0
