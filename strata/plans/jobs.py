@@ -245,6 +245,12 @@ def exchange_directory_changes(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.exchange_directory_changes(read_responses(spark, table_path(folder, "api_responses")))
 
 
+def people_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest roster entry per person, from the landed crew responses mapped to envelopes."""
+    people = ingest.map_feed(_responses(spark, folder), "people")
+    return reports.people_latest(people)
+
+
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the quarantine table: staging rows of both feeds the layers cannot
     load, with the reason; returns its rows."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import parse_event_time
 from strata.functions.payload import payload_map
-from strata.plans.price import as_of_date_minus, day_start
+from strata.operators.latest import latest_per_key
+from strata.plans.price import as_of_date_minus, day_start, entity_order
 
 
 def daily_close(events: DataFrame) -> DataFrame:
@@ -180,3 +181,23 @@ def control_table_coverage(coins: DataFrame, staging: DataFrame) -> DataFrame:
         F.coalesce("quoted_rows", F.lit(0)).cast("long").alias("quoted_rows"),
         "last_quoted",
     )
+
+
+def people_latest(people_staging: DataFrame) -> DataFrame:
+    """Latest roster entry per person entity from crew envelopes: the newest by
+    event time (a NULL time counting as latest), then later ingestion, then
+    greater event id; payload values as text."""
+    p = payload_map("entity")
+    rows = people_staging.select(
+        "event_id",
+        "entity_id",
+        parse_event_time("event_occurred_timestamp").alias("event_occurred_timestamp"),
+        p["name"].alias("name"),
+        p["craft"].alias("craft"),
+        p["number"].alias("number"),
+        p["message"].alias("message"),
+        "_ingestion_timestamp",
+        "_source_name",
+        "_source_path",
+    )
+    return latest_per_key(rows, "entity_id", entity_order())

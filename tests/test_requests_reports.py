@@ -113,3 +113,14 @@ def test_exchange_directory_changes_equal_brute_force(spark, odd):
     )
     assert got == expected
     assert sum(expected.values()) > 0
+
+
+def test_people_latest_equal_brute_force(spark, odd):
+    rows = jobs.ingest_people(spark, odd).collect()
+    best = {}
+    for r in rows:
+        key = (r["event_occurred_timestamp"] is None, r["event_occurred_timestamp"] or "", r["_ingestion_timestamp"], r["event_id"] or "")
+        if r["entity_id"] not in best or key > best[r["entity_id"]][0]:
+            best[r["entity_id"]] = (key, r["event_id"])
+    got = {r["entity_id"]: r["event_id"] for r in jobs.people_latest(spark, odd).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
