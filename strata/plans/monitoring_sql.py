@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the staging checks and monitoring reports."""
 
-from strata.plans.price_sql import EVENT_TIME_RE
+from strata.plans.price_sql import DECIMAL_RE, EVENT_TIME_RE
 
 _T = (
     f"CASE WHEN regexp_full_match(event_occurred_timestamp, '{EVENT_TIME_RE}') "
@@ -112,3 +112,37 @@ SELECT coin_name, newest, age_seconds,
        CASE WHEN newest IS NULL THEN 'error' WHEN age_seconds <= 21600 THEN 'pass'
             WHEN age_seconds <= 86400 THEN 'warn' ELSE 'error' END AS status
 FROM aged"""
+
+
+def _quarantine(table: str, value_ok: str) -> str:
+    is_object = "(json_valid(entity) AND regexp_matches(entity, '^\\s*\\{'))"
+    return f"""
+SELECT '{table}' AS table_name, event_id, entity_id, entity, event_occurred_timestamp, _ingestion_timestamp,
+       CASE WHEN NOT obj THEN 'bad_json'
+            WHEN event_occurred_timestamp IS NOT NULL AND ({_T}) IS NULL THEN 'bad_time'
+            WHEN NOT ({value_ok}) THEN 'bad_value' END AS reason
+FROM (SELECT *, {is_object} AS obj, CASE WHEN {is_object} THEN TRY_CAST(entity AS JSON) END AS j FROM {table})
+WHERE NOT obj OR (event_occurred_timestamp IS NOT NULL AND ({_T}) IS NULL) OR NOT ({value_ok})"""
+
+
+def _ok(expr: str, valid: str) -> str:
+    return f"(({expr}) IS NULL OR ({expr}) = 'None' OR ({valid}) IS NOT NULL)"
+
+
+def _dec(expr: str, p: int, s: int) -> str:
+    return f"CASE WHEN regexp_full_match({expr}, '{DECIMAL_RE}') THEN TRY_CAST({expr} AS DECIMAL({p},{s})) END"
+
+
+_PRICE_VALUES_OK = " AND ".join(
+    [_ok(f"j->>'{k}'", _dec(f"j->>'{k}'", 20, 2)) for k in ["price", "market_cap", "volume", "change"]]
+    + [_ok("j->>'last_updated'", _dec("j->>'last_updated'", 18, 6))]
+)
+_POSITION_VALUES_OK = " AND ".join(
+    [_ok(f"j->>'{k}'", _dec(f"j->>'{k}'", 9, 6)) for k in ["latitude", "longitude"]]
+    + [_ok("j->>'timestamp'", "CASE WHEN regexp_full_match(j->>'timestamp', '[+-]?[0-9]+') "
+           "THEN TRY_CAST(j->>'timestamp' AS DECIMAL(12,0)) END")]
+)
+
+QUARANTINE_BAD_ROWS_SQL = (
+    _quarantine("price_staging", _PRICE_VALUES_OK) + " UNION ALL " + _quarantine("position_staging", _POSITION_VALUES_OK)
+)

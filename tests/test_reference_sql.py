@@ -36,6 +36,7 @@ CASES = {
     "payload_key_profile": (jobs.payload_key_profile, M.PAYLOAD_KEY_PROFILE_SQL),
     "late_rows": (jobs.late_rows, S.LATE_ROWS_SQL),
     "coin_staleness": (jobs.coin_staleness, M.COIN_STALENESS_SQL),
+    "quarantine_bad_rows": (jobs.quarantine_bad_rows, M.QUARANTINE_BAD_ROWS_SQL),
 }
 
 
