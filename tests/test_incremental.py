@@ -79,3 +79,26 @@ def test_full_refresh_twice_gives_same_tables(spark, odd):
     assert (bag(layers.bronze_rows()), bag(layers.events.read()), bag(layers.entities.read())) == first
     refresh.refresh_incremental(layers, staging)
     assert bag(layers.entities.read()) == first[2]
+
+
+def test_restart_after_stop_equals_full_load(spark, odd):
+    from strata.sources.tables import read_staging, table_path
+
+    staging = read_staging(spark, table_path(odd, "price_staging"))
+    layers = refresh.Layers(spark, run_folder(spark, "restart"), refresh.PRICE)
+    refresh.refresh_incremental(layers, staging, stop_after="bronze")
+    refresh.refresh_incremental(layers, staging)
+    first = (bag(layers.bronze_rows()), bag(layers.events.read()), bag(layers.entities.read()))
+    refresh.refresh_incremental(layers, staging)
+    assert (bag(layers.bronze_rows()), bag(layers.events.read()), bag(layers.entities.read())) == first
+    bronze = price.price_bronze(staging)
+    events = price.price_events(bronze)
+    assert first == (bag(bronze), bag(events), bag(price.price_entities(events)))
+
+
+def test_nightly_run_returns_the_check_summary(spark, odd):
+    from strata.plans import jobs
+
+    nightly = jobs.nightly_refresh_and_test(spark, odd)
+    assert bag(nightly) == bag(jobs.run_staging_checks(spark, odd))
+    assert nightly.count() == 12
