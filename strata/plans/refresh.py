@@ -16,7 +16,7 @@ import datetime as dt
 from dataclasses import dataclass
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
@@ -47,6 +47,7 @@ class Feed:
     type_rows: Callable[[DataFrame], DataFrame]
     type_rejects: Callable[[DataFrame], DataFrame]
     latest: Callable[[DataFrame], DataFrame]
+    values_ok: Callable[[], Column]
 
 
 PRICE = Feed(
@@ -57,6 +58,7 @@ PRICE = Feed(
     price.price_events,
     price.price_events_rejects,
     price.price_entities,
+    price.price_values_ok,
 )
 POSITION = Feed(
     "position",
@@ -66,6 +68,7 @@ POSITION = Feed(
     position.position_events,
     position.position_events_rejects,
     position.position_entities,
+    position.position_values_ok,
 )
 
 REJECTS = StructType(
@@ -228,7 +231,7 @@ def build_layer(layers: Layers, staging: DataFrame, layer: str) -> None:
     if layer == "bronze":
         layers.bronze.overwrite(bronze)
         return
-    ok = (price.price_values_ok() if feed is PRICE else position.position_values_ok()).alias("_ok")
+    ok = feed.values_ok().alias("_ok")
     flagged = materialize(bronze.select("*", ok))
     layers.report_rejects(
         flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("bad_value")), "events"

@@ -74,7 +74,15 @@ def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
     touched = on_time.where(F.col("last_updated").isNotNull()).select(
         "coin_name", F.to_date("last_updated").alias("report_date")
     ).unionByName(old_windows).distinct()
-    events = layers.events.read().withColumn("report_date", F.to_date("last_updated"))
+    # Only the quote dates of the touched windows are read again.
+    span = touched.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
+    events = layers.events.read()
+    if span["lo"] is not None:
+        events = events.where(
+            (F.col("last_updated") >= price.day_start(span["lo"]))
+            & (F.col("last_updated") < price.day_start(span["hi"] + dt.timedelta(days=1)))
+        )
+    events = events.withColumn("report_date", F.to_date("last_updated"))
     affected = events.join(touched, [events.coin_name.eqNullSafe(touched.coin_name), events.report_date == touched.report_date], "left_semi")
     counted = affected.groupBy("coin_name", "report_date").agg(F.count(F.lit(1)).alias("_rows"))
     computed = price.daily_price_stats(affected.drop("report_date"))

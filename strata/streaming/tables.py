@@ -32,55 +32,57 @@ def _bronze_delta(layers: Layers, batch: DataFrame) -> DataFrame:
     )
 
 
-def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
-    """Bronze and typed event tables kept current from one micro-batch."""
+def upsert_events_batch(layers: Layers, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bronze and typed event tables kept current from one micro-batch.
+
+    Returns the batch's current typed event rows and its event ids.  The
+    stored event table is only scanned when a new bronze winner fails typing
+    (its id must then leave the event table).
+    """
+    feed = layers.feed
     delta = materialize(_bronze_delta(layers, batch))
     layers.bronze.upsert(delta, replace_null_key=True)
-    rows = delta.select(*layers.feed.bronze_schema.fieldNames())
-    layers.report_rejects(layers.feed.type_rejects(rows).withColumn("reason", F.lit("bad_value")), "events")
-    typed = layers.feed.type_rows(rows)
-    ids = rows.select(F.col("event_id").alias("_id")).distinct()
-    # Ids whose new bronze winner fails typing leave the event table.
-    stale = layers.events.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
-    gone = stale.join(typed.select(F.col("event_id").alias("_id")), F.col("event_id").eqNullSafe(F.col("_id")), "left_anti")
-    if gone.isEmpty():
+    rows = delta.select(*feed.bronze_schema.fieldNames())
+    flagged = materialize(rows.select("*", feed.values_ok().alias("_ok")))
+    layers.report_rejects(
+        flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("bad_value")), "events"
+    )
+    typed = materialize(feed.type_rows(flagged.where(F.col("_ok")).drop("_ok")))
+    ids = flagged.select(F.col("event_id").alias("_id")).distinct()
+    same_id = F.col("event_id").eqNullSafe(F.col("_id"))
+    rejected = flagged.where(~F.col("_ok")).select(F.col("event_id").alias("_id"))
+    if rejected.isEmpty() or layers.events.read().join(rejected, same_id, "left_semi").isEmpty():
         layers.events.upsert(typed, replace_null_key=True)
     else:
-        keep = layers.events.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_anti")
+        keep = layers.events.read().join(ids, same_id, "left_anti")
         layers.events.overwrite(materialize(keep.unionByName(typed)))
+    return typed, ids
 
 
 def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
     """Latest-per-entity table kept current from one micro-batch.
 
     The batch first updates the bronze and event tables (so an event id seen
-    under two entities counts once, as in a full load).  New event rows are
-    ranked with the stored winner of their entity; an entity whose stored
-    winner was itself replaced is recomputed from its stored events, and
-    removed when none remain.
+    under two entities counts once, as in a full load).  The batch's current
+    event rows are ranked with the stored winner of their entity; an entity
+    whose stored winner is one of the batch's ids is recomputed from its
+    stored events, and removed when none remain.
     """
     feed = layers.feed
-    ids = materialize(
-        price.bronze_candidates(feed.flatten(batch), feed.bronze_schema.fieldNames())
-        .select(F.col("event_id").alias("_id"))
-        .distinct()
-    )
+    fresh, ids = upsert_events_batch(layers, batch)
     same_id = F.col("event_id").eqNullSafe(F.col("_id"))
-    upsert_events_batch(layers, batch)
-    events = layers.events.read()
-    fresh = events.join(ids, same_id, "left_semi")
     stored = layers.entities.read()
-    stale = stored.join(ids, same_id, "left_semi").select(F.col("entity_id").alias("_k")).distinct()
-    stale = materialize(stale)
-    redo = feed.latest(events.join(stale, F.col("entity_id") == F.col("_k"), "left_semi"))
-    keys = fresh.select(F.col("entity_id").alias("_k")).distinct().join(
-        stale, "_k", "left_anti"
-    )
+    stale = materialize(stored.join(ids, same_id, "left_semi").select(F.col("entity_id").alias("_k")).distinct())
+    if stale.isEmpty():
+        redo = None
+    else:
+        redo = feed.latest(layers.events.read().join(stale, F.col("entity_id") == F.col("_k"), "left_semi"))
+    keys = fresh.select(F.col("entity_id").alias("_k")).distinct().join(stale, "_k", "left_anti")
     kept = stored.join(keys, F.col("entity_id") == F.col("_k"), "left_semi")
     ranked = feed.latest(
         fresh.join(stale, F.col("entity_id") == F.col("_k"), "left_anti").unionByName(kept)
     )
-    delta = materialize(ranked.unionByName(redo))
+    delta = materialize(ranked if redo is None else ranked.unionByName(redo))
     vanished = stale.join(delta.select(F.col("entity_id").alias("_k")), "_k", "left_anti").select(
         F.col("_k").alias("entity_id")
     )
