@@ -6,7 +6,8 @@ partitioned by ``_ingestion_date``, so incremental readers prune by date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from strata.schemas import ENVELOPE_COLUMNS
 from strata.sources.tables import read_staging
@@ -25,15 +26,26 @@ TSV_OPTIONS = {
 }
 
 
-def append_staging(df: DataFrame, path: str) -> None:
-    """Append envelope rows to a staging table; an empty input adds nothing."""
+def append_staging(df: DataFrame, path: str) -> dict:
+    """Append envelope rows to a staging table; an empty input adds nothing.
+
+    Returns the rows written and those without an event id, observed during
+    the write itself (no second pass over the data).
+    """
+    observed = Observation("staging_append")
     (
         df.select(*ENVELOPE_COLUMNS)
+        .observe(
+            observed,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("event_id").isNull()).alias("null_ids"),
+        )
         .hint("rebalance", "_ingestion_date")
         .write.mode("append")
         .partitionBy("_ingestion_date")
         .parquet(path)
     )
+    return observed.get
 
 
 def read_back_staging(spark: SparkSession, path: str) -> DataFrame:
