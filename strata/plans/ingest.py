@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import mappers
 from strata.schemas import BAND_FIELDS, ENVELOPE_COLUMNS
-from strata.session import use_utc
+from strata.session import use_conventions
 from strata.sources import files, sinks
 
 # Landed source name of each API feed, its mapper and its staging table.
@@ -38,7 +38,7 @@ def ingest_feed(spark: SparkSession, responses: DataFrame, feed: str, staging_pa
 
     Returns the staging table as read back after the append.
     """
-    use_utc(spark)
+    use_conventions(spark)
     sinks.append_staging(map_feed(responses, feed), staging_path)
     return sinks.read_back_staging(spark, staging_path)
 
@@ -69,7 +69,7 @@ def band_envelopes(
     ``layout`` is 'records' (array of objects per file) or 'columns' (object
     of field -> {record index -> value}); the whole load shares one clock.
     """
-    use_utc(spark)
+    use_conventions(spark)
     reader = files.read_json_records if layout == "records" else files.read_json_columns
     records = reader(spark, landing, BAND_FIELDS)
     text = clock.isoformat(sep=" ") if isinstance(clock, dt.datetime) else str(clock)

@@ -19,13 +19,13 @@ from strata.operators import quality
 from strata.operators.requests import quote_requests
 from strata.plans import ingest, monitoring, position, price, refresh, replay, reports, transfer
 from strata.schemas import DAILY_STATS, ENVELOPE
-from strata.session import run_folder, use_utc
+from strata.session import run_folder, use_conventions
 from strata.sources import sinks
 from strata.sources.tables import read_coins, read_responses, read_staging, table_path
 
 
 def _staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    use_utc(spark)
+    use_conventions(spark)
     return read_staging(spark, table_path(folder, name))
 
 
@@ -226,7 +226,7 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_status_summary(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    use_conventions(spark)
     return monitoring.response_status_summary(
         read_responses(spark, table_path(folder, "api_responses"))
     )
@@ -241,7 +241,7 @@ def coin_staleness(
 
 def exchange_directory_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Exchanges added or removed between consecutive landed directory lists."""
-    use_utc(spark)
+    use_conventions(spark)
     return monitoring.exchange_directory_changes(read_responses(spark, table_path(folder, "api_responses")))
 
 
@@ -263,7 +263,7 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
-    use_utc(spark)
+    use_conventions(spark)
     return read_responses(spark, table_path(folder, "api_responses"))
 
 

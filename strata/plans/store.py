@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from strata.session import checkpoint_root, materialize
+from strata.session import checkpoint_root, materialize, use_conventions
 
 # Partition column of each grain: the event date, or the first day of its month.
 GRAIN_COLUMNS = {"day": "_event_date", "month": "_event_month"}
@@ -49,6 +49,7 @@ class LayerTable:
         self.time_col = time_col
         self.grain = grain
         checkpoint_root(spark)
+        use_conventions(spark)
 
     # -- layout
 

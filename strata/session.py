@@ -1,6 +1,7 @@
 """Session conventions shared by every job.
 
-All times in this library are UTC, so jobs pin the session time zone.  Tables a
+All times in this library are UTC, so jobs pin the session time zone (and
+write Parquet timestamps with usable statistics).  Tables a
 job writes for itself (refresh targets, exports, lineage cuts) live under the
 shared folder the cluster names in ``spark.checkpoint.dir``; the caller owns
 that setting.
@@ -13,10 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Parse and format every timestamp in UTC."""
+def use_conventions(spark: SparkSession) -> None:
+    """Parse and format every timestamp in UTC, and write Parquet timestamps as
+    INT64 microseconds, which keep the min/max statistics that let scans skip
+    row groups (the legacy INT96 encoding has none)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
+        spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

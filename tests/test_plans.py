@@ -65,3 +65,23 @@ def test_fetch_fails_on_missing_secret_and_never_stores_it(spark):
     out = fetch_requests(reqs, secrets={"k": "STRATA_TEST_KEY"}, transport=transport).collect()
     assert out[0]["status"] == 200 and out[0]["query"] == "x=1&k=ENVsecret"
     assert "not-a-real-key" not in plan(fetch_requests(reqs, secrets={"k": "STRATA_TEST_KEY"}, transport=transport))
+
+
+def test_layer_tables_keep_timestamp_statistics(spark, odd):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from strata.plans import refresh
+    from strata.session import run_folder
+
+    layers = refresh.Layers(spark, run_folder(spark, "stats"), refresh.PRICE)
+    refresh.build_layer(layers, read_staging(spark, table_path(odd, "price_staging")), "events")
+    path = layers.events.path.replace("file:", "")
+    files = glob.glob(f"{path}/*/*.parquet")
+    assert files
+    meta = pq.ParquetFile(files[0]).metadata.row_group(0)
+    cols = {meta.column(i).path_in_schema: meta.column(i) for i in range(meta.num_columns)}
+    for name in ["event_occurred_timestamp", "last_updated"]:
+        assert cols[name].physical_type == "INT64"
+        assert cols[name].statistics.has_min_max
