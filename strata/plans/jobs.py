@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.requests import quote_requests
-from strata.plans import ingest, monitoring, position, price, refresh, replay, reports, transfer
+from strata.plans import ingest, monitoring, price, refresh, replay, reports, transfer
 from strata.schemas import DAILY_STATS, ENVELOPE
 from strata.session import run_folder, use_conventions
 from strata.sources import sinks
