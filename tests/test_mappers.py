@@ -101,3 +101,18 @@ def test_bands_stamp_last_and_none_for_null(spark):
     assert json.loads(none_row["entity"])["fans"] == "None"
     assert none_row["_source_path"] == "a/c.json"
     assert none_row["event_occurred_timestamp"] == "2024-01-10 00:00:05"
+
+
+def test_user_mapper_runs_on_executors_and_skips_bad_bodies(spark):
+    # A made-up user mapper: one record per reading in a list body.
+    def readings(payload):
+        if not isinstance(payload, dict):
+            return []
+        return [{"sensor": r.get("sensor"), "value": r.get("value")} for r in payload.get("readings", [])]
+
+    bodies = ['{"readings": [{"sensor": "s1", "value": 1.5}, {"sensor": "s 2"}]}', "not json", "[1, 2]", None]
+    df = responses(spark, "sensor_feed", bodies).unionByName(responses(spark, "sensor_feed", ['{"readings": [{"sensor": "x"}]}'], status=500))
+    out = by_id(mappers.apply_mapper(df, readings, "SENSOR", ["sensor"]))
+    assert set(out) == {"SENSOR_20240110000005_s1", "SENSOR_20240110000005_s 2"}
+    assert json.loads(out["SENSOR_20240110000005_s 2"]["entity"]) == {"sensor": "s 2", "value": "None"}
+    assert out["SENSOR_20240110000005_s1"]["_ingestion_timestamp"] == "2024-01-10T00:00:05"
