@@ -217,24 +217,8 @@ def _exact(threshold: float):
     return run
 
 
-def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.99, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Link the rows of ``docs`` whose sets of ``width``-word shingles have a
-    Jaccard similarity of ``threshold`` or more.
-
-    One row for each row of ``docs``: ``doc_id``; ``class_id``, the smallest id
-    among all rows connected to it by links; and ``n_links``, the number of
-    other rows that it is linked to itself, copies included.  Every reported
-    link is exact; one at the threshold is found with probability ``recall`` at
-    least, and closer ones more surely.
-
-    Texts of fewer words than ``width`` have one shingle of all their words.  A
-    null or empty text has no words and is linked to nothing: its ``class_id``
-    is its own id.  Rows may repeat and then link to each other; ids may be
-    null or repeat; further columns are ignored.  An empty table gives none.
-    """
-    own = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+def _placed(own: DataFrame, threshold: float, width: int, recall: float) -> DataFrame:
+    """``root``, a number for its class, and ``n_links`` of each row that has a word."""
     fields = [own.schema["doc_id"], T.StructField("key", T.LongType()), T.StructField("node", T.LongType()), T.StructField("sketch", T.BinaryType())]
     sketched = materialize(own.mapInArrow(_sketch(width), T.StructType(fields)), "sketches")
     nodes = sketched.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.min("sketch").alias("sketch"))
@@ -256,8 +240,47 @@ def similarity_classes(
     links = exact.groupBy("node").agg(F.sum("links").alias("links"))
     known = nodes.select("node", "copies").join(classes, "node", "left").join(links, "node", "left")
     known = known.select("node", F.coalesce("root", "node").alias("root"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
-    placed = materialize(sketched.select("doc_id", "key", "node").join(known, "node").select("doc_id", "key", "root", "n_links"), "classes")
+    return materialize(sketched.select("doc_id", "key", "node").join(known, "node").select("doc_id", "key", "root", "n_links"), "classes")
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"), F.col(text_col).alias("text"))
+
+
+def similarity_classes(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.99, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Link the rows of ``docs`` whose sets of ``width``-word shingles have a
+    Jaccard similarity of ``threshold`` or more.
+
+    One row for each row of ``docs``: ``doc_id``; ``class_id``, the smallest id
+    among all rows connected to it by links; and ``n_links``, the number of
+    other rows that it is linked to itself, copies included.  Every reported
+    link is exact; one at the threshold is found with probability ``recall`` at
+    least, and closer ones more surely.
+
+    Texts of fewer words than ``width`` have one shingle of all their words.  A
+    null or empty text has no words and is linked to nothing: its ``class_id``
+    is its own id.  Rows may repeat and then link to each other; ids may be
+    null or repeat; further columns are ignored.  An empty table gives none.
+    """
+    own = _keyed(docs, id_col, text_col)
+    placed = _placed(own, threshold, width, recall)
     least = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     found = placed.join(least, "root").select("doc_id", "class_id", "n_links")
     wordless = own.where(~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
     return found.unionByName(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
+
+
+def one_of_each_class(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, recall: float = 0.99, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` with the smallest id of each class of linked rows (a null
+    id counts as the largest), one of them if id and text repeat.  Rows without
+    a word stay."""
+    placed = _placed(_keyed(docs, id_col, text_col), threshold, width, recall).where("n_links > 0")
+    first = placed.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    others = placed.join(first, "root").select("key", (F.col("first.key") == F.col("key")).alias("first")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key")).join(others, "key", "left")
+    single = rows.where("first").groupBy("key").agg(F.first("row").alias("row")).select("row.*")
+    return rows.where("first is null").select("row.*").unionByName(single)
