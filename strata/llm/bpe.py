@@ -129,12 +129,27 @@ class PrefixTrie:
 
 
 def library_encoder(tokenizer: str) -> Callable[[list[str]], list[bytes]]:
-    """Encodes words with the tokenizers library."""
+    """Encodes words with the tokenizers library.  Words that begin with their only
+    space are passed many at a time; a token with that space starts the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     library = Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-    return lambda words: [array("I", x.ids).tobytes() for x in library.encode_batch_fast(words, add_special_tokens=False)]
+    space = next(character for character, byte in byte_alphabet().items() if byte == 0x20)
+    starts = np.zeros(library.get_vocab_size(), bool)
+    starts[[i for token, i in library.get_vocab(with_added_tokens=False).items() if token[0] == space]] = True
+
+    def encode_each(texts: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(words: list[str]) -> list[bytes]:
+        if not all(x.rfind(" ") == 0 for x in words):
+            return encode_each(words)
+        joined = b"".join(encode_each(["".join(words[i : i + 500]) for i in range(0, len(words), 500)]))
+        cuts = [*(4 * np.flatnonzero(starts[np.frombuffer(joined, np.uint32)])).tolist(), len(joined)]
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    return encode
 
 
 class TextEncoder:
