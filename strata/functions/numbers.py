@@ -69,13 +69,15 @@ def rounded_mean(c: str, scale: int = 2, precision: int = 20) -> Column:
 
     ``avg`` on decimals keeps only a few extra places and would round twice, so
     the mean is taken on the unscaled integers: with S their sum and n the
-    count, the rounded mean is sign(S) * floor((2|S| + n) / 2n).
+    count, the rounded mean is sign(S) * floor((2|S| + n) / 2n).  The floor is
+    taken with a remainder, as ``div`` would give a 64-bit integer.
     """
     factor = 10**scale
     units = f"CAST(`{c}` * {factor} AS DECIMAL(38,0))"
     s = f"sum({units})"
     n = f"count(`{c}`)"
-    q = f"((2 * abs({s}) + {n}) div (2 * {n}))"
+    x, y = f"CAST(2 * abs({s}) + {n} AS DECIMAL(38,0))", f"CAST(2 * {n} AS DECIMAL(20,0))"
+    q = f"(({x} - {x} % {y}) / {y})"
     return F.expr(
         f"CAST(CAST(CASE WHEN {n} = 0 THEN NULL WHEN {s} < 0 THEN -{q} ELSE {q} END "
         f"AS DECIMAL(38,0)) / {factor} AS DECIMAL({precision},{scale}))"

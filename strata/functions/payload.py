@@ -10,14 +10,21 @@ from strata.functions.numbers import MISSING_TEXT
 PAYLOAD_MAP = "map<string,string>"
 
 
+def only_value(text: Column, kind: str) -> Column:
+    """Text that is one JSON value of ``kind``, else NULL: text after the value and
+    single quotes are refused.  (Spark's parsers stop after the first value, so
+    the text is read as the only element of an array.)"""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(values) == 1, values[0])
+
+
 def payload_map(c: Column | str) -> Column:
     """The payload as a map of text values; NULL unless it is a JSON object.
 
     Values that are JSON strings come back unchanged, JSON null becomes NULL,
     and any other value comes back as its JSON text.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.from_json(c, PAYLOAD_MAP)
+    return only_value(F.col(c) if isinstance(c, str) else c, PAYLOAD_MAP)
 
 
 def text_or_none(c: Column) -> Column:

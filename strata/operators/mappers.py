@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.payload import only_value
 from strata.operators.envelope import envelope, with_lineage
 from strata.schemas import BAND_FIELDS
 
@@ -40,7 +41,7 @@ def map_prices(responses: DataFrame, currency: str = "gbp") -> DataFrame:
     the response, e.g. '4.0157E-6').
     """
     quotes = _ok(responses, OBJECT_BODY).select(
-        "*", F.explode(F.from_json("body", "map<string,variant>")).alias("_coin", "_quote")
+        "*", F.explode(only_value(F.col("body"), "map<string,variant>")).alias("_coin", "_quote")
     )
     q = F.col("_quote")
     fields = [
@@ -57,15 +58,16 @@ def map_prices(responses: DataFrame, currency: str = "gbp") -> DataFrame:
 def map_exchanges(responses: DataFrame) -> DataFrame:
     """Exchange-list responses, a JSON array, to one envelope per listed exchange."""
     items = _ok(responses, ARRAY_BODY).select(
-        "*", F.explode(F.from_json("body", "array<struct<id:string,name:string>>")).alias("_x")
+        "*", F.explode(only_value(F.col("body"), "array<variant>")).alias("_x")
     )
-    fields = [("id", F.col("_x.id")), ("name", F.col("_x.name"))]
-    return _lineage(envelope(items, "EXCHANGE_LIST", [F.col("_x.id")], fields, F.col("fetched_at")))
+    exchange = _get(F.col("_x"), "$.id")
+    fields = [("id", exchange), ("name", _get(F.col("_x"), "$.name"))]
+    return _lineage(envelope(items, "EXCHANGE_LIST", [exchange], fields, F.col("fetched_at")))
 
 
 def map_position(responses: DataFrame) -> DataFrame:
     """Position responses to one envelope each; an absent ``iss_position`` gives 'None' coordinates."""
-    rows = _ok(responses, OBJECT_BODY).withColumn("_v", F.try_parse_json("body")).where(
+    rows = _ok(responses, OBJECT_BODY).withColumn("_v", only_value(F.col("body"), "variant")).where(
         F.col("_v").isNotNull()
     )
     v = F.col("_v")
@@ -85,7 +87,7 @@ def map_people(responses: DataFrame) -> DataFrame:
     The id key is the name with plain spaces removed; the payload repeats the
     parent's ``number`` and ``message`` beside ``name`` and ``craft``.
     """
-    rows = _ok(responses, OBJECT_BODY).withColumn("_v", F.try_parse_json("body"))
+    rows = _ok(responses, OBJECT_BODY).withColumn("_v", only_value(F.col("body"), "variant"))
     people = rows.select(
         "*", F.explode(_get(F.col("_v"), "$.people", "array<variant>")).alias("_p")
     )

@@ -166,6 +166,14 @@ def control_table_coverage(spark: SparkSession, folder: str) -> DataFrame:
 STAGING_TABLES = ["price_staging", "position_staging"]
 
 
+def _as_stored(spark: SparkSession, folder: str, fn) -> DataFrame:
+    """Like ``_both``, on the tables with the columns and types of their files."""
+    first, *rest = (fn(spark.read.parquet(table_path(folder, name)), name) for name in STAGING_TABLES)
+    for part in rest:
+        first = first.unionByName(part)
+    return first
+
+
 def _both(spark: SparkSession, folder: str, fn) -> DataFrame:
     out = None
     for name in STAGING_TABLES:
@@ -201,7 +209,7 @@ def check_freshness_anomalies(
 
 
 def check_schema_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return _both(
+    return _as_stored(
         spark,
         folder,
         lambda df, name: quality.check_schema_changes(
@@ -214,7 +222,7 @@ def run_staging_checks(
     spark: SparkSession, folder: str, as_of: str = "2024-04-01 00:00:00"
 ) -> DataFrame:
     """All six checks on both staging tables: one pass-or-fail row per table and check."""
-    return _both(spark, folder, lambda df, name: monitoring.staging_checks(spark, df, name, as_of))
+    return _as_stored(spark, folder, lambda df, name: monitoring.staging_checks(spark, df, name, as_of))
 
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
