@@ -6,8 +6,8 @@ rows when there is none), keeps the newest per key by the layer's rule and
 upserts them.  Rows at or before the mark are not loaded, even for unseen keys
 (see :func:`late_rows`); a lookback widens the window and ranks the window's
 rows together with the stored ones, so an older arrival never replaces a
-newer stored row.  Rows a layer cannot load are appended to a rejects table
-instead of failing the run.
+newer stored row.  Rows a layer cannot load go to a rejects table instead of
+failing the run; each distinct one is kept once, however often it is loaded.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from strata.schemas import (
     PRICE_BRONZE,
     PRICE_EVENTS,
 )
-from strata.session import materialize
+from strata.session import path_exists, scratch_copy
 from strata.sources import sinks
 
 
@@ -81,7 +81,7 @@ class Layers:
         )
         self.bronze = LayerTable(spark, f"{root}/bronze", raw, "event_id")
         self.events = LayerTable(spark, f"{root}/events", feed.events_schema, "event_id")
-        self.entities = LayerTable(spark, f"{root}/entities", feed.events_schema, "entity_id")
+        self.entities = LayerTable(spark, f"{root}/entities", feed.events_schema, "entity_id", divide_by="key")
         self.rejects_path = f"{root}/rejects"
 
     def bronze_rows(self) -> DataFrame:
@@ -95,9 +95,13 @@ class Layers:
             F.col("event_occurred_timestamp").cast("string").alias("event_occurred_timestamp"),
             F.col("reason"),
         )
-        out.write.mode("append").parquet(self.rejects_path)
+        known = self.rejects().select(*[F.col(c).alias(f"_{c}") for c in REJECTS.fieldNames()])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in REJECTS.fieldNames()]
+        out.distinct().join(known, same, "left_anti").write.mode("append").parquet(self.rejects_path)
 
     def rejects(self) -> DataFrame:
+        if not path_exists(self.spark, self.rejects_path):
+            return self.spark.createDataFrame([], REJECTS)
         return self.spark.read.schema(REJECTS).parquet(self.rejects_path)
 
 
@@ -119,9 +123,7 @@ def load_bronze(layers: Layers, staging: DataFrame, lookback: dt.timedelta | Non
         layers.bronze.upsert(delta)
         return
     window = cand.where(F.col("_t") > low - F.make_dt_interval(secs=F.lit(lookback.total_seconds())))
-    ids = window.select("event_id").distinct().withColumnRenamed("event_id", "_id")
-    stored = layers.bronze.read()
-    matching = stored.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+    matching = layers.bronze.matching(window.select(F.col("event_id").alias("_k")).distinct())
     ranked = price.dedupe_bronze(
         window.unionByName(price.stored_as_candidates(matching, cols)), cols, keep_raw=True
     )
@@ -131,7 +133,7 @@ def load_bronze(layers: Layers, staging: DataFrame, lookback: dt.timedelta | Non
 def load_events(layers: Layers) -> None:
     """One incremental load of the typed event table from stored bronze."""
     mark = layers.events.mark()
-    upstream = layers.events.newer_than(layers.bronze_rows(), mark)
+    upstream = layers.bronze.newer_than(mark).select(*layers.feed.bronze_schema.fieldNames())
     rejects = layers.feed.type_rejects(upstream).withColumn("reason", F.lit("bad_value"))
     layers.report_rejects(rejects, "events")
     layers.events.upsert(layers.feed.type_rows(upstream))
@@ -140,7 +142,7 @@ def load_events(layers: Layers) -> None:
 def load_entities(layers: Layers) -> None:
     """One incremental load of the latest-per-entity table from stored events."""
     mark = layers.entities.mark()
-    upstream = layers.entities.newer_than(layers.events.read(), mark)
+    upstream = layers.events.newer_than(mark)
     layers.entities.upsert(layers.feed.latest(upstream))
 
 
@@ -219,15 +221,15 @@ def build_layer(layers: Layers, staging: DataFrame, layer: str) -> None:
         layers.bronze.overwrite(bronze)
         return
     ok = feed.values_ok().alias("_ok")
-    flagged = materialize(bronze.select("*", ok))
-    layers.report_rejects(
-        flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("bad_value")), "events"
-    )
-    events = feed.type_rows(flagged.where(F.col("_ok")).drop("_ok"))
-    if layer == "events":
-        layers.events.overwrite(events)
-        return
-    layers.entities.overwrite(feed.latest(events))
+    with scratch_copy(bronze.select("*", ok)) as flagged:
+        layers.report_rejects(
+            flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("bad_value")), "events"
+        )
+        events = feed.type_rows(flagged.where(F.col("_ok")).drop("_ok"))
+        if layer == "events":
+            layers.events.overwrite(events)
+        else:
+            layers.entities.overwrite(feed.latest(events))
 
 
 def late_rows(staging: DataFrame, target: DataFrame) -> DataFrame:

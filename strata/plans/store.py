@@ -1,32 +1,48 @@
 """Keyed layer tables on Parquet with high-water marks and upserts.
 
-A layer table is a Parquet folder partitioned by the UTC date of its event
-time (``_event_date``), or by its month (``_event_month``) for tables small
-enough that daily partitions would only make tiny files; the grain is fixed
-when the table is first written.  An upsert replaces stored rows whose key is
-in the delta (a NULL key never matches), keeps the rest and adds new keys.
-Only the partitions the delta touches are rewritten, through dynamic partition
-overwrite; the new content of those partitions is first written once as
-Parquet under the shared checkpoint folder, which cuts the lineage to the
-files being replaced.
-When a touched partition would be left without rows (a row moved to another
-partition), dynamic overwrite cannot clear it, so the whole table is rewritten.
+A layer table is a Parquet folder partitioned by the UTC date of its event time
+(``_event_date``), or, for tables whose rows change their time but not their
+key, by a hash of the key (``_key_bucket``).  An upsert replaces stored rows
+whose key is in the delta, keeps the rest and adds new keys.  It looks the keys
+up by reading only the key and partition columns, then reads and rewrites only
+the partitions it changes.  Their new content is first written as Parquet under
+the shared checkpoint folder, and removed once the table holds it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
-
-from strata.session import checkpoint_root, materialize, use_conventions
-
-# Partition column of each grain: the event date, or the first day of its month.
-GRAIN_COLUMNS = {"day": "_event_date", "month": "_event_month"}
-# A table first written with an estimated size at or above this gets daily
-# partitions; smaller ones get monthly partitions, so that small tables do not
-# shatter into hundreds of tiny files.
-DAY_GRAIN_MIN_BYTES = 64 * 1024**3
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+
+from strata.session import checkpoint_root, path_exists, scratch_copy, use_conventions
+
+# Partition column of each way to divide a table.
+PARTITIONS = {
+    "day": StructField("_event_date", DateType()),
+    "key": StructField("_key_bucket", IntegerType()),
+}
+KEY_BUCKETS = 64
+# The folder name of rows whose partition value is NULL.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def replace_partitions(df: DataFrame, path: str, part: str, values: list) -> None:
+    """Make ``df`` the content of the partitions ``values`` of the table at ``path``.
+
+    A partition without rows in ``df`` is emptied first: when a row moves and the
+    job stops in between, the table still has its old high-water mark, so the
+    next run loads the row again.
+    """
+    filled = {r[0] for r in df.select(part).distinct().collect()}  # one row per partition
+    for value in values:
+        folder = f"{path}/{part}={NULL_FOLDER if value is None else value}"
+        if value not in filled and path_exists(df.sparkSession, folder):
+            df.drop(part).limit(0).write.mode("overwrite").parquet(folder)
+    # Rebalance on the partition column: adaptive execution packs small
+    # partitions into few tasks and splits a hot one over several writers.
+    writer = df.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 class LayerTable:
@@ -37,116 +53,88 @@ class LayerTable:
         schema: StructType,
         key: str,
         time_col: str = "event_occurred_timestamp",
-        grain: str | None = None,
+        divide_by: str = "day",
     ):
-        """``grain`` ('day' or 'month') fixes the partitioning of a new table;
-        by default it is read from the stored table, or chosen from the size
-        of the first write."""
+        """``divide_by`` is 'day' or 'key' and must stay the same for a stored table."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.time_col = time_col
-        self.grain = grain
+        self.divide_by = divide_by
+        self.part = PARTITIONS[divide_by].name
         checkpoint_root(spark)
         use_conventions(spark)
 
-    # -- layout
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        return hpath, hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def exists(self) -> bool:
-        hpath, fs = self._fs()
-        return fs.exists(hpath)
-
-    def _stored_grain(self) -> str | None:
-        """The grain of the stored partitions (None when nothing is stored)."""
-        hpath, fs = self._fs()
-        if not fs.exists(hpath):
-            return None
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            for grain, column in GRAIN_COLUMNS.items():
-                if name.startswith(column + "="):
-                    return grain
-        return None
-
-    def _choose_grain(self, df: DataFrame) -> str:
-        if self.grain is None:
-            self.grain = self._stored_grain()
-        if self.grain is None:
-            size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-            self.grain = "day" if size >= DAY_GRAIN_MIN_BYTES else "month"
-        return self.grain
-
-    @property
-    def part(self) -> str:
-        return GRAIN_COLUMNS[self.grain or self._stored_grain() or "day"]
-
-    def _part_value(self) -> Column:
-        day = F.to_date(self.time_col)
-        return day if self.grain == "day" else F.trunc(day, "month")
-
     # -- reading
 
-    def _stored(self) -> DataFrame | None:
-        grain = self._stored_grain()
-        if grain is None:
-            return None
-        if self.grain is None:
-            self.grain = grain
-        full = StructType(list(self.schema.fields) + [StructField(GRAIN_COLUMNS[grain], DateType())])
+    def _stored(self) -> DataFrame:
+        full = StructType([*self.schema.fields, PARTITIONS[self.divide_by]])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], full)
         return self.spark.read.schema(full).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The stored rows (no rows when the table does not exist yet)."""
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.schema.fieldNames())
+        return self._stored().select(*self.schema.fieldNames())
 
     def mark(self) -> str | None:
         """The greatest non-NULL event time stored, as text; None when there is none.
 
-        The newest date partition is found first (a read of the partition
-        column needs no column data), then only that partition is scanned.
+        With daily partitions only the newest day's times are read.
         """
         stored = self._stored()
-        if stored is None:
-            return None
-        part = self.part
-        top = stored.agg(F.max(part).alias("d")).first()["d"]
-        if top is None:
-            return None
-        row = (
-            stored.where(F.col(part) == F.lit(top))
-            .agg(F.date_format(F.max(self.time_col), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("m"))
-            .first()
-        )
-        return row["m"] if row else None
+        newest = F.date_format(F.max(self.time_col), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        if self.divide_by == "day":
+            # The partition column alone needs no column data.
+            top = stored.agg(F.max(self.part)).first()[0]
+            if top is None:
+                return None
+            stored = stored.where(F.col(self.part) == F.lit(top))
+        return stored.agg(newest).first()[0]
+
+    def newer_than(self, mark: str | None) -> DataFrame:
+        """Stored rows strictly newer than ``mark`` (all rows when there is no mark)."""
+        stored = self._stored()
+        if mark is not None:
+            stored = stored.where(F.col(self.time_col) > F.to_timestamp(F.lit(mark)))
+            if self.divide_by == "day":
+                stored = stored.where(F.col(self.part) >= F.to_date(F.lit(mark[:10])))
+        return stored.select(*self.schema.fieldNames())
 
     # -- writing
 
     def _with_part(self, df: DataFrame) -> DataFrame:
-        df = df.select(*self.schema.fieldNames())
-        self._choose_grain(df)
-        return df.withColumn(self.part, self._part_value())
-
-    def _write(self, df: DataFrame, dynamic: bool) -> None:
-        # Rebalance on the partition column: adaptive execution packs small
-        # partitions into few files and splits a hot one over several writers.
-        part = self.part
-        writer = df.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        value = F.to_date(self.time_col) if self.divide_by == "day" else F.pmod(F.hash(self.key), F.lit(KEY_BUCKETS))
+        return df.select(*self.schema.fieldNames(), value.alias(self.part))
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(self._with_part(df), dynamic=False)
+        rows = self._with_part(df).hint("rebalance", self.part)
+        rows.write.mode("overwrite").partitionBy(self.part).parquet(self.path)
+
+    def _in_partitions(self, values: list) -> Column:
+        """A filter on partition values that reaches the scan as literals."""
+        part = F.col(self.part)
+        known = part.isin([v for v in values if v is not None])
+        return known | part.isNull() if None in values else known
+
+    def _with_keys(self, keys: DataFrame, how: str) -> DataFrame:
+        return self._stored().join(keys, F.col(self.key).eqNullSafe(F.col("_k")), how)
+
+    def _partitions_of(self, keys: DataFrame) -> list:
+        """The partitions that hold some of ``keys``: one value per day or bucket."""
+        return [r[0] for r in self._with_keys(keys, "left_semi").select(self.part).distinct().collect()]
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """Stored rows whose key is in ``keys`` (column ``_k``; NULL matches NULL).
+        Whole rows are read only from the partitions that hold such keys."""
+        within = self._in_partitions(self._partitions_of(keys))
+        return self._with_keys(keys, "left_semi").where(within).select(*self.schema.fieldNames())
+
+    def without(self, keys: DataFrame, partitions: list) -> DataFrame:
+        """Stored rows of some partitions whose key is not in ``keys``."""
+        return self._with_keys(keys, "left_anti").where(self._in_partitions(partitions))
 
     def upsert(
         self, delta: DataFrame, replace_null_key: bool = False, delete_keys: DataFrame | None = None
@@ -155,52 +143,21 @@ class LayerTable:
 
         A NULL key never matches, unless ``replace_null_key``: then a delta row
         with a NULL key replaces the stored NULL-key rows (for deltas ranked
-        together with the stored rows).  Stored rows whose key is in
-        ``delete_keys`` are removed (the whole table is then rewritten).
+        together with the stored rows).  Stored rows whose key is in the first
+        column of ``delete_keys`` are removed, a NULL key among them too.
         """
-        delta = self._with_part(delta)
-        stored = self._stored()
-        if delete_keys is not None:
-            gone = delete_keys.select(F.col(self.key).alias("_del")).distinct()
-            doomed = stored.join(gone, F.col(self.key) == F.col("_del"), "left_semi") if stored is not None else None
-            if doomed is not None and not doomed.isEmpty():
-                rest = stored.join(gone, F.col(self.key) == F.col("_del"), "left_anti")
-                keys = delta.where(F.col(self.key).isNotNull()).select(self.key).distinct()
-                whole = materialize(rest.join(keys, self.key, "left_anti").unionByName(delta))
-                self._write(whole, dynamic=False)
-                return
-        if stored is None:
-            self._write(delta, dynamic=False)
+        if not path_exists(self.spark, self.path):
+            self.overwrite(delta)
             return
-        k = self.key
-        keys = delta.where(F.col(k).isNotNull()).select(k).distinct()
-        if replace_null_key and not delta.where(F.col(k).isNull()).isEmpty():
-            keys = keys.unionByName(delta.where(F.col(k).isNull()).select(k).limit(1))
-            match = F.col(k).eqNullSafe(F.col("_k"))
-            keys = keys.withColumnRenamed(k, "_k")
-            stored_hit = stored.join(keys, match, "left_semi")
-            stored_rest = stored.join(keys, match, "left_anti")
-        else:
-            stored_hit = stored.join(keys, k, "left_semi")
-            stored_rest = stored.join(keys, k, "left_anti")
-        touched = (
-            stored_hit.select(self.part)
-            .unionByName(delta.select(self.part))
-            .distinct()
-            .withColumnRenamed(self.part, "_p")
-        )
-        same_part: Column = F.col(self.part).eqNullSafe(F.col("_p"))
-        kept = stored_rest.join(touched, same_part, "left_semi")
-        new = materialize(kept.unionByName(delta))
-        emptied = touched.join(new.select(self.part).distinct(), same_part, "left_anti")
-        if emptied.isEmpty():
-            self._write(new, dynamic=True)
-        else:
-            whole = materialize(stored_rest.unionByName(delta))
-            self._write(whole, dynamic=False)
-
-    def newer_than(self, df: DataFrame, mark: str | None, time_col: str | None = None) -> DataFrame:
-        """Rows strictly newer than ``mark`` (all rows when there is no mark)."""
-        if mark is None:
-            return df
-        return df.where(F.col(time_col or self.time_col) > F.to_timestamp(F.lit(mark)))
+        with scratch_copy(self._with_part(delta), "upsert-delta") as rows:
+            keys = rows.select(F.col(self.key).alias("_k"))
+            if not replace_null_key:
+                keys = keys.where("_k is not null")
+            if delete_keys is not None:
+                keys = keys.union(delete_keys)
+            keys = keys.distinct()
+            new_in = [r[0] for r in rows.select(self.part).distinct().collect()]
+            touched = list({*self._partitions_of(keys), *new_in})
+            if touched:
+                with scratch_copy(self.without(keys, touched).unionByName(rows), "upsert") as new:
+                    replace_partitions(new, self.path, self.part, touched)

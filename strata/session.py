@@ -10,6 +10,8 @@ that setting.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,25 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path, files = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+@contextmanager
+def scratch_copy(df: DataFrame, name: str = "scratch") -> Iterator[DataFrame]:
+    """Like :func:`materialize` for the length of a ``with`` block: the copy is
+    removed when the block succeeds, and left for inspection when it fails."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    yield spark.read.schema(df.schema).parquet(path)
+    hadoop_path, files = _file_system(spark, path)
+    files.delete(hadoop_path, True)

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from strata.session import path_exists
 
 BATCH = "_batch_id"
 
@@ -20,28 +23,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All micro-batch outputs of a side table (without the batch id)."""
-    from pyspark.sql.types import LongType, StructField, StructType
-
-    full = StructType(list(schema.fields) + [StructField(BATCH, LongType())])
-    try:
-        return spark.read.schema(full).parquet(path).drop(BATCH)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def read_batches(spark: SparkSession, path: str, schema: StructType, keep_batch: bool = False) -> DataFrame:
+    """All micro-batch outputs of a side table (no rows before the first one)."""
+    full = StructType([*schema.fields, StructField(BATCH, LongType())])
+    stored = spark.read.schema(full).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], full)
+    return stored if keep_batch else stored.drop(BATCH)
 
 
 def carried_max(spark: SparkSession, state_path: str, batch_id: int) -> str | None:
     """Greatest value recorded by batches before ``batch_id`` (as text)."""
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    schema = StructType([StructField("value", StringType()), StructField(BATCH, LongType())])
-    try:
-        state = spark.read.schema(schema).parquet(state_path)
-    except Exception:
-        return None
-    row = state.where(F.col(BATCH) < batch_id).agg(F.max("value")).first()
-    return row[0] if row else None
+    state = read_batches(spark, state_path, StructType([StructField("value", StringType())]), keep_batch=True)
+    return state.where(F.col(BATCH) < batch_id).agg(F.max("value")).first()[0]
 
 
 def record_max(spark: SparkSession, state_path: str, batch_id: int, value: str | None) -> None:
@@ -49,20 +41,23 @@ def record_max(spark: SparkSession, state_path: str, batch_id: int, value: str |
     write_batch(df, state_path, batch_id)
 
 
-def max_before(df: DataFrame, value: str, order: str, carried: str | None) -> DataFrame:
-    """Add ``_prior_max``: the greatest ``value`` among rows whose ``order`` is
-    strictly smaller, including ``carried`` from earlier batches.
+def max_before(
+    df: DataFrame, seen: DataFrame, value: str, order: str, carried: str | None = None
+) -> DataFrame:
+    """Add ``_prior_max`` to ``df``: the greatest ``value`` among rows of ``seen``
+    whose ``order`` is strictly smaller, including ``carried`` from earlier batches.
 
-    Rows are first reduced to one row per distinct ``order`` value, so the
-    un-partitioned window sees one row per load, not per record.
+    ``order`` is a time or its text.  Running maxima are taken within each day
+    and then over days, so no task sees more than a day's loads or one row a day.
     """
-    per = df.groupBy(order).agg(F.max(value).alias("_vmax"))
-    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)  # one row per load
-    prior = per.select(order, F.max("_vmax").over(w).alias("_prior"))
-    if carried is not None:
-        carried_col = F.to_timestamp(F.lit(carried))
-        prior = prior.withColumn("_prior", F.greatest("_prior", carried_col))
-    return df.join(prior, order, "left").withColumnRenamed("_prior", "_prior_max")
+    per_load = seen.groupBy(order).agg(F.max(value).alias("_newest"))
+    per_load = per_load.withColumn("_day", F.substring(F.col(order).cast("string"), 1, 10))
+    per_day = per_load.groupBy("_day").agg(F.max("_newest").alias("_newest"))
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = per_day.select("_day", F.max("_newest").over(earlier.orderBy("_day")).alias("_days_max"))
+    loads = per_load.select(order, "_day", F.max("_newest").over(earlier.partitionBy("_day").orderBy(order)).alias("_loads_max"))
+    prior = F.greatest("_days_max", "_loads_max", F.to_timestamp(F.lit(carried)))
+    return df.join(loads.join(days, "_day").select(order, prior.alias("_prior_max")), order, "left")
 
 
 def run_to_end(query: StreamingQuery) -> None:

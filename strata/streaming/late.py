@@ -27,7 +27,7 @@ def late_batch(
 ) -> None:
     rows = batch.withColumn("_t", parse_event_time("event_occurred_timestamp"))
     carried = carried_max(spark, f"{root}/_state", batch_id)
-    rows = max_before(rows, "_t", "_ingestion_timestamp", carried)
+    rows = max_before(rows, rows, "_t", "_ingestion_timestamp", carried)
     limit = F.col("_prior_max") - F.make_dt_interval(secs=F.lit(delay.total_seconds()))
     late = rows.where(F.col("_t").isNotNull() & F.col("_prior_max").isNotNull() & (F.col("_t") < limit))
     write_batch(

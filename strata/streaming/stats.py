@@ -1,11 +1,11 @@
-"""Daily price statistics as one-day tumbling windows over streamed events.
-
-The event table is kept current per micro-batch (ranked with stored rows, as
-in the typed price history).  The watermark is the greatest ``last_updated``
-of rows ingested earlier minus the allowed delay; rows older than it are
-dropped as too late.  Each batch recomputes only the windows it touched and
-emits, to the final table, every window whose day has ended before the
-watermark.  When the stream ends, :func:`close_windows` emits the rest.
+"""Daily price statistics by watermark over streamed events.
+
+Each micro-batch brings the event table up to date.  The watermark is the
+newest ``last_updated`` seen minus the allowed delay.  Once it has passed a day,
+that day's statistics are computed from the event table and stored as one
+partition; a later correction computes and replaces the day again.  An event
+quoted more than the delay before the newest quote of earlier loads is left out.
+:func:`close_days` stores the remaining days when the stream has ended.
 """
 
 from __future__ import annotations
@@ -14,119 +14,92 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from strata.plans import price
 from strata.plans.refresh import PRICE, Layers
+from strata.plans.store import replace_partitions
 from strata.schemas import DAILY_STATS
-from strata.session import materialize
+from strata.session import path_exists, scratch_copy
+from strata.streaming.common import BATCH, max_before, read_batches, write_batch
+from strata.streaming.tables import upsert_events_batch
 
-from strata.operators.latest import latest_per_key
-from strata.streaming.common import BATCH, carried_max, max_before, record_max, write_batch
-from strata.streaming.tables import _bronze_delta
+# The newest quote of each load, and the days that each micro-batch changed.
+LOADS = StructType([StructField("_ingestion_timestamp", TimestampType()), StructField("newest", TimestampType())])
+DAYS = StructType([StructField("report_date", DateType())])
 
-KEY = ["coin_name", "report_date"]
-# Window versions carry their row count; a window left without rows is kept
-# as a version with count 0, so it replaces earlier emissions.
-WINDOWS = StructType(list(DAILY_STATS.fields) + [StructField("_rows", LongType())])
 
+class DailyStats:
+    """The tables of one stream of statistics under ``root``."""
 
-class WindowState:
     def __init__(self, spark: SparkSession, root: str, delay: dt.timedelta):
-        self.spark, self.root, self.delay = spark, root, delay
-        self.layers = Layers(spark, f"{root}/events", PRICE)
-        self.open_path = f"{root}/open_windows"
-        self.emitted_path = f"{root}/daily_stats"
-
-    def open_windows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(WINDOWS).parquet(self.open_path)
-        except Exception:
-            return self.spark.createDataFrame([], WINDOWS)
-
-
-def stats_batch(state: WindowState, batch: DataFrame, batch_id: int) -> None:
-    spark, layers = state.spark, state.layers
-    carried = carried_max(spark, f"{state.root}/_state", batch_id)
-    delta = materialize(_bronze_delta(layers, batch))
-    layers.bronze.upsert(delta, replace_null_key=True)
-    typed = PRICE.type_rows(delta.select(*PRICE.bronze_schema.fieldNames()))
-    # Too late: more than the delay before the newest quote ingested earlier.
-    ingest_order = typed.withColumn("_it_text", F.date_format("_ingestion_timestamp", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-    ranked = max_before(ingest_order, "last_updated", "_it_text", carried)
-    limit = F.col("_prior_max") - F.make_dt_interval(secs=F.lit(state.delay.total_seconds()))
-    on_time = ranked.where(F.col("_prior_max").isNull() | ~(F.col("last_updated") < limit)).select(*typed.columns)
-    on_time = materialize(on_time)
-    ids = on_time.select(F.col("event_id").alias("_id")).distinct()
-    replaced = layers.events.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
-    old_windows = materialize(
-        replaced.where(F.col("last_updated").isNotNull()).select(
-            "coin_name", F.to_date("last_updated").alias("report_date")
-        )
-    )
-    layers.events.upsert(on_time, replace_null_key=True)
-    newest = typed.agg(F.date_format(F.max("last_updated"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-    watermark_text = max(filter(None, [newest, carried]), default=None)
-    record_max(spark, f"{state.root}/_state", batch_id, watermark_text)
-
-    touched = on_time.where(F.col("last_updated").isNotNull()).select(
-        "coin_name", F.to_date("last_updated").alias("report_date")
-    ).unionByName(old_windows).distinct()
-    # Only the quote dates of the touched windows are read again.
-    span = touched.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi")).first()
-    events = layers.events.read()
-    if span["lo"] is not None:
-        events = events.where(
-            (F.col("last_updated") >= price.day_start(span["lo"]))
-            & (F.col("last_updated") < price.day_start(span["hi"] + dt.timedelta(days=1)))
-        )
-    events = events.withColumn("report_date", F.to_date("last_updated"))
-    affected = events.join(touched, [events.coin_name.eqNullSafe(touched.coin_name), events.report_date == touched.report_date], "left_semi")
-    counted = affected.groupBy("coin_name", "report_date").agg(F.count(F.lit(1)).alias("_rows"))
-    computed = price.daily_price_stats(affected.drop("report_date"))
-    computed = computed.join(
-        counted.withColumnRenamed("coin_name", "_c2").withColumnRenamed("report_date", "_d2"),
-        computed.coin_name.eqNullSafe(F.col("_c2")) & (computed.report_date == F.col("_d2")),
-    ).drop("_c2", "_d2")
-    fresh = touched.join(
-        computed.withColumnRenamed("coin_name", "_c3").withColumnRenamed("report_date", "_d3"),
-        touched.coin_name.eqNullSafe(F.col("_c3")) & (touched.report_date == F.col("_d3")),
-        "left",
-    ).select(
-        *[c for c in DAILY_STATS.fieldNames() if c in KEY],
-        *[c for c in DAILY_STATS.fieldNames() if c not in KEY],
-        F.coalesce("_rows", F.lit(0)).cast("long").alias("_rows"),
-    )
-    open_now = state.open_windows()
-    others = open_now.join(fresh.select(*KEY).withColumnRenamed("coin_name", "_c").withColumnRenamed("report_date", "_d"),
-                           open_now.coin_name.eqNullSafe(F.col("_c")) & (open_now.report_date == F.col("_d")), "left_anti")
-    windows = materialize(others.unionByName(fresh))
-    if watermark_text is not None:
-        closes = F.date_add("report_date", 1) <= F.to_date(
-            F.to_timestamp(F.lit(watermark_text)) - F.make_dt_interval(secs=F.lit(state.delay.total_seconds()))
-        )
-        write_batch(windows.where(closes), state.emitted_path, batch_id)
-        windows = windows.where(~closes)
-    windows.write.mode("overwrite").parquet(state.open_path)
-
-
-def stats_writer(stream: DataFrame, state: WindowState, checkpoint: str) -> DataStreamWriter:
+        self.spark = spark
+        self.delay = F.make_dt_interval(secs=F.lit(delay.total_seconds()))
+        self.layers = Layers(spark, f"{root}/layers", PRICE)
+        self.loads_path = f"{root}/loads"
+        self.days_path = f"{root}/days"
+        self.stats_path = f"{root}/daily_stats"
+
+    def loads(self) -> DataFrame:
+        return read_batches(self.spark, self.loads_path, LOADS, keep_batch=True)
+
+    def days(self, where: str = "true") -> set[dt.date]:
+        """Days that micro-batches changed: at most one value per calendar day."""
+        known = read_batches(self.spark, self.days_path, DAYS, keep_batch=True).where(where)
+        return {r[0] for r in known.select("report_date").distinct().collect()}
+
+    def horizon(self, last_batch: int | None = None) -> dt.date:
+        """The first day that the watermark had not passed after a micro-batch."""
+        loads = self.loads() if last_batch is None else self.loads().where(F.col(BATCH) <= last_batch)
+        return loads.agg(F.to_date(F.max("newest") - self.delay)).first()[0] or dt.date.min
+
+    def store_days(self, days: set[dt.date]) -> None:
+        """Compute the statistics of some days from the event table and store them."""
+        if not days:
+            return
+        quoted = F.col("last_updated")
+        within = (quoted >= price.day_start(min(days))) & (quoted < price.day_start(max(days) + dt.timedelta(days=1)))
+        events = self.layers.events.read().where(within & F.to_date(quoted).isin(list(days)))
+        ranked = max_before(events, self.loads(), "newest", "_ingestion_timestamp")
+        on_time = ranked.where(F.col("_prior_max").isNull() | (quoted >= F.col("_prior_max") - self.delay))
+        with scratch_copy(price.daily_price_stats(on_time), "daily-stats") as stats:
+            replace_partitions(stats, self.stats_path, "report_date", list(days))
+
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.stats_path):
+            return self.spark.createDataFrame([], DAILY_STATS)
+        return self.spark.read.schema(DAILY_STATS).parquet(self.stats_path).select(*DAILY_STATS.fieldNames())
+
+
+def _quote_days(events: DataFrame) -> DataFrame:
+    return events.select(F.to_date("last_updated").alias("report_date")).where("report_date is not null")
+
+
+def stats_batch(state: DailyStats, batch: DataFrame, batch_id: int) -> None:
+    columns = PRICE.bronze_schema.fieldNames()
+    candidates = price.bronze_candidates(PRICE.flatten(batch), columns)
+    rows = PRICE.type_rows(price.finish_bronze(candidates, columns))
+    write_batch(rows.groupBy("_ingestion_timestamp").agg(F.max("last_updated").alias("newest")), state.loads_path, batch_id)
+    # The days are noted before the events change, so that a batch repeated
+    # after a stop still knows the days its events have left.
+    replaced = state.layers.events.matching(batch.select(F.col("event_id").alias("_k")).distinct())
+    changed = {r[0] for r in _quote_days(rows).union(_quote_days(replaced)).distinct().collect()}
+    changed |= state.days(f"{BATCH} = {batch_id}")
+    write_batch(state.spark.createDataFrame([(d,) for d in changed], DAYS), state.days_path, batch_id)
+    upsert_events_batch(state.layers, batch)
+    before, now = state.horizon(batch_id - 1), state.horizon(batch_id)
+    state.store_days({d for d in state.days() if d < now and (d in changed or d >= before)})
+
+
+def stats_writer(stream: DataFrame, state: DailyStats, checkpoint: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda df, batch_id: stats_batch(state, df, batch_id)
     )
 
 
-def close_windows(state: WindowState, final_batch_id: int) -> DataFrame:
-    """Emit every window still open once the stream has ended; returns the
-    final version of every window (a window re-emitted after a replaced event
-    keeps its latest emission)."""
-    write_batch(state.open_windows(), state.emitted_path, final_batch_id)
-    schema = StructType(list(WINDOWS.fields) + [StructField(BATCH, LongType())])
-    emitted = state.spark.read.schema(schema).parquet(state.emitted_path)
-    return latest_per_key(
-        emitted.withColumn("_w", F.struct(F.coalesce("coin_name", F.lit("")), F.col("coin_name").isNull(), "report_date")),
-        "_w",
-        [F.col(BATCH).desc()],
-    ).where(F.col("_rows") > 0).select(*DAILY_STATS.fieldNames())
+def close_days(state: DailyStats) -> DataFrame:
+    """Store the days still open once the stream has ended; returns all days."""
+    horizon = state.horizon()
+    state.store_days({d for d in state.days() if d >= horizon})
+    return state.read()

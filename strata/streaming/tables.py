@@ -7,14 +7,16 @@ replayed batch can never replace a newer stored row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.plans import price
 from strata.plans.refresh import Layers
-from strata.session import materialize
+from strata.session import scratch_copy
 
 
 def _bronze_delta(layers: Layers, batch: DataFrame) -> DataFrame:
@@ -25,38 +27,35 @@ def _bronze_delta(layers: Layers, batch: DataFrame) -> DataFrame:
         flat.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason"), "bronze"
     )
     cand = price.bronze_candidates(flat, cols)
-    ids = cand.select(F.col("event_id").alias("_id")).distinct()
-    stored = layers.bronze.read().join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+    stored = layers.bronze.matching(cand.select(F.col("event_id").alias("_k")).distinct())
     return price.dedupe_bronze(
         cand.unionByName(price.stored_as_candidates(stored, cols)), cols, keep_raw=True
     )
 
 
-def upsert_events_batch(layers: Layers, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bronze and typed event tables kept current from one micro-batch.
+@contextmanager
+def current_events(layers: Layers, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Bring the bronze and event tables up to date with one micro-batch.
 
-    Returns the batch's current typed event rows and its event ids.  The
-    stored event table is only scanned when a new bronze winner fails typing
-    (its id must then leave the event table).
+    Gives the batch's current typed event rows and its event ids (column
+    ``_k``) for the length of a ``with`` block.  An event whose newest copy
+    fails typing leaves the event table.
     """
     feed = layers.feed
-    delta = materialize(_bronze_delta(layers, batch))
-    layers.bronze.upsert(delta, replace_null_key=True)
-    rows = delta.select(*feed.bronze_schema.fieldNames())
-    flagged = materialize(rows.select("*", feed.values_ok().alias("_ok")))
-    layers.report_rejects(
-        flagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("bad_value")), "events"
-    )
-    typed = materialize(feed.type_rows(flagged.where(F.col("_ok")).drop("_ok")))
-    ids = flagged.select(F.col("event_id").alias("_id")).distinct()
-    same_id = F.col("event_id").eqNullSafe(F.col("_id"))
-    rejected = flagged.where(~F.col("_ok")).select(F.col("event_id").alias("_id"))
-    if rejected.isEmpty() or layers.events.read().join(rejected, same_id, "left_semi").isEmpty():
-        layers.events.upsert(typed, replace_null_key=True)
-    else:
-        keep = layers.events.read().join(ids, same_id, "left_anti")
-        layers.events.overwrite(materialize(keep.unionByName(typed)))
-    return typed, ids
+    with scratch_copy(_bronze_delta(layers, batch), "batch") as delta:
+        layers.bronze.upsert(delta, replace_null_key=True)
+        rows = delta.select(*feed.bronze_schema.fieldNames())
+        rejected = feed.type_rejects(rows)
+        layers.report_rejects(rejected.withColumn("reason", F.lit("bad_value")), "events")
+        typed = feed.type_rows(rows)
+        layers.events.upsert(typed, replace_null_key=True, delete_keys=rejected.select("event_id"))
+        yield typed, delta.select(F.col("event_id").alias("_k"))
+
+
+def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
+    """Bronze and typed event tables kept current from one micro-batch."""
+    with current_events(layers, batch):
+        pass
 
 
 def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
@@ -68,25 +67,17 @@ def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
     whose stored winner is one of the batch's ids is recomputed from its
     stored events, and removed when none remain.
     """
-    feed = layers.feed
-    fresh, ids = upsert_events_batch(layers, batch)
-    same_id = F.col("event_id").eqNullSafe(F.col("_id"))
-    stored = layers.entities.read()
-    stale = materialize(stored.join(ids, same_id, "left_semi").select(F.col("entity_id").alias("_k")).distinct())
-    if stale.isEmpty():
-        redo = None
-    else:
-        redo = feed.latest(layers.events.read().join(stale, F.col("entity_id") == F.col("_k"), "left_semi"))
-    keys = fresh.select(F.col("entity_id").alias("_k")).distinct().join(stale, "_k", "left_anti")
-    kept = stored.join(keys, F.col("entity_id") == F.col("_k"), "left_semi")
-    ranked = feed.latest(
-        fresh.join(stale, F.col("entity_id") == F.col("_k"), "left_anti").unionByName(kept)
-    )
-    delta = materialize(ranked if redo is None else ranked.unionByName(redo))
-    vanished = stale.join(delta.select(F.col("entity_id").alias("_k")), "_k", "left_anti").select(
-        F.col("_k").alias("entity_id")
-    )
-    layers.entities.upsert(delta, delete_keys=vanished)
+    feed, entities = layers.feed, layers.entities
+    same_entity = F.col("entity_id").eqNullSafe(F.col("_k"))
+    with current_events(layers, batch) as (fresh, ids):
+        winners = entities.read().join(ids, F.col("event_id").eqNullSafe(F.col("_k")), "left_semi")
+        with scratch_copy(winners.select(F.col("entity_id").alias("_k")).distinct(), "recomputed") as stale:
+            others = fresh.join(stale, same_entity, "left_anti")
+            kept = entities.matching(others.select(F.col("entity_id").alias("_k")).distinct())
+            delta = feed.latest(others.unionByName(kept))
+            if not stale.isEmpty():
+                delta = delta.unionByName(feed.latest(layers.events.read().join(stale, same_entity, "left_semi")))
+            entities.upsert(delta, replace_null_key=True, delete_keys=stale)
 
 
 def events_writer(

@@ -59,7 +59,7 @@ def test_lookback_loads_late_rows_without_regressing_newer(spark):
     assert got == {"e1": "09:00", "e2": "10:00", "e3": "09:30"}
 
 
-def test_upsert_rewrites_whole_table_when_a_row_changes_date(spark):
+def test_upsert_moves_a_row_whose_date_changes(spark):
     layers = refresh.Layers(spark, run_folder(spark, "moves"), refresh.PRICE)
     refresh.load_bronze(layers, staging_df(spark, [staging_row("m", None, "2024-01-01T00:00:00"),
                                                    staging_row("k", "2024-01-01 00:00:00", "2024-01-01T00:00:01")]))
@@ -68,6 +68,44 @@ def test_upsert_rewrites_whole_table_when_a_row_changes_date(spark):
     assert got == [("k", "2024-01-01 00:00:00"), ("m", "2024-01-02 00:00:00")]
 
 
+def test_upsert_reads_and_writes_only_the_days_it_changes(spark):
+    import os
+
+    layers = refresh.Layers(spark, run_folder(spark, "touched-days"), refresh.PRICE)
+    days = [staging_row(f"e{d}", f"2024-01-0{d} 00:00:00", f"2024-01-0{d}T00:00:01") for d in range(1, 6)]
+    refresh.load_bronze(layers, staging_df(spark, days))
+    folder = layers.bronze.path.replace("file:", "")
+    files = lambda: {d: set(os.listdir(f"{folder}/{d}")) for d in os.listdir(folder) if "=" in d}
+    before = files()
+    # e2 moves from the second day, which becomes empty, to the sixth.
+    refresh.load_bronze(layers, staging_df(spark, [staging_row("e2", "2024-01-06 00:00:00", "2024-01-06T00:00:01")]))
+    after = files()
+    changed = {d[-2:] for d in after if after[d] != before.get(d)}
+    assert changed == {"02", "06"}
+    assert sorted(r["event_id"] for r in layers.bronze_rows().collect()) == ["e1", "e2", "e3", "e4", "e5"]
+    keys = spark.createDataFrame([("e3",)], "_k string")
+    plan = layers.bronze.matching(keys)._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "_event_date" in filters
+
+
+def test_refresh_keeps_no_scratch_copies_and_repeats_no_rejects(spark):
+    import os
+
+    from strata.session import checkpoint_root
+
+    layers = refresh.Layers(spark, run_folder(spark, "rejects"), refresh.PRICE)
+    rows = [row("a", 1), row("b", 2), staging_row("bad", "2024-01-10 03:00:00", "2024-01-10T03:00:00", raw_entity="no json")]
+    rows.append(staging_row("worse", "2024-01-10 04:00:00", "2024-01-10T04:00:00", payload={"price": "x"}))
+    folder = f"{checkpoint_root(spark)}/strata".replace("file:", "")
+    refresh.refresh_full(layers, staging_df(spark, rows))
+    runs = set(os.listdir(folder))
+    for _ in range(2):
+        refresh.refresh_incremental(layers, staging_df(spark, rows))
+        assert sorted(r["event_id"] for r in layers.rejects().collect()) == ["bad", "worse"]
+    assert set(os.listdir(folder)) == runs
+
+
 def test_full_refresh_twice_gives_same_tables(spark, odd):
     from strata.sources.tables import read_staging, table_path
 
