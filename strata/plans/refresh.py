@@ -72,15 +72,18 @@ REJECTS = StructType(
 
 
 class Layers:
-    """The bronze, event and entity tables of one feed under a root folder."""
+    """The bronze, event and entity tables of one feed under a root folder.
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+    ``divide_by`` ('month' or 'day') partitions the bronze and event tables.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, divide_by: str = "month"):
         self.spark, self.root, self.feed = spark, root, feed
         raw = StructType(
             list(feed.bronze_schema.fields) + [StructField(c, StringType()) for c in price.BRONZE_RAW]
         )
-        self.bronze = LayerTable(spark, f"{root}/bronze", raw, "event_id")
-        self.events = LayerTable(spark, f"{root}/events", feed.events_schema, "event_id")
+        self.bronze = LayerTable(spark, f"{root}/bronze", raw, "event_id", divide_by=divide_by)
+        self.events = LayerTable(spark, f"{root}/events", feed.events_schema, "event_id", divide_by=divide_by)
         self.entities = LayerTable(spark, f"{root}/entities", feed.events_schema, "entity_id", divide_by="key")
         self.rejects_path = f"{root}/rejects"
 

@@ -1,8 +1,8 @@
 """Keyed layer tables on Parquet with high-water marks and upserts.
 
-A layer table is a Parquet folder partitioned by the UTC date of its event time
-(``_event_date``), or, for tables whose rows change their time but not their
-key, by a hash of the key (``_key_bucket``).  An upsert replaces stored rows
+A layer table is a Parquet folder partitioned by the month or UTC date of its
+event time, or, for tables whose rows change their time but not their key, by a
+hash of the key.  An upsert replaces stored rows
 whose key is in the delta, keeps the rest and adds new keys.  It looks the keys
 up by reading only the key and partition columns, then reads and rewrites only
 the partitions it changes.  Their new content is first written as Parquet under
@@ -19,10 +19,11 @@ from strata.session import checkpoint_root, path_exists, scratch_copy, use_conve
 
 # Partition column of each way to divide a table.
 PARTITIONS = {
+    "month": StructField("_event_month", DateType()),
     "day": StructField("_event_date", DateType()),
     "key": StructField("_key_bucket", IntegerType()),
 }
-KEY_BUCKETS = 64
+KEY_BUCKETS = 16
 # The folder name of rows whose partition value is NULL.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -53,9 +54,11 @@ class LayerTable:
         schema: StructType,
         key: str,
         time_col: str = "event_occurred_timestamp",
-        divide_by: str = "day",
+        divide_by: str = "month",
     ):
-        """``divide_by`` is 'day' or 'key' and must stay the same for a stored table."""
+        """``divide_by`` is 'month', 'day' or 'key' and must stay the same for a
+        stored table.  An upsert rewrites whole partitions, so take 'day' for a
+        feed whose months are too large to write again at each load."""
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -81,11 +84,11 @@ class LayerTable:
     def mark(self) -> str | None:
         """The greatest non-NULL event time stored, as text; None when there is none.
 
-        With daily partitions only the newest day's times are read.
+        With partitions by time only the newest one's times are read.
         """
         stored = self._stored()
         newest = F.date_format(F.max(self.time_col), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        if self.divide_by == "day":
+        if self.divide_by != "key":
             # The partition column alone needs no column data.
             top = stored.agg(F.max(self.part)).first()[0]
             if top is None:
@@ -98,14 +101,18 @@ class LayerTable:
         stored = self._stored()
         if mark is not None:
             stored = stored.where(F.col(self.time_col) > F.to_timestamp(F.lit(mark)))
-            if self.divide_by == "day":
-                stored = stored.where(F.col(self.part) >= F.to_date(F.lit(mark[:10])))
+            if self.divide_by != "key":
+                first = mark[:10] if self.divide_by == "day" else mark[:7] + "-01"
+                stored = stored.where(F.col(self.part) >= F.to_date(F.lit(first)))
         return stored.select(*self.schema.fieldNames())
 
     # -- writing
 
     def _with_part(self, df: DataFrame) -> DataFrame:
-        value = F.to_date(self.time_col) if self.divide_by == "day" else F.pmod(F.hash(self.key), F.lit(KEY_BUCKETS))
+        if self.divide_by == "key":
+            value = F.pmod(F.hash(self.key), F.lit(KEY_BUCKETS))
+        else:
+            value = F.trunc(self.time_col, "month") if self.divide_by == "month" else F.to_date(self.time_col)
         return df.select(*self.schema.fieldNames(), value.alias(self.part))
 
     def overwrite(self, df: DataFrame) -> None:
@@ -119,22 +126,17 @@ class LayerTable:
         known = part.isin([v for v in values if v is not None])
         return known | part.isNull() if None in values else known
 
-    def _with_keys(self, keys: DataFrame, how: str) -> DataFrame:
-        return self._stored().join(keys, F.col(self.key).eqNullSafe(F.col("_k")), how)
-
-    def _partitions_of(self, keys: DataFrame) -> list:
-        """The partitions that hold some of ``keys``: one value per day or bucket."""
-        return [r[0] for r in self._with_keys(keys, "left_semi").select(self.part).distinct().collect()]
+    def _holding(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list]:
+        """Rows of ``stored`` with one of ``keys``, and the partitions they are in
+        (one value per month, day or bucket)."""
+        rows = stored.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_semi")
+        return rows, [r[0] for r in rows.select(self.part).distinct().collect()]
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """Stored rows whose key is in ``keys`` (column ``_k``; NULL matches NULL).
         Whole rows are read only from the partitions that hold such keys."""
-        within = self._in_partitions(self._partitions_of(keys))
-        return self._with_keys(keys, "left_semi").where(within).select(*self.schema.fieldNames())
-
-    def without(self, keys: DataFrame, partitions: list) -> DataFrame:
-        """Stored rows of some partitions whose key is not in ``keys``."""
-        return self._with_keys(keys, "left_anti").where(self._in_partitions(partitions))
+        rows, partitions = self._holding(self._stored(), keys)
+        return rows.where(self._in_partitions(partitions)).select(*self.schema.fieldNames())
 
     def upsert(
         self, delta: DataFrame, replace_null_key: bool = False, delete_keys: DataFrame | None = None
@@ -156,8 +158,11 @@ class LayerTable:
             if delete_keys is not None:
                 keys = keys.union(delete_keys)
             keys = keys.distinct()
-            new_in = [r[0] for r in rows.select(self.part).distinct().collect()]
-            touched = list({*self._partitions_of(keys), *new_in})
+            stored = self._stored()
+            _, old = self._holding(stored, keys)
+            touched = list({*old, *(r[0] for r in rows.select(self.part).distinct().collect())})
             if touched:
-                with scratch_copy(self.without(keys, touched).unionByName(rows), "upsert") as new:
+                rest = stored.where(self._in_partitions(touched))
+                rest = rest.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
+                with scratch_copy(rest.unionByName(rows), "upsert") as new:
                     replace_partitions(new, self.path, self.part, touched)

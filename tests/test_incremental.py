@@ -71,7 +71,7 @@ def test_upsert_moves_a_row_whose_date_changes(spark):
 def test_upsert_reads_and_writes_only_the_days_it_changes(spark):
     import os
 
-    layers = refresh.Layers(spark, run_folder(spark, "touched-days"), refresh.PRICE)
+    layers = refresh.Layers(spark, run_folder(spark, "touched-days"), refresh.PRICE, divide_by="day")
     days = [staging_row(f"e{d}", f"2024-01-0{d} 00:00:00", f"2024-01-0{d}T00:00:01") for d in range(1, 6)]
     refresh.load_bronze(layers, staging_df(spark, days))
     folder = layers.bronze.path.replace("file:", "")
