@@ -13,8 +13,8 @@ from strata.functions.numbers import is_missing
 from strata.functions.payload import payload_map
 from strata.functions.times import parse_event_time, seconds_between
 from strata.operators import quality
-from strata.plans.position import flatten_positions, position_values_ok
-from strata.plans.price import flatten_prices, price_values_ok
+from strata.plans.position import flatten_positions, position_payload_ok
+from strata.plans.price import flatten_prices, price_payload_ok
 from strata.schemas import ENVELOPE, POSITION_PAYLOAD_KEYS, PRICE_PAYLOAD_KEYS
 
 CHECK_NAMES = [
@@ -46,7 +46,7 @@ def response_status_summary(responses: DataFrame) -> DataFrame:
         "source_name", F.to_date("fetched_at").alias("fetch_date"), "status"
     ).agg(
         F.count(F.lit(1)).alias("responses"),
-        F.count_distinct("body").alias("distinct_bodies"),
+        F.count_distinct(F.sha2("body", 256)).alias("distinct_bodies"),
         F.coalesce(F.sum(F.octet_length("body")), F.lit(0)).cast("long").alias("body_bytes"),
     )
 
@@ -122,9 +122,9 @@ def quarantine(staging: DataFrame, table_name: str) -> DataFrame:
     """Staging rows the layers cannot load, with the first reason that applies:
     'bad_json', 'bad_time' or 'bad_value'."""
     if table_name == "position_staging":
-        flat, values_ok = flatten_positions(staging), position_values_ok()
+        flat, values_ok = flatten_positions(staging), position_payload_ok()
     else:
-        flat, values_ok = flatten_prices(staging), price_values_ok()
+        flat, values_ok = flatten_prices(staging), price_payload_ok()
     reason = F.coalesce(F.col("_reject"), F.when(~values_ok, F.lit("bad_value")))
     return flat.select(
         F.lit(table_name).alias("table_name"),
@@ -193,10 +193,14 @@ def exchange_directory_changes(responses: DataFrame) -> DataFrame:
         .agg(F.max("name").alias("name"))
     )
     previous = items.select(
-        (F.col("k") + 1).alias("k"), "exchange_id", F.col("name").alias("_prev_name"), F.lit(True).alias("_was")
+        (F.col("k") + 1).alias("_k"), F.col("exchange_id").alias("_id"), F.col("name").alias("_prev_name"), F.lit(True).alias("_was")
     )
     current = items.withColumn("_is", F.lit(True))
-    diff = current.join(previous, ["k", "exchange_id"], "full_outer").where(F.col("k") > 1)
+    same = (F.col("k") == F.col("_k")) & F.col("exchange_id").eqNullSafe(F.col("_id"))
+    diff = current.join(previous, same, "full_outer").select(
+        F.coalesce("k", "_k").alias("k"), F.coalesce("exchange_id", "_id").alias("exchange_id"),
+        "name", "_prev_name", "_was", "_is",
+    ).where(F.col("k") > 1)
     change = F.when(F.col("_was").isNull(), "added").when(F.col("_is").isNull(), "removed")
     times = seq.select(
         "k", "fetched_at", F.lag("fetched_at").over(order).alias("previous_fetched_at")

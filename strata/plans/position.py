@@ -48,11 +48,15 @@ def position_bronze_rejects(staging: DataFrame) -> DataFrame:
     )
 
 
-def position_values_ok() -> Column:
+def position_payload_ok() -> Column:
     """Reading time whole epoch seconds; coordinates fit DECIMAL(9,6) after rounding."""
-    ok = whole_epoch_ok("timestamp") & decimal_ok("latitude", 9, 6) & decimal_ok("longitude", 9, 6)
+    return whole_epoch_ok("timestamp") & decimal_ok("latitude", 9, 6) & decimal_ok("longitude", 9, 6)
+
+
+def position_values_ok() -> Column:
+    """True when the payload and the ingestion time are missing or valid."""
     ingest = F.col("_ingestion_timestamp")
-    return ok & (ingest.isNull() | parse_ingest_time(ingest).isNotNull())
+    return position_payload_ok() & (ingest.isNull() | parse_ingest_time(ingest).isNotNull())
 
 
 def position_events(bronze: DataFrame) -> DataFrame:

@@ -149,13 +149,18 @@ def price_bronze_rejects(staging: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
-def price_values_ok() -> Column:
-    """True when every value silver types is missing or valid for its type."""
+def price_payload_ok() -> Column:
+    """True when every payload value silver types is missing or valid for its type."""
     ok = epoch_ok("last_updated")
     for c in MONEY_COLUMNS:
         ok = ok & decimal_ok(c, 20, 2)
+    return ok
+
+
+def price_values_ok() -> Column:
+    """True when the payload and the ingestion time are missing or valid."""
     ingest = F.col("_ingestion_timestamp")
-    return ok & (ingest.isNull() | parse_ingest_time(ingest).isNotNull())
+    return price_payload_ok() & (ingest.isNull() | parse_ingest_time(ingest).isNotNull())
 
 
 def price_events(bronze: DataFrame) -> DataFrame:

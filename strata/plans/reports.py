@@ -125,38 +125,24 @@ def approx_daily_price_quantiles(events: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_distinct_entities_per_day(
-    staging: DataFrame, table_name: str, exact_below: int = 200, rsd: float = 0.01
-) -> DataFrame:
+def approx_distinct_entities_per_day(staging: DataFrame, table_name: str) -> DataFrame:
     """Approximate distinct entity ids per day of parsed event time.
 
-    HyperLogLog sketches give the estimate; days whose estimate is under
-    ``exact_below`` are recounted exactly, which only shuffles their few
-    distinct (day, entity) pairs.
+    A theta sketch of 2^14 entries counts smaller days exactly and larger ones
+    to about 1%, in one pass.
     """
-    rows = staging.select(
-        F.to_date(parse_event_time("event_occurred_timestamp")).alias("day"), "entity_id"
-    ).where(F.col("day").isNotNull())
-    approx = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("entity_id", rsd).alias("approx_entities"),
-    )
-    small = approx.where(F.col("approx_entities") < exact_below).select("day")
-    exact = (
-        rows.join(small, "day", "left_semi")
-        .where(F.col("entity_id").isNotNull())
-        .select("day", "entity_id")
-        .distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return approx.join(exact, "day", "left").select(
-        F.lit(table_name).alias("table_name"),
-        "day",
-        "n_rows",
-        F.coalesce(
-            F.when(F.col("approx_entities") < exact_below, F.coalesce("_exact", F.lit(0))),
-            F.col("approx_entities"),
-        ).cast("long").alias("approx_entities"),
+    day = F.to_date(parse_event_time("event_occurred_timestamp")).alias("day")
+    return (
+        staging.select(day, "entity_id")
+        .where("day is not null")
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.theta_sketch_agg("entity_id", 14).alias("_sketch"))
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "day",
+            "n_rows",
+            F.theta_sketch_estimate("_sketch").cast("long").alias("approx_entities"),
+        )
     )
 
 
