@@ -120,6 +120,11 @@ def daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_close(price_events_of(spark, folder))
 
 
+def daily_market_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Report metric: each coin's share of the day's total market value, ranked."""
+    return reports.daily_market_share(price_events_of(spark, folder))
+
+
 def weekly_performance(
     spark: SparkSession, folder: str, as_of: str | dt.date = "2024-03-31"
 ) -> DataFrame:

@@ -134,6 +134,26 @@ closes AS (
   FROM events WHERE last_updated IS NOT NULL AND coin_price IS NOT NULL
   GROUP BY 1, 2
 )"""
+DAILY_MARKET_SHARE_SQL = f"""
+WITH {PRICE_EVENTS_CTE},
+ranked AS (
+  SELECT coin_name, CAST(last_updated AS DATE) AS report_date, market_cap,
+    row_number() OVER (
+      PARTITION BY coin_name, CAST(last_updated AS DATE)
+      ORDER BY last_updated DESC, event_occurred_timestamp DESC NULLS LAST,
+        _ingestion_timestamp DESC NULLS LAST, event_id DESC NULLS LAST
+    ) AS n
+  FROM events
+  WHERE coin_name IS NOT NULL AND last_updated IS NOT NULL AND market_cap IS NOT NULL
+),
+totals AS (SELECT report_date, sum(market_cap) AS total FROM ranked WHERE n = 1 GROUP BY report_date)
+SELECT coin_name, report_date, market_cap, CAST(total AS DECIMAL(38,2)) AS total_market_cap,
+  CASE WHEN total <> 0 THEN 100 * CAST(market_cap AS DOUBLE) / CAST(total AS DOUBLE) END AS share_percent,
+  CAST(row_number() OVER (PARTITION BY report_date ORDER BY market_cap DESC, coin_name) AS INTEGER) AS market_rank
+FROM ranked JOIN totals USING (report_date)
+WHERE n = 1
+"""
+
 DAILY_CLOSE_SQL = "WITH " + DAILY_CLOSE_CTE + " SELECT * FROM closes"
 
 YEAR_ON_YEAR_SQL = "WITH " + DAILY_CLOSE_CTE + """

@@ -30,6 +30,25 @@ def daily_close(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_market_share(events: DataFrame) -> DataFrame:
+    """Each coin's last market value of a quote date, its percentage of the sum
+    over the coins quoted that day, and its rank (ties by coin name).
+
+    Quotes are reduced to one row per coin and day before the ranking, so a
+    day's window holds as many rows as there are coins.
+    """
+    rows = events.where("coin_name is not null and last_updated is not null and market_cap is not null")
+    order = F.struct("last_updated", "event_occurred_timestamp", "_ingestion_timestamp", "event_id")
+    last = rows.groupBy("coin_name", F.to_date("last_updated").alias("report_date")).agg(
+        F.max_by("market_cap", order).alias("market_cap")
+    )
+    day = Window.partitionBy("report_date")
+    total = F.sum("market_cap").over(day).cast("decimal(38,2)")
+    share = F.when(total != 0, 100 * F.col("market_cap").cast("double") / total.cast("double"))
+    rank = F.row_number().over(day.orderBy(F.col("market_cap").desc(), "coin_name"))
+    return last.select("*", total.alias("total_market_cap"), share.alias("share_percent"), rank.alias("market_rank"))
+
+
 def weekly_performance(events: DataFrame, as_of: str | dt.date = "2024-03-31") -> DataFrame:
     """Percent change per coin from the first to the last quote of the trailing week."""
     since = as_of_date_minus(as_of, 7)

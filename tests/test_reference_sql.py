@@ -19,6 +19,7 @@ CASES = {
     "weekly_daily_stats": (jobs.weekly_daily_stats, S.WEEKLY_DAILY_STATS_SQL),
     "daily_price_stats_all_dates": (jobs.daily_price_stats_all_dates, S.DAILY_PRICE_STATS_ALL_DATES_SQL),
     "daily_close": (jobs.daily_close, S.DAILY_CLOSE_SQL),
+    "daily_market_share": (jobs.daily_market_share, S.DAILY_MARKET_SHARE_SQL),
     "weekly_performance": (jobs.weekly_performance, S.WEEKLY_PERFORMANCE_SQL),
     "year_on_year": (jobs.year_on_year, S.YEAR_ON_YEAR_SQL),
     "most_improved": (jobs.most_improved, S.MOST_IMPROVED_SQL),
