@@ -4,24 +4,27 @@ Each job takes a Spark session and the folder holding the tables
 (``price_staging.parquet``, ``position_staging.parquet``, ``api_responses.parquet``,
 ``band_rows.parquet``, ``coins.parquet``).  Reports and checks return a lazy
 DataFrame; jobs that store tables (layers, gold reports, quarantine, ingest,
-refreshes, exports) write them into a new run folder under the shared
-checkpoint folder first and return the stored rows.
+refreshes, exports) write them first and return the stored rows.  They write to
+the folder ``target``, where later calls append to, overwrite or load
+incrementally into what earlier ones left; without it, to a new folder under the
+shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.requests import quote_requests
-from strata.plans import ingest, monitoring, price, refresh, replay, reports, transfer
+from strata.plans import archive, bands, ingest, monitoring, nightly, passes, position, price, refresh, replay, reports, transfer
 from strata.schemas import DAILY_STATS, ENVELOPE
-from strata.session import run_folder, use_conventions
+from strata.session import path_exists, run_folder, use_conventions
 from strata.sources import sinks
-from strata.sources.tables import read_coins, read_responses, read_staging, table_path
+from strata.sources.tables import read_band_rows, read_coins, read_responses, read_staging, table_path
 
 
 def _staging(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,47 +37,47 @@ def price_events_of(spark: SparkSession, folder: str) -> DataFrame:
     return price.price_events(price.price_bronze(_staging(spark, folder, "price_staging")))
 
 
-def _built(spark: SparkSession, folder: str, feed: refresh.Feed, layer: str) -> refresh.Layers:
-    """One layer table of a feed built from staging and stored in a new run
-    folder; rejected rows are reported aside in the run's rejects table."""
-    layers = refresh.Layers(spark, run_folder(spark, f"{feed.name}-{layer}"), feed)
+def _built(spark: SparkSession, folder: str, feed: refresh.Feed, layer: str, target: str | None) -> refresh.Layers:
+    """One layer table of a feed built from staging and stored; rejected rows are
+    reported aside in the rejects table beside it."""
+    layers = refresh.Layers(spark, target or run_folder(spark, f"{feed.name}-{layer}"), feed)
     refresh.build_layer(layers, _staging(spark, folder, f"{feed.name}_staging"), layer)
     return layers
 
 
-def price_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def price_bronze(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Writes the bronze price table (key event_id) and returns its rows."""
-    return _built(spark, folder, refresh.PRICE, "bronze").bronze_rows()
+    return _built(spark, folder, refresh.PRICE, "bronze", target).bronze_rows()
 
 
-def position_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def position_bronze(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Writes the bronze position table (key event_id) and returns its rows."""
-    return _built(spark, folder, refresh.POSITION, "bronze").bronze_rows()
+    return _built(spark, folder, refresh.POSITION, "bronze", target).bronze_rows()
 
 
-def price_events(spark: SparkSession, folder: str) -> DataFrame:
+def price_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Writes the silver price event table (key event_id); returns its rows."""
-    return _built(spark, folder, refresh.PRICE, "events").events.read()
+    return _built(spark, folder, refresh.PRICE, "events", target).events.read()
 
 
-def position_events(spark: SparkSession, folder: str) -> DataFrame:
+def position_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Writes the silver position event table (key event_id); returns its rows."""
-    return _built(spark, folder, refresh.POSITION, "events").events.read()
+    return _built(spark, folder, refresh.POSITION, "events", target).events.read()
 
 
-def price_entities(spark: SparkSession, folder: str) -> DataFrame:
+def price_entities(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Writes the silver price entity table (key entity_id); returns its rows."""
-    return _built(spark, folder, refresh.PRICE, "entities").entities.read()
+    return _built(spark, folder, refresh.PRICE, "entities", target).entities.read()
 
 
-def position_entities(spark: SparkSession, folder: str) -> DataFrame:
+def position_entities(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Writes the silver position entity table (key entity_id); returns its rows."""
-    return _built(spark, folder, refresh.POSITION, "entities").entities.read()
+    return _built(spark, folder, refresh.POSITION, "entities", target).entities.read()
 
 
-def latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+def latest_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Overwrites the gold latest-price table from the price models; returns it."""
-    path = run_folder(spark, "latest-prices")
+    path = target or run_folder(spark, "latest-prices")
     sinks.rebuild_table(_latest_prices_of(spark, folder), path)
     return spark.read.parquet(path).select(
         "coin_name", "coin_price", "market_cap", "volume", "change", "last_updated"
@@ -96,13 +99,13 @@ def change_24h(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_daily_stats(
-    spark: SparkSession, folder: str, as_of: str | dt.date = "2024-03-31"
+    spark: SparkSession, folder: str, as_of: str | dt.date = "2024-03-31", target: str | None = None
 ) -> DataFrame:
     """The weekly report (flagship): daily price statistics for the trailing week.
 
     Overwrites the gold weekly report from the price models and returns it.
     """
-    path = run_folder(spark, "weekly-report")
+    path = target or run_folder(spark, "weekly-report")
     sinks.rebuild_table(weekly_report_of(spark, folder, as_of), path)
     return spark.read.schema(DAILY_STATS).parquet(path)
 
@@ -280,31 +283,31 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_responses(spark, table_path(folder, "api_responses"))
 
 
-def _ingest(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    target = run_folder(spark, f"ingest-{feed}") + "/" + ingest.FEEDS[feed][2]
-    return ingest.ingest_feed(spark, _responses(spark, folder), feed, target)
+def _ingest(spark: SparkSession, folder: str, feed: str, target: str | None) -> DataFrame:
+    root = target or run_folder(spark, f"ingest-{feed}")
+    return ingest.ingest_feed(spark, _responses(spark, folder), feed, f"{root}/{ingest.FEEDS[feed][2]}")
 
 
-def ingest_prices(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Landed quote responses to price envelopes, appended to price staging."""
-    return _ingest(spark, folder, "prices")
+    return _ingest(spark, folder, "prices", target)
 
 
-def ingest_position(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "position")
+def ingest_position(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "position", target)
 
 
-def ingest_exchanges(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "exchanges")
+def ingest_exchanges(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "exchanges", target)
 
 
-def ingest_people(spark: SparkSession, folder: str) -> DataFrame:
-    return _ingest(spark, folder, "people")
+def ingest_people(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return _ingest(spark, folder, "people", target)
 
 
-def hourly_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The hourly run: position responses, then quote responses, into staging."""
-    return ingest.hourly_ingest(spark, _responses(spark, folder), run_folder(spark, "hourly"))
+    return ingest.hourly_ingest(spark, _responses(spark, folder), target or run_folder(spark, "hourly"))
 
 
 def requests_from_control_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,10 +315,10 @@ def requests_from_control_table(spark: SparkSession, folder: str) -> DataFrame:
     return quote_requests(read_coins(spark, table_path(folder, "coins")))
 
 
-def export_staging_tables(spark: SparkSession, folder: str) -> DataFrame:
+def export_staging_tables(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Both staging tables exported to JSON Lines and TSV folders, read back."""
     tables = {name: _staging(spark, folder, name) for name in STAGING_TABLES}
-    return transfer.export_staging_tables(spark, tables, run_folder(spark, "export"))
+    return transfer.export_staging_tables(spark, tables, target or run_folder(spark, "export"))
 
 
 # ------------------------------------------------------------ layer refreshes
@@ -327,33 +330,33 @@ def _before(staging: DataFrame, cutoff: str) -> DataFrame:
     return staging.where(F.col("_ingestion_timestamp") < F.lit(cutoff))
 
 
-def _price_layers(spark: SparkSession, name: str) -> refresh.Layers:
-    return refresh.Layers(spark, run_folder(spark, name), refresh.PRICE)
+def _price_layers(spark: SparkSession, name: str, target: str | None = None) -> refresh.Layers:
+    return refresh.Layers(spark, target or run_folder(spark, name), refresh.PRICE)
 
 
 def refresh_price_layers_full(
-    spark: SparkSession, folder: str, as_of: str = "2024-03-31"
+    spark: SparkSession, folder: str, as_of: str = "2024-03-31", target: str | None = None
 ) -> DataFrame:
     """Rebuild bronze, events, entities and both gold reports; returns the weekly report."""
-    layers = _price_layers(spark, "price-full")
+    layers = _price_layers(spark, "price-full", target)
     refresh.refresh_full(layers, _staging(spark, folder, "price_staging"))
     paths = refresh.rebuild_price_gold(layers, as_of)
     return spark.read.schema(DAILY_STATS).parquet(paths["weekly_daily_stats"])
 
 
-def refresh_position_layers_full(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_position_layers_full(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the position layers; returns the entity table."""
-    layers = refresh.Layers(spark, run_folder(spark, "position-full"), refresh.POSITION)
+    layers = refresh.Layers(spark, target or run_folder(spark, "position-full"), refresh.POSITION)
     refresh.refresh_full(layers, _staging(spark, folder, "position_staging"))
     return layers.entities.read()
 
 
 def refresh_price_layers_incremental(
-    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, as_of: str = "2024-03-31"
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, as_of: str = "2024-03-31", target: str | None = None
 ) -> DataFrame:
     """Run 1 loads staging ingested before ``cutoff``, run 2 all of it; returns events."""
     staging = _staging(spark, folder, "price_staging")
-    layers = _price_layers(spark, "price-incremental")
+    layers = _price_layers(spark, "price-incremental", target)
     for batch in (_before(staging, cutoff), staging):
         refresh.refresh_incremental(layers, batch)
         refresh.rebuild_price_gold(layers, as_of)
@@ -361,10 +364,10 @@ def refresh_price_layers_incremental(
 
 
 def refresh_position_layers_incremental(
-    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF, target: str | None = None
 ) -> DataFrame:
     staging = _staging(spark, folder, "position_staging")
-    layers = refresh.Layers(spark, run_folder(spark, "position-incremental"), refresh.POSITION)
+    layers = refresh.Layers(spark, target or run_folder(spark, "position-incremental"), refresh.POSITION)
     for batch in (_before(staging, cutoff), staging):
         refresh.refresh_incremental(layers, batch)
     return layers.entities.read()
@@ -410,11 +413,80 @@ def nightly_refresh_and_test(
     return run_staging_checks(spark, folder, as_of)
 
 
-def catch_up_incremental_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The bronze table after one incremental run per ingestion date, in order
-    (as after an outage), computed in one pass and stored as a layer table."""
-    layers = _price_layers(spark, "price-catch-up")
+def _caught_up(spark: SparkSession, folder: str, target: str | None) -> refresh.Layers:
+    layers = _price_layers(spark, "price-catch-up", target)
     layers.bronze.overwrite(
         replay.replay_daily_bronze(_staging(spark, folder, "price_staging"), keep_raw=True)
     )
+    return layers
+
+
+def catch_up_incremental_runs(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The bronze table after one incremental run per ingestion date, in order
+    (as after an outage), computed in one pass and stored as a layer table."""
+    return _caught_up(spark, folder, target).bronze_rows()
+
+
+def backfill_price_days(
+    spark: SparkSession, folder: str, first: str = "2024-03-01", last: str = "2024-03-31", target: str | None = None
+) -> DataFrame:
+    """Repair a range of days that daily incremental runs left without their late
+    rows: all price layers and reports follow; returns the bronze table."""
+    layers = _caught_up(spark, folder, target)
+    refresh.load_events(layers)
+    refresh.load_entities(layers)
+    refresh.backfill_days(layers, _staging(spark, folder, "price_staging"), first, last)
+    refresh.rebuild_price_gold(layers, last)
     return layers.bronze_rows()
+
+
+NIGHTS = ["2023-06-30", "2023-12-31", "2024-02-28", "2024-02-29", "2024-04-01"]
+
+
+def nightly_runs_on_stored_tables(
+    spark: SparkSession, folder: str, nights: list[str] = NIGHTS, target: str | None = None
+) -> DataFrame:
+    """Nightly runs on the same stored tables, from landed responses to reports;
+    returns the latest-price report as each run left it."""
+    root = target or run_folder(spark, "nightly")
+    for night in nights:
+        report = spark.read.parquet(nightly.nightly_run(spark, _responses(spark, folder), root, night))
+        sinks.rebuild_table(report, f"{root}/reports/run_date={night}")
+    reports_of = spark.read.parquet(f"{root}/reports")
+    return reports_of.select(F.col("run_date").cast("date").alias("run_date"), *report.columns)
+
+
+def archive_old_staging(
+    spark: SparkSession, folder: str, cutoff: str = "2024-01-01", target: str | None = None
+) -> DataFrame:
+    """Move staged rows ingested before ``cutoff`` to an archive and merge small files.
+
+    Works on stored copies of both staging tables; returns all rows with the place
+    where they are now.
+    """
+    root, parts = target or run_folder(spark, "archive"), []
+    for name in STAGING_TABLES:
+        staging, archived = f"{root}/{name}", f"{root}/archive/{name}"
+        if not path_exists(spark, staging):
+            sinks.append_staging(_staging(spark, folder, name), staging)
+        archive.archive_before(spark, staging, archived, cutoff)
+        for place, rows in (("archive", archive.read_archive(spark, archived)), ("staging", read_staging(spark, staging))):
+            parts.append(rows.select(F.lit(name).alias("table_name"), F.lit(place).alias("location"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def station_passes(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the report of the station's passes over a place; returns it."""
+    path = target or run_folder(spark, "station-passes")
+    events = position.position_events(position.position_bronze(_staging(spark, folder, "position_staging")))
+    sinks.rebuild_table(passes.station_passes(events), path)
+    return spark.read.parquet(path)
+
+
+def band_style_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stores the current record of each band, then replaces the report of bands
+    and fans per style; returns the report."""
+    root = target or run_folder(spark, "bands")
+    sinks.rebuild_table(bands.current_bands(read_band_rows(spark, table_path(folder, "band_rows"))), f"{root}/current")
+    sinks.rebuild_table(bands.style_report(spark.read.parquet(f"{root}/current")), f"{root}/styles")
+    return spark.read.parquet(f"{root}/styles")

@@ -149,6 +149,47 @@ def load_entities(layers: Layers) -> None:
     layers.entities.upsert(layers.feed.latest(upstream))
 
 
+def update_entities(layers: Layers, fresh: DataFrame, ids: DataFrame) -> None:
+    """Bring the entity table in line with an event table that has just changed.
+
+    ``ids`` (column ``_k``) are the event ids that were replaced or removed,
+    ``fresh`` their current event rows.  Fresh rows are ranked with the stored
+    winner of their entity; an entity whose stored winner is one of ``ids`` is
+    recomputed from its stored events, and removed when none remain.
+    """
+    latest, entities = layers.feed.latest, layers.entities
+    same_entity = F.col("entity_id").eqNullSafe(F.col("_k"))
+    winners = entities.read().join(ids, F.col("event_id").eqNullSafe(F.col("_k")), "left_semi")
+    with scratch_copy(winners.select(F.col("entity_id").alias("_k")).distinct(), "recomputed") as stale:
+        others = fresh.join(stale, same_entity, "left_anti")
+        kept = entities.matching(others.select(F.col("entity_id").alias("_k")).distinct())
+        delta = latest(others.unionByName(kept))
+        if not stale.isEmpty():
+            delta = delta.unionByName(latest(layers.events.read().join(stale, same_entity, "left_semi")))
+        entities.upsert(delta, replace_null_key=True, delete_keys=stale)
+
+
+def backfill_days(layers: Layers, staging: DataFrame, first: str | dt.date, last: str | dt.date) -> None:
+    """Load the events of the days ``first`` to ``last`` again from all of staging.
+
+    An event is loaded again if its stored row or its newest staged row falls on
+    one of these days (UTC); stored rows of other events and those without an id
+    stay as they are.  The event and entity tables follow.
+    """
+    feed, cols = layers.feed, layers.feed.bronze_schema.fieldNames()
+    newest = price.dedupe_bronze(price.bronze_candidates(feed.flatten(staging), cols), cols, keep_raw=True)
+    within = F.to_date("event_occurred_timestamp").between(price.as_date(first), price.as_date(last)) & F.col("event_id").isNotNull()
+    with scratch_copy(newest, "backfill") as newest:
+        touched = newest.where(within).select("event_id").union(layers.bronze.read().where(within).select("event_id"))
+        with scratch_copy(touched.distinct().withColumnRenamed("event_id", "_k"), "backfill-ids") as ids:
+            rows = newest.join(ids, F.col("event_id") == F.col("_k"), "left_semi")
+            layers.bronze.upsert(rows, delete_keys=ids)
+            rows = rows.select(*cols)
+            layers.report_rejects(feed.type_rejects(rows).withColumn("reason", F.lit("bad_value")), "events")
+            layers.events.upsert(feed.type_rows(rows), delete_keys=ids)
+            update_entities(layers, feed.type_rows(rows), ids)
+
+
 def rebuild_latest_prices(layers: Layers) -> str:
     """Overwrite the gold latest-price table from the stored entity table."""
     path = f"{layers.root}/latest_prices"

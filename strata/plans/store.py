@@ -11,6 +11,8 @@ the shared checkpoint folder, and removed once the table holds it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
@@ -36,10 +38,15 @@ def replace_partitions(df: DataFrame, path: str, part: str, values: list) -> Non
     next run loads the row again.
     """
     filled = {r[0] for r in df.select(part).distinct().collect()}  # one row per partition
-    for value in values:
+    nothing = df.drop(part).where("false")
+
+    def empty(value) -> None:
         folder = f"{path}/{part}={NULL_FOLDER if value is None else value}"
-        if value not in filled and path_exists(df.sparkSession, folder):
-            df.drop(part).limit(0).write.mode("overwrite").parquet(folder)
+        if path_exists(df.sparkSession, folder):
+            nothing.write.mode("overwrite").parquet(folder)
+
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(empty, [value for value in values if value not in filled]))
     # Rebalance on the partition column: adaptive execution packs small
     # partitions into few tasks and splits a hot one over several writers.
     writer = df.hint("rebalance", part).write.mode("overwrite").partitionBy(part)

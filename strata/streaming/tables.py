@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from strata.plans import price
-from strata.plans.refresh import Layers
+from strata.plans.refresh import Layers, update_entities
 from strata.session import scratch_copy
 
 
@@ -61,23 +61,11 @@ def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
 def upsert_entities_batch(layers: Layers, batch: DataFrame) -> None:
     """Latest-per-entity table kept current from one micro-batch.
 
-    The batch first updates the bronze and event tables (so an event id seen
-    under two entities counts once, as in a full load).  The batch's current
-    event rows are ranked with the stored winner of their entity; an entity
-    whose stored winner is one of the batch's ids is recomputed from its
-    stored events, and removed when none remain.
+    The batch first updates the bronze and event tables, so an event id seen
+    under two entities counts once, as in a full load.
     """
-    feed, entities = layers.feed, layers.entities
-    same_entity = F.col("entity_id").eqNullSafe(F.col("_k"))
     with current_events(layers, batch) as (fresh, ids):
-        winners = entities.read().join(ids, F.col("event_id").eqNullSafe(F.col("_k")), "left_semi")
-        with scratch_copy(winners.select(F.col("entity_id").alias("_k")).distinct(), "recomputed") as stale:
-            others = fresh.join(stale, same_entity, "left_anti")
-            kept = entities.matching(others.select(F.col("entity_id").alias("_k")).distinct())
-            delta = feed.latest(others.unionByName(kept))
-            if not stale.isEmpty():
-                delta = delta.unionByName(feed.latest(layers.events.read().join(stale, same_entity, "left_semi")))
-            entities.upsert(delta, replace_null_key=True, delete_keys=stale)
+        update_entities(layers, fresh, ids)
 
 
 def events_writer(
