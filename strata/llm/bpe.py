@@ -18,6 +18,7 @@ import json
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -31,6 +32,8 @@ from tokenizers import Tokenizer
 REMEMBERED = 1_000_000
 #: Characters of text that are put together at a time.
 CHUNK = 4_000_000
+#: Characters up to which neighbouring words are compared.
+COMPARED = 24
 
 _CUT = re.compile(r" (?=\S)")
 _ODD_SPACE = re.compile(r" (?:\s|\Z)")
@@ -51,6 +54,15 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _shared_prefixes(pieces: list[str]) -> list[int]:
+    """How many characters each piece shares with the one before it; of longer
+    prefixes the first COMPARED."""
+    letters = np.array(["", *pieces], f"U{COMPARED}").view(np.uint32).reshape(-1, COMPARED)
+    differs = np.ones((len(pieces), COMPARED + 1), bool)
+    differs[:, :-1] = (letters[1:] != letters[:-1]) | (letters[1:] == 0)
+    return differs.argmax(axis=1).tolist()
+
+
 class PrefixTrie:
     """Encodes words with the vocabulary and merges of a tokenizer file."""
 
@@ -63,18 +75,24 @@ class PrefixTrie:
         self.letters = {byte: character for character, byte in byte_alphabet().items()}
         self.split = Tokenizer.from_str(tokenizer).pre_tokenizer.pre_tokenize_str
         self.parts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.neighbours: dict[str, dict[str, bool]] = {}
+        self.neighbours: defaultdict[str, dict[str, bool]] = defaultdict(dict)
 
     def _stay(self, left: str, right: str) -> bool:
         """Whether merging leaves just these two tokens (or one, if ``left`` is empty)."""
+        if (left, right) in self.rank:
+            return False
+        rank, never, border = self.rank.get, len(self.rank), len(left)
         tokens = list(left + right)
-        while len(tokens) > 1:
-            ranks = [self.rank.get(pair, len(self.rank)) for pair in zip(tokens, tokens[1:])]
-            best = min(ranks)
-            if best == len(self.rank):
-                break
+        ranks = [rank(pair, never) for pair in zip(tokens, tokens[1:])]
+        while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
+            if at == border - 1:
+                return False  # merged across the border
+            border -= at < border
             tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+            del ranks[at]
+            for i in range(max(at - 1, 0), min(at + 1, len(ranks))):
+                ranks[i] = rank((tokens[i], tokens[i + 1]), never)
         return tokens == ([left, right] if left else [right])
 
     def encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
@@ -82,11 +100,10 @@ class PrefixTrie:
         code, neighbours = self.code, self.neighbours
         if sum(map(len, neighbours.values())) > 2 * REMEMBERED:
             neighbours.clear()
-        encoded, before = {}, ""
+        encoded, pieces = {}, sorted(pieces)
         # Of the prefix of each length: its last token, and what may follow that.
-        last, follow = [""], [neighbours.setdefault("", {})]
-        for piece in sorted(pieces):
-            shared = len(os.path.commonprefix((piece, before))) if piece[:2] == before[:2] else int(piece[:1] == before[:1] != "")
+        last, follow = [""], [neighbours[""]]
+        for piece, shared in zip(pieces, _shared_prefixes(pieces)):
             del last[shared + 1 :], follow[shared + 1 :]
             for end in range(shared + 1, len(piece) + 1):
                 for start in range(end - 1, -1, -1):
@@ -96,14 +113,14 @@ class PrefixTrie:
                         stays = follow[start][token] = self._stay(last[start], token)
                     if stays:
                         last.append(token)
-                        follow.append(neighbours.setdefault(token, {}))
+                        follow.append(neighbours[token])
                         break
             tokens, end = [], len(piece)
             while end:
                 tokens.append(code[last[end]])
                 end -= len(last[end])
-            encoded[piece] = b"".join(reversed(tokens))
-            before = piece
+            tokens.reverse()
+            encoded[piece] = b"".join(tokens)
         return encoded
 
     def _pieces(self, word: str) -> list[str]:
@@ -111,7 +128,7 @@ class PrefixTrie:
         body, end = (word[:-1], word[-1:]) if word[-1:] in (".", ",") else (word, "")
         # Letters below U+0250 are letters in every version of Unicode.
         if body[:1] == " " and body[1:].isalpha() and max(body) < "\u0250":
-            plain = body.encode().decode("latin-1").translate(self.letters)
+            plain = self.letters[0x20] + body[1:] if body.isascii() else body.encode().decode("latin-1").translate(self.letters)
             return [plain, end] if end else [plain]
         return [piece for piece, _ in self.split(word)]
 
