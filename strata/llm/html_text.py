@@ -5,7 +5,8 @@ between two tags that start or end a block.  Lines of an article hold much text
 for each tag; these ratios are smoothed over neighbouring lines and split into
 two clusters.  The smallest element that holds nearly all text of the upper
 cluster is the content region, and its short lines stay too.  Parts that pages
-name as something else (menus, adverts, comments and the like) never count.
+name as something else (menus, adverts, comments and the like) don't count, unless
+they hold most of the text: such names also stand on what is around an article.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements without main text.
-ASIDE = set("head script style noscript template nav header footer aside form menu button select textarea iframe object svg dialog".split())
+#: Elements without main text.  A header in an article or main element is part of it.
+ASIDE = set("head script style noscript template nav header footer aside menu button select textarea iframe object svg dialog".split())
 #: Words of a class, id or role that mark such a part.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer "
@@ -36,6 +37,10 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 #: Share of the upper cluster's text that the content region must hold.
 REGION_SHARE = 0.9
 
+#: How an element is named: like an article, with a word of ASIDE_WORDS in a longer name
+#: ("has-sidebar") or as a form, or with such a word alone ("sidebar").
+PLAIN, PARTLY, WHOLLY = range(3)
+
 _GAUSS = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
@@ -46,6 +51,8 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.kinds = ["page"]  # of the elements by number; 0 is around all
+        self.names = [PLAIN]
+        self.has_article = False  # outside the elements that are WHOLLY something else
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]  # whether to leave it out
         self.text: list[str] = []
         self.tags = 0
@@ -59,13 +66,25 @@ class _Lines(HTMLParser):
     def left_out(self) -> bool:
         return self.open[-1][2]
 
+    def within(self, *kinds: str) -> bool:
+        return any(kind in kinds for kind, _, _ in self.open)
+
+    def name(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        named = " ".join([v for k, v in attrs if v and k in ("class", "id", "role")]).lower() if attrs else ""
+        if not named or tag in ("html", "body", "main"):
+            return PARTLY if tag == "form" else PLAIN
+        words = ASIDE_WORDS.intersection(re.split(r"[^a-z]+", named))
+        if "header" in words and self.within("article", "main"):
+            words.remove("header")
+        if tag != "article" and not words.isdisjoint(x.strip("-_0123456789") for x in named.split()):
+            return WHOLLY
+        return PARTLY if words or tag == "form" else PLAIN
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")) if attrs else ""
-        aside = tag in ASIDE or (
-            bool(named) and tag not in ("html", "body", "main") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-        )
-        if tag in BLOCKS or aside:
+        aside = tag in ASIDE and not (tag == "header" and self.within("article", "main"))
+        name = self.name(tag, attrs)
+        if tag in BLOCKS or tag in ASIDE or name:
             self.end_line()
             closed = SIBLINGS.get(tag, set()) | {"p"}
             if tag in BLOCKS and self.open[-1][0] in closed:
@@ -73,6 +92,9 @@ class _Lines(HTMLParser):
             if tag not in VOID:
                 self.open.append((tag, len(self.kinds), aside or self.left_out()))
                 self.kinds.append(tag)
+                self.names.append(name)
+                if tag in ("article", "main") and not self.left_out():
+                    self.has_article |= all(self.names[number] != WHOLLY for _, number, _ in self.open)
         elif tag == "br":
             self.text.append(" ")
 
@@ -92,6 +114,26 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
+def _without_asides(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside elements named as something else.  An element with most of
+    the text is no such part, whatever its name, unless the page has an article
+    beside it: adverts and comments can be longer than that."""
+    lines, names = parser.lines, parser.names
+    if not any(names):
+        return lines
+    outside = lambda lines, dropped: [x for x in lines if dropped.isdisjoint(x[2])]
+    wholly = {x for x, name in enumerate(names) if name == WHOLLY}
+    if parser.has_article:
+        lines = outside(lines, wholly)
+    held: Counter[int] = Counter()
+    for text, _, around in lines:
+        held.update(dict.fromkeys(around, len(text)))
+    small = {x for x, name in enumerate(names) if name and 2 * held[x] <= held[0]}
+    # A title stays in a "post-header"; and if each part of the text has such a name, the names say nothing.
+    titled = [x for x in lines if small.isdisjoint(x[2]) or (parser.kinds[x[2][-1]] == "h1" and wholly.isdisjoint(x[2]))]
+    return titled if outside(titled, small) else outside(lines, wholly)
+
+
 def _upper_cluster(ratios: np.ndarray) -> np.ndarray:
     """Smooth the ratios and split them where the means of both sides are equally far."""
     around = np.convolve(np.ones(len(ratios)), _GAUSS)[2:-2]
@@ -108,7 +150,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without_asides(parser)
     if not lines:
         return ""
     sizes = np.array([len(text) for text, _, _ in lines])

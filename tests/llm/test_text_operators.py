@@ -171,6 +171,26 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("plain <b>text") == "plain text" and html_text.main_text("<nav>x</nav>") == ""
 
 
+LONG = "A long paragraph of the article with many words in it, and then some more of them."
+ADVERT = "An advert. " * 30
+
+
+@pytest.mark.parametrize(
+    "body, expected",
+    [
+        (f"<div class='has-sidebar'><p>{LONG}</p><p>{LONG}</p><div class='sidebar'>no</div></div>", [LONG, LONG]),
+        (f"<article class='post comments-open'><p>{LONG}</p></article><div id='comments'><p>{ADVERT}</p></div>", [LONG]),
+        (f"<form action='/'><h1>Title</h1><p>{LONG}</p><form class='newsletter'>no</form></form>", ["Title", LONG]),
+        (f"<article><header class='entry-header'><h1>Title</h1></header><p>{LONG}</p><form>no</form></article>", ["Title", LONG]),
+        (f"<p class='share-a'>{LONG}</p><p class='share-b'>{LONG}</p><p class='share-c'>{LONG}</p>", [LONG] * 3),
+        (f"<article><p>Short.</p></article><div class='ad'>{ADVERT}</div>", ["Short."]),
+        (f"<article></article><div class='ad'>{ADVERT}</div>", [""]),
+    ],
+)
+def test_names_around_an_article_do_not_hide_it(body, expected):
+    assert html_text.main_text(f"<html><body><nav>no</nav>{body}<footer>no</footer></body></html>").split("\n") == expected
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/fr", "block")]
     urls = ["http://WWW.Example.net/en/1?x", "https://b.net/en/1", "https://b.net", "ftp://a.org/french", "http://a.org/fr/", "xnet/", None, "http://x.com/a://b.net/"]
