@@ -4,7 +4,9 @@ Pages stream through the standard library's parser, which yields lines: the text
 between two tags that start or end a block.  Lines of an article hold much text
 for each tag; these ratios are smoothed over neighbouring lines and split into
 two clusters.  The smallest element that holds nearly all text of the upper
-cluster is the content region, and its short lines stay too.  Parts that pages
+cluster is the content region, and its short lines stay too.  It widens to the
+article or main element around it or, on a page without one, until no heading or
+text block is left beside it, only lists of links.  Parts that pages
 name as something else (menus, adverts, comments and the like) don't count, unless
 they hold most of the text: such names also stand on what is around an article.
 """
@@ -36,6 +38,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Share of the upper cluster's text that the content region must hold.
 REGION_SHARE = 0.9
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 #: How an element is named: like an article, with a word of ASIDE_WORDS in a longer name
 #: ("has-sidebar") or as a form, or with such a word alone ("sidebar").
@@ -45,23 +48,26 @@ _GAUSS = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Lines as (text, tags, elements around it)."""
+    """Lines as (text, tags, elements around it, characters in links)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
         self.kinds = ["page"]  # of the elements by number; 0 is around all
         self.names = [PLAIN]
         self.has_article = False  # outside the elements that are WHOLLY something else
         self.open: list[tuple[str, int, bool]] = [("page", 0, False)]  # whether to leave it out
         self.text: list[str] = []
         self.tags = 0
+        self.in_link = False
+        self.linked = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.open), self.linked))
             self.tags = 0
         self.text = []
+        self.in_link, self.linked = False, 0
 
     def left_out(self) -> bool:
         return self.open[-1][2]
@@ -97,12 +103,16 @@ class _Lines(HTMLParser):
                     self.has_article |= all(self.names[number] != WHOLLY for _, number, _ in self.open)
         elif tag == "br":
             self.text.append(" ")
+        elif tag == "a":
+            self.in_link = any(k == "href" for k, _ in attrs)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
+        if tag == "a":
+            self.in_link = False
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 self.end_line()
@@ -112,9 +122,11 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.left_out():
             self.text.append(data)
+            if self.in_link:
+                self.linked += len(data.strip())
 
 
-def _without_asides(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+def _without_asides(parser: _Lines) -> list[tuple[str, int, tuple[int, ...], int]]:
     """The lines outside elements named as something else.  An element with most of
     the text is no such part, whatever its name, unless the page has an article
     beside it: adverts and comments can be longer than that."""
@@ -126,7 +138,7 @@ def _without_asides(parser: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
     if parser.has_article:
         lines = outside(lines, wholly)
     held: Counter[int] = Counter()
-    for text, _, around in lines:
+    for text, _, around, _ in lines:
         held.update(dict.fromkeys(around, len(text)))
     small = {x for x, name in enumerate(names) if name and 2 * held[x] <= held[0]}
     # A title stays in a "post-header"; and if each part of the text has such a name, the names say nothing.
@@ -153,19 +165,25 @@ def main_text(html: str) -> str:
     lines = _without_asides(parser)
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines])
-    content = _upper_cluster(sizes / np.maximum([tags for _, tags, _ in lines], 1))
+    sizes = np.array([len(text) for text, _, _, _ in lines])
+    content = _upper_cluster(sizes / np.maximum([tags for _, tags, _, _ in lines], 1))
     held: Counter[int] = Counter()
-    for (_, _, around), size in zip([x for x, c in zip(lines, content) if c], sizes[content]):
+    for (_, _, around, _), size in zip([x for x, c in zip(lines, content) if c], sizes[content]):
         held.update(dict.fromkeys(around, int(size)))
     region = max(x for x, size in held.items() if size >= REGION_SHARE * sizes[content].sum())
-    around = next(a[: a.index(region) + 1] for _, _, a in lines if region in a)
+    around = next(a[: a.index(region) + 1] for _, _, a, _ in lines if region in a)
     kinds = [parser.kinds[x] for x in around]
     if "article" in kinds or "main" in kinds:
         region = around[max(i for i, kind in enumerate(kinds) if kind == ("article" if "article" in kinds else "main"))]
-    elif kinds[-1] not in ("body", "section") and len(around) > 1 and all(a[-1] == region for _, _, a in lines if region in a):
-        region = around[-2]  # one long paragraph is no region: take the element around it
-    return "\n".join(text for text, _, a in lines if region in a)
+    else:
+        for text, _, a, linked in lines:
+            if 2 * linked <= len(text) or parser.kinds[a[-1]] in HEADINGS:
+                while around[-1] not in a:
+                    around = around[:-1]
+        region = around[-1]
+        if parser.kinds[region] not in ("body", "section") and len(around) > 1 and all(a[-1] == region for _, _, a, _ in lines if region in a):
+            region = around[-2]  # one long paragraph is no region: take the element around it
+    return "\n".join(text for text, _, a, _ in lines if region in a)
 
 
 def extract(html: Column) -> Column:

@@ -191,6 +191,14 @@ def test_names_around_an_article_do_not_hide_it(body, expected):
     assert html_text.main_text(f"<html><body><nav>no</nav>{body}<footer>no</footer></body></html>").split("\n") == expected
 
 
+def test_text_beside_the_longest_part_stays():
+    menu = "<div><ul><li><a href='/a'>no</a></li><li><a href='/b'>no</a></li></ul></div>"
+    body = f"<div><h1>Title</h1><div class='text'><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div>The last short part.</div></div>"
+    expected = ["Title", LONG, LONG, LONG, "The last short part."]
+    assert html_text.main_text(f"<html><body>{menu}{body}{menu}</body></html>").split("\n") == expected
+    assert html_text.main_text(f"<html><body>{menu}<div><h2><a href='/'>Title</a></h2></div>{body}</body></html>").split("\n")[-5:] == expected
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("a.org", "/fr", "block")]
     urls = ["http://WWW.Example.net/en/1?x", "https://b.net/en/1", "https://b.net", "ftp://a.org/french", "http://a.org/fr/", "xnet/", None, "http://x.com/a://b.net/"]
