@@ -3,8 +3,10 @@
 Every two consecutive words of a text are hashed and joined with the word pairs
 of known notices.  Each hit votes for a diagonal, the place where the notice
 would begin; a notice that is there word for word has all its votes on one.
-Neighbouring diagonals merge, so that a notice with words added or left out is
-found too if its span holds enough of it.  All steps are DataFrame operations.
+Votes on neighbouring diagonals count together, so that a notice with words added
+or left out is found too if enough of it is there.  Short notices say that
+something is under a license: these two parts must be there in full, whatever
+stands before and between them.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -31,10 +33,48 @@ NOTICES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mpl", "subject to the terms of the mozilla public license"),
 ]
-#: Share of a notice's word pairs that its span must hold.
+#: Names of licenses that count after one of UNDER, with up to NEAR words between
+#: ("under the terms of the MIT license"), or right after "under".
+NAMES = [
+    ("apache", "apache license"),
+    ("apache", "apache 2 0"),
+    ("apache", "apache software license"),
+    ("bsd", "bsd license"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("cc-by", "creative commons attribution"),
+    *(
+        (f"cc-by-{label}", f"{start} {name}")
+        for label, start, names in [
+            ("nc", "creative commons attribution", ["noncommercial", "non commercial"]),
+            ("nc-nd", "creative commons attribution", ["noncommercial noderivatives", "noncommercial noderivs", "non commercial no derivatives", "non commercial no derivs"]),
+            ("nc-sa", "creative commons attribution", ["noncommercial sharealike", "noncommercial share alike", "non commercial share alike"]),
+            ("nd", "creative commons attribution", ["noderivatives", "noderivs", "no derivatives", "no derivs"]),
+            ("sa", "creative commons attribution", ["sharealike", "share alike"]),
+            *((x, "cc by", [x.replace("-", " ")]) for x in ("nc", "nc-nd", "nc-sa", "nd", "sa")),
+        ]
+        for name in names
+    ),
+    ("cc0", "cc0 1 0"),
+    ("cc0", "creative commons zero"),
+    ("gpl", "gnu gpl"),
+    ("gpl", "gpl license"),
+    ("lgpl", "gnu lgpl"),
+    ("lgpl", "lesser general public license"),
+    ("lgpl", "lgpl license"),
+    ("mit", "mit license"),
+    ("mpl", "mozilla public license"),
+]
+UNDER = ["under the", "under a", "under an", "under either"]
+#: Short names, which count word for word only.
+SHORT = [
+    *((label, f"under the {name}") for label, name in [("gpl", "gpl"), ("gpl", "gplv2"), ("gpl", "gplv3"), ("lgpl", "lgpl"), ("mpl", "mpl")]),
+    *((label, f"{verb} under {name}") for verb in ("licensed", "released", "distributed", "available") for label, name in [("mit", "mit"), ("bsd", "bsd"), ("cc0", "cc0"), ("gpl", "gpl")]),
+]
+#: Share of the word pairs of one of NOTICES that must be there.
 COVERED = 0.8
-#: Diagonals up to this far apart merge.
-NEAR = 2
+#: Votes on diagonals up to this far apart count together.
+NEAR = 8
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -52,19 +92,27 @@ def _pairs(words: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    listed = [(i, label, text, i < len(PHRASES)) for i, (label, text) in enumerate(PHRASES + NOTICES)]
-    rows = spark.createDataFrame(listed, "template int, label string, text string, exact boolean")
-    pairs = rows.select("template", "label", "exact", (F.size(words(F.col("text"))) - 1).alias("pairs"), _pairs(words(F.col("text"))))
-    end = spark.range(1).select(F.lit(-1).alias("template"), F.lit("").alias("label"), F.lit(False).alias("exact"), F.lit(1).alias("pairs"), _pairs(F.array().cast("array<string>")))
-    both = pairs.where("pair.b <> ''").unionByName(end)
-    return both.select("template", "label", "exact", "pairs", F.col("at").alias("place"), F.xxhash64("pair.a", "pair.b").alias("hash"))
+    # Label, text, whether it is a phrase, share of pairs needed, and the place of a pair that doesn't count.
+    listed = [
+        *((label, text, True, 1.0, -1) for label, text in PHRASES),
+        *((label, text, False, COVERED, -1) for label, text in NOTICES),
+        *((label, f"{under} {name}", False, 1.0, 1) for label, name in NAMES for under in UNDER),
+        *((label, f"under {name}", False, 1.0, -1) for label, name in NAMES),
+        *((label, text, False, 1.0, -1) for label, text in SHORT),
+        ("", "", False, 1.0, -1),  # the end mark, as template -1
+    ]
+    rows = spark.createDataFrame([(i if x[1] else -1, *x) for i, x in enumerate(listed)], "template int, label string, text string, exact boolean, needed double, gap int")
+    size = F.greatest(F.size(words(F.col("text"))) - 1 - (F.col("gap") >= 0).cast("int"), F.lit(1))
+    pairs = rows.select("template", "label", "exact", "needed", "gap", size.alias("pairs"), _pairs(words(F.col("text"))))
+    kept = pairs.where("at <> gap and (pair.b <> '' or template = -1)")
+    return kept.select("template", "label", "exact", "needed", "pairs", F.col("at").alias("place"), F.xxhash64("pair.a", "pair.b").alias("hash"))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``n_words``; ``n_base``, the places
     where a phrase of PHRASES stands, with the first words of the first and last
     as ``first_word`` and ``last_word``; ``base_labels`` and ``labels``, the latter
-    with those of NOTICES, each sorted and joined by commas; and ``score``, the
+    with those of all notices, each sorted and joined by commas; and ``score``, the
     largest share of a notice or phrase that was found.
 
     A null or empty text has no words, no labels and a score of 0.  Repeated
@@ -75,22 +123,16 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # The templates are the lists above.
     hits = pairs.join(F.broadcast(_templates(docs.sparkSession)), "hash")
 
-    of = ["row", "doc_id", "template", "label", "exact", "pairs"]
-    votes = hits.groupBy(*of, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set("place").alias("places"), F.min("at").alias("low"), F.max("at").alias("high")
-    )
-    along = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.when(F.col("exact"), 0).otherwise(NEAR), F.lit(True))
-    merged = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along)).groupBy(*of, "span").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
-        F.min("diagonal").alias("start"),
-        (F.max("high") - F.min("low") + 1).alias("length"),
+    votes = hits.groupBy("row", "doc_id", "template", "label", "exact", "needed", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
+        F.collect_set("place").alias("places")
     )
-    share = F.col("found") / F.col("pairs")
-    sure = F.when(F.col("exact"), share == 1).otherwise((share >= COVERED) & (F.col("length") <= F.col("pairs") + 2 * NEAR))
+    near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-NEAR, 0)
+    around = votes.withColumn("around", F.array_distinct(F.flatten(F.collect_list("places").over(near))))
+    share = F.size(F.when(F.col("exact"), F.col("places")).otherwise(F.col("around"))) / F.col("pairs")
+    sure = share >= F.col("needed")
     end, base = F.col("template") == -1, sure & F.col("exact")
     join = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
-    return merged.groupBy("row", "doc_id").agg(
+    return around.groupBy("row", "doc_id").agg(
         F.max(F.when(end, F.col("start"))).cast("long").alias("n_words"),
         F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),

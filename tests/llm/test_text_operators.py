@@ -137,6 +137,25 @@ def test_license_notices(spark):
     assert found[0].labels == "cc-by,cc-by-nc" and found[5].labels == "mit" and found[2].score == 0
 
 
+def test_usual_wordings_of_licenses(spark):
+    expected = {
+        "Licensed under the MIT License": "mit",
+        "released under the terms of the MIT License": "mit",
+        "It lay under the table, under the chair and under the bed. Distributed under the terms and conditions of the MIT license.": "mit",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "under the Creative Commons Attribution-ShareAlike 3.0 License": "cc-by,cc-by-sa",
+        "Available under CC BY-NC-SA 4.0": "cc-by,cc-by-nc,cc-by-nc-sa",
+        "Licensed under CC BY 4.0": "cc-by",
+        "available under the Apache 2.0 license or a BSD license": "apache,bsd",
+        "Released under the GPL.": "gpl",
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option": "apache,mit",
+        "She studied at MIT, under the license of her school": "",
+        "released under the usual license": "",
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    assert {text: r.labels for text, r in zip(expected, sorted(found))} == expected
+
+
 def test_measures_of_quality(docs, rows):
     expected = []
     for i, text in rows:
