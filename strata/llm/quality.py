@@ -21,6 +21,10 @@ from strata.llm.words import Words, mix, ngrams, slices, span_hashes, words_of
 SYMBOLS = "#*$%&|<>"
 #: Labelled documents that the field is trained on, at most.
 TRAINING_DOCUMENTS = 2000
+#: Lines that it is trained on, at most: 80 bytes each on the driver.  Only training is bounded.
+TRAINING_LINES = 1_000_000
+#: Longer documents are trained on in runs of so many lines.
+RUN_LINES = 250
 #: Share of the words that must be in content lines.
 CONTENT_SHARE = 0.5
 
@@ -189,18 +193,25 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for low, high in slices(batch.column(0)):
             _, lines = _measure(words_of(batch.column(0).slice(low, high - low)))
+            good = batch.column(1).slice(low, high - low).to_pylist()
             parts = np.split(lines.features, lines.first[1:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(1).slice(low, high - low), pa.array([x.tobytes() for x in parts], pa.binary())], ["good", "lines"])
+            runs = [(y, i // RUN_LINES, x[i : i + RUN_LINES].tobytes()) for y, x in zip(good, parts) for i in range(0, len(x), RUN_LINES)]
+            columns = zip([pa.int32(), pa.int32(), pa.binary()], zip(*runs) if runs else [[], [], []])
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for kind, x in columns], ["good", "run", "lines"])
 
 
 def fit_field(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Field | None:
     """Train on at most ``limit`` documents with a label (``doc_id``, ``quality``: 1
-    good, 0 bad), taken in the order of their ids' hashes.  A document's label
-    holds for all its lines.  None if the sample lacks good or bad lines."""
+    good, 0 bad), taken in the order of their ids' hashes, and on at most
+    TRAINING_LINES of their lines: the first RUN_LINES of each document, then the
+    next of each, and so on.  A document's label holds for all its lines.  None if
+    the sample lacks good or bad lines."""
     known = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "good")
-    rows = sorted((r["good"], bytes(r["lines"])) for r in texts.mapInArrow(_sampled, "good int, lines binary").collect() if r["lines"])
+    runs = texts.mapInArrow(_sampled, "good int, run int, lines binary").orderBy("run", F.xxhash64("lines"), "lines", "good").limit(TRAINING_LINES // RUN_LINES)
+    # Grouped, so that the limit is applied before anything reaches the driver.
+    rows = sorted((r["good"], bytes(x)) for r in runs.groupBy("good").agg(F.collect_list("lines").alias("lines")).collect() for x in r["lines"])
     if len({good for good, _ in rows}) < 2:
         return None
     width = _measure(words_of(pa.array(["a"])))[1].features.shape[1]

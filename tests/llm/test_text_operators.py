@@ -177,6 +177,18 @@ def test_line_field_on_held_out_documents(spark, data_dir):
     assert sum(r.q.kept == bool(r.quality) for r in rows) / len(rows) > 0.97
 
 
+def test_training_lines_are_bounded(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "TRAINING_LINES", 1000)
+    monkeypatch.setattr(quality, "train", lambda lines, labels: seen.append((np.diff(lines.first).tolist(), labels.mean())))
+    texts = [(i, "\n".join(f"line {j} of {i}" for j in range(n))) for i, n in enumerate([2200, 30])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    quality.fit_field(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int"))
+    monkeypatch.setattr(quality, "TRAINING_LINES", 10_000)
+    quality.fit_field(docs, spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int"))
+    assert sorted(seen[0][0]) == [30, 250, 250, 250] and sorted(seen[1][0]) == [30, 200, *[250] * 8]
+
+
 def test_main_text():
     page = (
         "<html><head><title>no</title><script>var t='</p>';</script></head><body><nav><a>no</a></nav><div class='ad'>no</div>"
