@@ -11,11 +11,18 @@ PAYLOAD_MAP = "map<string,string>"
 
 
 def only_value(text: Column, kind: str) -> Column:
-    """Text that is one JSON value of ``kind``, else NULL: text after the value and
-    single quotes are refused.  (Spark's parsers stop after the first value, so
-    the text is read as the only element of an array.)"""
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(values) == 1, values[0])
+    """Text that is one JSON value of ``kind``, else NULL: text after the value,
+    single quotes and numbers such as NaN are refused.
+
+    Spark's parsers stop after the first value, so the text is read as the first
+    of two elements of an array, and only counts if the second one, an end mark,
+    is found where the text ends.
+    """
+    end = '["end"]' if kind.startswith("array") else '{"end": ""}'
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f", {end}]")), f"array<{kind}>", strict)
+    # As a lambda's argument the parsed array is computed once, not at each use.
+    return F.transform(F.array(values), lambda v: F.when(F.size(v) == 2, v[0]))[0]
 
 
 def payload_map(c: Column | str) -> Column:

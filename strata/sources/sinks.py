@@ -6,11 +6,10 @@ partitioned by ``_ingestion_date``, so incremental readers prune by date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.schemas import ENVELOPE_COLUMNS
-from strata.sources.tables import read_staging
 
 # Tab-separated text, readable back unchanged: quotes escaped by doubling, no
 # backslash escapes, white space kept.
@@ -35,12 +34,13 @@ def append_staging(df: DataFrame, path: str) -> dict:
     observed = Observation("staging_append")
     (
         df.select(*ENVELOPE_COLUMNS)
+        # Counted after the rebalance: below it, the optimizer drops the counter of an empty input.
+        .hint("rebalance", "_ingestion_date")
         .observe(
             observed,
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("event_id").isNull()).alias("null_ids"),
         )
-        .hint("rebalance", "_ingestion_date")
         .write.mode("append")
         .partitionBy("_ingestion_date")
         .parquet(path)
@@ -48,10 +48,6 @@ def append_staging(df: DataFrame, path: str) -> dict:
     return observed.get
 
 
-def read_back_staging(spark: SparkSession, path: str) -> DataFrame:
-    return read_staging(spark, path)
-
-
 def rebuild_table(df: DataFrame, path: str) -> None:
     """Replace a table with a query's result."""
     df.write.mode("overwrite").parquet(path)

@@ -10,24 +10,47 @@ from pyspark.sql import functions as F
 from strata.functions.numbers import rounded_mean
 from strata.functions.payload import payload_map
 from strata.operators import mappers
-from strata.plans import jobs, refresh
+from strata.plans import ingest, jobs, refresh
+from strata.schemas import RESPONSES
 from strata.session import run_folder
+from strata.sources import sinks
+from strata.sources.tables import read_staging
 
 from helpers import staging_df, staging_row
 
 
 def test_only_one_json_object_is_a_payload(spark):
-    texts = ['{"a":"b"}', ' {"a":"b"} ', "{'a':'b'}", '{"a":"b"} and more', '{"a":"b"},{"a":"c"}', '{"a":"b"', "[]", "", None]
+    texts = ['{"a":"b"}', ' {"a":"b"} ', "{'a':'b'}", '{"a":"b"} and more', '{"a":"b"},{"a":"c"}', '{"a":"b"', '{"a":"b"}]zzz', '{"a":NaN}', "[]", "", None]
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, entity string")
     assert {r.i for r in rows.where(payload_map("entity").isNotNull()).collect()} == {0, 1}
 
 
 def test_bodies_with_trailing_text_give_no_rows(spark):
-    bodies = ['{"coin":{"gbp":1}}', '{"coin":{"gbp":1}} trailing', "{'coin':{'gbp':1}}"]
+    bodies = ['{"coin":{"gbp":1}}', '{"coin":{"gbp":1}} trailing', "{'coin':{'gbp':1}}", '{"coin":{"gbp":1}}]zzz']
     landed = spark.createDataFrame([("quotes", "/p", "", 200, b) for b in bodies], "source_name string, endpoint string, query string, status int, body string")
     assert mappers.map_prices(landed.withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp"))).count() == 1
 
 
+def test_array_bodies_end_with_the_array(spark):
+    bodies = ['[{"id":"a","name":"A"}]', '[{"id":"a","name":"A"}]]', '[{"id":"a","name":"A"}] more', "[]"]
+    landed = spark.createDataFrame([("exchanges", "/x", "", 200, b) for b in bodies], "source_name string, endpoint string, query string, status int, body string")
+    assert mappers.map_exchanges(landed.withColumn("fetched_at", F.lit("2024-01-01").cast("timestamp"))).count() == 1
+
+
+def test_an_append_without_rows_adds_nothing(spark):
+    folder = run_folder(spark, "empty-append")
+    nothing = staging_df(spark, [])
+    assert sinks.append_staging(nothing, folder)["rows"] == 0
+    sinks.append_staging(staging_df(spark, [staging_row("a", "2024-01-10 09:00:00", "2024-01-10T09:00:30")]), folder)
+    assert sinks.append_staging(nothing, folder)["rows"] == 0
+    assert read_staging(spark, folder).count() == 1
+
+
+def test_ingest_without_responses_gives_an_empty_table(spark):
+    landed = spark.createDataFrame([], RESPONSES)
+    assert ingest.ingest_feed(spark, landed, "prices", run_folder(spark, "no-responses")).count() == 0
+
+
 def test_mean_of_very_large_amounts(spark):
     for values in (["500000000000000000.00"], ["999999999999999999.99", "999999999999999999.98"], ["-0.01", "-0.02"]):
         table = spark.createDataFrame([(Decimal(v),) for v in values], "x decimal(20,2)")
