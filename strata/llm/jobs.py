@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, html_text, licenses, line_dedup, quality, similarity_join, substring_dedup, token_files, url_rules
+from strata.llm import bpe, decontaminate, html_text, licenses, line_dedup, quality, similarity_join, substring_dedup, token_files, url_rules, vector_codes
 from strata.session import run_folder
 
 URL_RULES = [
@@ -87,3 +87,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without passages of 35 words or more that occur elsewhere."""
     cut = substring_dedup.remove_repeated_passages(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code and its error, with the total error of its label."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    labels = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
+    )
