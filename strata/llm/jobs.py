@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, html_text, licenses, line_dedup, quality, similarity_join, substring_dedup, token_files, url_rules, vector_codes
+from strata.llm import bpe, decontaminate, html_text, licenses, line_dedup, quality, similarity_join, source_divergence, substring_dedup, token_files, url_rules, vector_codes
 from strata.session import run_folder
 
 URL_RULES = [
@@ -96,3 +96,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256")
     )
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and by which terms."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
