@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, html_text, licenses, line_dedup, quality, similarity_join, source_divergence, substring_dedup, token_files, url_rules, vector_codes
+from strata.llm import bpe, decontaminate, html_text, licenses, line_dedup, quality, similarity_join, source_divergence, substring_dedup, token_files, url_rules, vector_codes, vector_dedup
 from strata.session import run_folder
 
 URL_RULES = [
@@ -101,3 +101,8 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are from each other, and by which terms."""
     return source_divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings of the same label are near copies, and which to keep."""
+    return vector_dedup.vector_links(_table(spark, folder, "embeddings"))

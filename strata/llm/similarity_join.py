@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.components import connected_components
+from strata.llm.groups import blocks, pairs, roots, whole_groups
 from strata.llm.words import mix, shingles, slices, words_of
 from strata.session import materialize
 
@@ -98,75 +99,21 @@ def _groups(nodes: DataFrame, runs: int) -> DataFrame:
     return members.select("node", "grp").join(sizes, "grp")
 
 
-def _blocks(members: DataFrame, block: int) -> DataFrame:
-    """Deal groups above two blocks out to one part for every two blocks.  Two
-    members are compared where ``side`` differs or is -1."""
-    count = F.when(F.col("size") > 2 * block, F.ceil(F.col("size") / block)).otherwise(1).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (
-        members.withColumn("blocks", count)
-        .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-        .select("*", other)
-        .withColumn("part", F.xxhash64("grp", F.least("own", "other"), F.greatest("own", "other")))
-        .withColumn("side", F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")))
-        .drop("blocks", "own", "other", "size")
-    )
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches sorted by their first column, cut so that no group is divided."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        part = batch.column(0).to_numpy()
-        if len(part) == 0:
-            continue
-        cut = int(np.searchsorted(part != part[-1], False)) if part[0] == part[-1] else int(np.flatnonzero(part != part[-1])[-1]) + 1
-        if cut or (held and held[-1].column(0)[-1].as_py() != part[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _roots(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest member of each of ``n`` members' component."""
-    root = np.arange(n)
-    while True:
-        low = np.minimum(root[left], root[right])
-        new = root.copy()
-        np.minimum.at(new, root[left], low)
-        np.minimum.at(new, root[right], low)
-        new = new[new]
-        if (new == root).all():
-            return root
-        root = new
-
-
 def _likely(threshold: float):
     """Edges between members of a part whose sketches agree well enough."""
     agree = SKETCH * threshold - 4 * math.sqrt(SKETCH * threshold * (1 - threshold))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in whole_groups(batches):
             part, side, node = (table.column(i).to_numpy() for i in range(3))
             sketch = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint32).reshape(-1, SKETCH).astype(np.uint8)
-            left, right, at, step = [], [], np.arange(len(part)), 0
-            while True:
-                step += 1
-                at = at[at + step < len(part)]
-                at = at[part[at] == part[at + step]]
-                if len(at) == 0:
-                    break
-                for some in np.array_split(at, len(at) // 20_000 + 1):
-                    some = some[(side[some] == -1) | (side[some] != side[some + step])]
-                    some = some[np.count_nonzero(sketch[some] == sketch[some + step], axis=1) >= agree]
-                    left.append(some)
-                    right.append(some + step)
-            if left:
-                root = _roots(len(part), np.concatenate(left), np.concatenate(right))
-                linked = np.flatnonzero(root != np.arange(len(part)))
-                yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
+            found = [(np.zeros(0, int), np.zeros(0, int))]
+            for left, right in pairs(part, side):
+                near = np.count_nonzero(sketch[left] == sketch[right], axis=1) >= agree
+                found.append((left[near], right[near]))
+            root = roots(len(part), *(np.concatenate(x) for x in zip(*found)))
+            linked = np.flatnonzero(root != np.arange(len(part)))
+            yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], ["a", "b"])
 
     return run
 
@@ -211,7 +158,7 @@ def _exact(threshold: float):
         linked = common >= threshold * (size[:, None] + size[None, :] - common) - 1e-3
         linked &= (side[:, None] == -1) | (side[:, None] != side[None, :])
         np.fill_diagonal(linked, False)
-        root = _roots(len(sets), *np.nonzero(linked))
+        root = roots(len(sets), *np.nonzero(linked))
         return pa.table({"node": node, "links": linked.astype(np.int64) @ copies, "root": node[root]})
 
     return run
@@ -224,7 +171,7 @@ def _placed(own: DataFrame, threshold: float, width: int, recall: float) -> Data
     nodes = sketched.groupBy("node").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.min("sketch").alias("sketch"))
     nodes = materialize(nodes, "texts")
 
-    groups = _blocks(_groups(nodes, runs_needed(threshold, recall)), BLOCK)
+    groups = blocks(_groups(nodes, runs_needed(threshold, recall)), BLOCK)
     met = groups.join(nodes.select("node", "sketch"), "node").select("part", "side", "node", "sketch")
     likely = met.repartition("part").sortWithinPartitions("part").mapInArrow(_likely(threshold), "a long, b long")
     near = connected_components(likely).withColumnRenamed("root", "grp")
@@ -233,7 +180,7 @@ def _placed(own: DataFrame, threshold: float, width: int, recall: float) -> Data
     members = near.join(sizes, "grp").join(nodes.select("node", "key", "copies"), "node")
     texts = own.select("key", "text").join(members, "key").select("text", "node", "copies", "grp", "size")
     sets = texts.mapInArrow(_sets(width), "node long, copies long, grp long, size long, shingles binary").dropDuplicates(["node"])
-    exact = _blocks(sets, BLOCK).groupBy("part").applyInArrow(_exact(threshold), "node long, links long, root long")
+    exact = blocks(sets, BLOCK).groupBy("part").applyInArrow(_exact(threshold), "node long, links long, root long")
     exact = materialize(exact, "links")
 
     classes = connected_components(exact.select(F.col("node").alias("a"), F.col("root").alias("b")))
