@@ -118,47 +118,28 @@ def check_volume_anomalies(staging: DataFrame, as_of: str | dt.date = "2024-04-0
     return _score(daily, "row_count", two_sided=True)
 
 
-def check_freshness_anomalies(
-    staging: DataFrame, as_of: str | dt.date = "2024-04-01", slices: int | None = None
-) -> DataFrame:
+def check_freshness_anomalies(staging: DataFrame, as_of: str | dt.date = "2024-04-01") -> DataFrame:
     """Longest silence per day scored against the previous 14 days (z > 3 flags).
 
     A day's gap is the greatest of: each arrival's distance to the latest
     strictly earlier arrival, and the distance from the latest arrival before
     the next midnight to that midnight.  Arrivals are distinct parsed times.
-    They are range-partitioned into ``slices`` balanced time ranges (sampled,
-    so a burst of arrivals cannot pile into one task); gaps are found within
-    each range in parallel and stitched across ranges on a table with one row
-    per range.
+    Gaps are found within each minute, then between the minutes of a day, then
+    between days, so no task sorts more than a minute's arrivals.
     """
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of)[:10])
-    spark = staging.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    arrivals = (
-        staging.select(parse_event_time("event_occurred_timestamp").alias("a"))
-        .where(F.col("a").isNotNull())
-        .distinct()
-        .repartitionByRange(n, "a")
-        .withColumn("b", F.spark_partition_id())
-    )
-    inner_w = Window.partitionBy("b").orderBy("a")
-    inner = arrivals.withColumn("gap", seconds_between(F.col("a"), F.lag("a").over(inner_w)))
-    per_day_inner = inner.groupBy("b", F.to_date("a").alias("day")).agg(
-        F.max("gap").alias("inner_gap"), F.min("a").alias("first_a"), F.max("a").alias("last_a")
-    )
-    ranges = per_day_inner.groupBy("b").agg(F.min("first_a").alias("lo"), F.max("last_a").alias("hi"))
-    range_w = Window.orderBy("lo")  # one row per time range
-    ranges = ranges.select("b", "lo", F.lag("hi").over(range_w).alias("prev_hi"))
-    # The first arrival of a range measures its gap to the previous range's last.
-    first_gaps = ranges.select(
-        F.to_date("lo").alias("day"), seconds_between(F.col("lo"), F.col("prev_hi")).alias("edge_gap")
-    )
-    per_day = (
-        per_day_inner.groupBy("day")
-        .agg(F.max("inner_gap").alias("inner_gap"), F.max("last_a").alias("last_a"))
-        .join(first_gaps.groupBy("day").agg(F.max("edge_gap").alias("edge_gap")), "day", "left")
-        .select("day", F.greatest("inner_gap", "edge_gap").alias("arrival_gap"), "last_a")
-    )
+    arrivals = staging.select(parse_event_time("event_occurred_timestamp").alias("a")).where(F.col("a").isNotNull()).distinct()
+    spans = arrivals.select(F.date_trunc("minute", "a").alias("span"), "a", F.col("a").alias("z"), F.lit(None).cast("double").alias("gap"))
+
+    def joined(spans: DataFrame, within: Window, span: Column) -> DataFrame:
+        """One row for each longer span: first and last arrival, and longest gap."""
+        since = seconds_between(F.col("a"), F.lag("z").over(within.orderBy("a")))
+        found = spans.withColumn("gap", F.greatest("gap", since)).groupBy("span")
+        return found.agg(F.min("a").alias("a"), F.max("z").alias("z"), F.max("gap").alias("gap")).withColumn("span", span)
+
+    days = joined(joined(spans, Window.partitionBy("span"), F.to_date("span")), Window.partitionBy("span"), F.col("span"))
+    since = seconds_between(F.col("a"), F.lag("z").over(Window.orderBy("span")))  # one row per day
+    per_day = days.select(F.col("span").alias("day"), F.greatest("gap", since).alias("arrival_gap"), F.col("z").alias("last_a"))
     calendar = per_day.agg(F.min("day").alias("_first")).select(
         F.explode(_calendar(F.col("_first"), as_of - dt.timedelta(days=1))).alias("day")
     )

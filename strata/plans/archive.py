@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans.store import replace_partitions
+from strata.plans.store import finish_changes, replace_partitions
 from strata.plans.transfer import read_jsonl
 from strata.schemas import ENVELOPE, ENVELOPE_COLUMNS
 from strata.session import path_exists, scratch_copy
@@ -40,6 +40,7 @@ def _staged(spark: SparkSession, staging: str) -> DataFrame:
 def archive_before(spark: SparkSession, staging: str, archive: str, cutoff: str) -> None:
     """Move the rows of the staging table whose ingestion date sorts before
     ``cutoff`` to ``archive``, and merge small files of the same date."""
+    finish_changes(spark, staging, DATE)
     rows = _staged(spark, staging)
     # One row for each file, so a single part file that appears at once.
     new = rows.where(F.col(DATE) < cutoff).select("file").distinct().join(_notes(spark, archive), "file", "left_anti")
@@ -63,8 +64,7 @@ def archive_before(spark: SparkSession, staging: str, archive: str, cutoff: str)
         known = F.col(DATE).isin([d for d in dates if d is not None])
         inside = known | F.col(DATE).isNull() if None in dates else known
         kept = rows.where(inside).join(notes, "file", "left_anti").select(*ENVELOPE_COLUMNS)
-        with scratch_copy(kept, "staging-kept") as kept:
-            replace_partitions(kept, staging, DATE, dates)
+        replace_partitions(kept, staging, DATE, dates)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import ingest, price, refresh
+from strata.plans.loads import new_loads
 from strata.session import path_exists, scratch_copy
-from strata.sources.tables import read_staging
 
 
 def _taken(spark: SparkSession, path: str) -> DataFrame:
@@ -22,8 +22,8 @@ def nightly_run(spark: SparkSession, responses: DataFrame, root: str, run_date:
     gold latest-price table.
 
     Takes the responses fetched by the end of that day (UTC) that no earlier run
-    took, appends their envelopes to staging, loads both feeds' layers from their
-    marks on and replaces both price reports.  Responses of a run that stopped
+    took, appends their envelopes to staging, loads both feeds' layers from the new
+    envelopes after their marks and replaces both price reports.  Responses of a run that stopped
     before it noted them are staged again, which leaves the layers unchanged.
     """
     day = price.as_date(run_date)
@@ -34,5 +34,6 @@ def nightly_run(spark: SparkSession, responses: DataFrame, root: str, run_date:
             due.select("response_id").write.mode("append").parquet(f"{root}/taken")
     for feed in (refresh.POSITION, refresh.PRICE):
         layers = refresh.Layers(spark, f"{root}/{feed.name}", feed)
-        refresh.refresh_incremental(layers, read_staging(spark, f"{root}/{feed.name}_staging"))
+        with new_loads(spark, f"{root}/{feed.name}_staging", f"{root}/{feed.name}/loads") as staged:
+            refresh.refresh_incremental(layers, staged)
     return refresh.rebuild_price_gold(layers, day)["latest_prices"]

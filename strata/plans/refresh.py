@@ -43,6 +43,8 @@ class Feed:
     type_rejects: Callable[[DataFrame], DataFrame]
     latest: Callable[[DataFrame], DataFrame]
     values_ok: Callable[[], Column]
+    #: Whether entities get new rows again and again, or keep the time of their first.
+    entities_move: bool
 
 
 PRICE = Feed(
@@ -54,6 +56,7 @@ PRICE = Feed(
     price.price_events_rejects,
     price.price_entities,
     price.price_values_ok,
+    True,
 )
 POSITION = Feed(
     "position",
@@ -64,6 +67,7 @@ POSITION = Feed(
     position.position_events_rejects,
     position.position_entities,
     position.position_values_ok,
+    False,
 )
 
 REJECTS = StructType(
@@ -74,17 +78,19 @@ REJECTS = StructType(
 class Layers:
     """The bronze, event and entity tables of one feed under a root folder.
 
-    ``divide_by`` ('month' or 'day') partitions the bronze and event tables.
+    ``divide_by`` ('month' or 'day') partitions the bronze and event tables, and the
+    entity table too if entities don't move in time, so that a load rewrites little
+    of it; else entities are dealt out to ``buckets`` by their key.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed, divide_by: str = "month"):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, divide_by: str = "month", buckets: int = 16):
         self.spark, self.root, self.feed = spark, root, feed
         raw = StructType(
             list(feed.bronze_schema.fields) + [StructField(c, StringType()) for c in price.BRONZE_RAW]
         )
         self.bronze = LayerTable(spark, f"{root}/bronze", raw, "event_id", divide_by=divide_by)
         self.events = LayerTable(spark, f"{root}/events", feed.events_schema, "event_id", divide_by=divide_by)
-        self.entities = LayerTable(spark, f"{root}/entities", feed.events_schema, "entity_id", divide_by="key")
+        self.entities = LayerTable(spark, f"{root}/entities", feed.events_schema, "entity_id", divide_by="key" if feed.entities_move else divide_by, buckets=buckets)
         self.rejects_path = f"{root}/rejects"
 
     def bronze_rows(self) -> DataFrame:

@@ -5,19 +5,20 @@ event time, or, for tables whose rows change their time but not their key, by a
 hash of the key.  An upsert replaces stored rows
 whose key is in the delta, keeps the rest and adds new keys.  It looks the keys
 up by reading only the key and partition columns, then reads and rewrites only
-the partitions it changes.  Their new content is first written as Parquet under
-the shared checkpoint folder, and removed once the table holds it.
+the partitions it changes.  Their new content is first written in full beside
+them and replaces them in one step: a job that stops later loses nothing.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from strata.session import checkpoint_root, path_exists, scratch_copy, use_conventions
+from strata.session import checkpoint_root, folders_in, path_exists, put_mark, remove_own, scratch_copy, use_conventions
 
 # Partition column of each way to divide a table.
 PARTITIONS = {
@@ -25,7 +26,8 @@ PARTITIONS = {
     "day": StructField("_event_date", DateType()),
     "key": StructField("_key_bucket", IntegerType()),
 }
-KEY_BUCKETS = 16
+#: Folder of a table for changes that are being made, and the mark of those that have been.
+CHANGES, DONE = "_changes", "done"
 # The folder name of rows whose partition value is NULL.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -33,24 +35,46 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 def replace_partitions(df: DataFrame, path: str, part: str, values: list) -> None:
     """Make ``df`` the content of the partitions ``values`` of the table at ``path``.
 
-    A partition without rows in ``df`` is emptied first: when a row moves and the
-    job stops in between, the table still has its old high-water mark, so the
-    next run loads the row again.
+    All of ``df`` is first written beside the partitions, in a folder that readers
+    pass over.  The change counts from the moment that this copy is complete: should
+    the job stop while partitions are being replaced, :func:`finish_changes` makes
+    up for it.
     """
-    filled = {r[0] for r in df.select(part).distinct().collect()}  # one row per partition
-    nothing = df.drop(part).where("false")
+    spark, change = df.sparkSession, f"{path}/{CHANGES}/{uuid.uuid4().hex}"
+    spark.createDataFrame([(x,) for x in values], StructType([df.schema[part]])).write.parquet(f"{change}/values")
+    df.write.parquet(f"{change}/rows")
+    _apply(spark, path, part, change)
+    remove_own(spark, f"{change}/rows")
+    remove_own(spark, change)
+
+
+def finish_changes(spark: SparkSession, path: str, part: str) -> None:
+    """Apply the changes to the table at ``path`` that an earlier job wrote in full but
+    stopped applying.  Applying one twice does no harm."""
+    for name in folders_in(spark, f"{path}/{CHANGES}"):
+        change = f"{path}/{CHANGES}/{name}"
+        if path_exists(spark, f"{change}/rows/_SUCCESS") and not path_exists(spark, f"{change}/{DONE}"):
+            _apply(spark, path, part, change)
+
+
+def _apply(spark: SparkSession, path: str, part: str, change: str) -> None:
+    rows = spark.read.parquet(f"{change}/rows")
+    values = [r[0] for r in spark.read.parquet(f"{change}/values").collect()]  # one row per partition
+    filled = {r[0] for r in rows.select(part).distinct().collect()}
+    nothing = rows.drop(part).where("false")
 
     def empty(value) -> None:
         folder = f"{path}/{part}={NULL_FOLDER if value is None else value}"
-        if path_exists(df.sparkSession, folder):
+        if path_exists(spark, folder):
             nothing.write.mode("overwrite").parquet(folder)
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(empty, [value for value in values if value not in filled]))
     # Rebalance on the partition column: adaptive execution packs small
     # partitions into few tasks and splits a hot one over several writers.
-    writer = df.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
+    writer = rows.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    put_mark(spark, f"{change}/{DONE}")
 
 
 class LayerTable:
@@ -62,16 +86,20 @@ class LayerTable:
         key: str,
         time_col: str = "event_occurred_timestamp",
         divide_by: str = "month",
+        buckets: int = 16,
     ):
         """``divide_by`` is 'month', 'day' or 'key' and must stay the same for a
-        stored table.  An upsert rewrites whole partitions, so take 'day' for a
-        feed whose months are too large to write again at each load."""
+        stored table, as must the number of ``buckets`` that keys are dealt to.  An
+        upsert rewrites whole partitions, so take 'day' for a feed whose months are
+        too large to write again at each load, and 'key' only where most loads bring
+        most keys anyway."""
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = key
         self.time_col = time_col
         self.divide_by = divide_by
+        self.buckets = buckets
         self.part = PARTITIONS[divide_by].name
         checkpoint_root(spark)
         use_conventions(spark)
@@ -82,6 +110,7 @@ class LayerTable:
         full = StructType([*self.schema.fields, PARTITIONS[self.divide_by]])
         if not path_exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
+        finish_changes(self.spark, self.path, self.part)
         return self.spark.read.schema(full).parquet(self.path)
 
     def read(self) -> DataFrame:
@@ -117,7 +146,7 @@ class LayerTable:
 
     def _with_part(self, df: DataFrame) -> DataFrame:
         if self.divide_by == "key":
-            value = F.pmod(F.hash(self.key), F.lit(KEY_BUCKETS))
+            value = F.pmod(F.hash(self.key), F.lit(self.buckets))
         else:
             value = F.trunc(self.time_col, "month") if self.divide_by == "month" else F.to_date(self.time_col)
         return df.select(*self.schema.fieldNames(), value.alias(self.part))
@@ -171,5 +200,4 @@ class LayerTable:
             if touched:
                 rest = stored.where(self._in_partitions(touched))
                 rest = rest.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
-                with scratch_copy(rest.unionByName(rows), "upsert") as new:
-                    replace_partitions(new, self.path, self.part, touched)
+                replace_partitions(rest.unionByName(rows), self.path, self.part, touched)

@@ -68,6 +68,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under ``path`` (none if it does not exist)."""
+    hadoop_path, files = _file_system(spark, path)
+    if not files.exists(hadoop_path):
+        return []
+    return sorted(x.getPath().getName() for x in files.listStatus(hadoop_path) if x.isDirectory())
+
+
+def put_mark(spark: SparkSession, path: str) -> None:
+    """An empty file, for others to see that something is done."""
+    hadoop_path, files = _file_system(spark, path)
+    files.create(hadoop_path, True).close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made."""
+    hadoop_path, files = _file_system(spark, path)
+    files.delete(hadoop_path, True)
+
+
 @contextmanager
 def scratch_copy(df: DataFrame, name: str = "scratch") -> Iterator[DataFrame]:
     """Like :func:`materialize` for the length of a ``with`` block: the copy is
@@ -76,5 +96,4 @@ def scratch_copy(df: DataFrame, name: str = "scratch") -> Iterator[DataFrame]:
     path = run_folder(spark, name)
     df.write.parquet(path)
     yield spark.read.schema(df.schema).parquet(path)
-    hadoop_path, files = _file_system(spark, path)
-    files.delete(hadoop_path, True)
+    remove_own(spark, path)

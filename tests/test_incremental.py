@@ -1,11 +1,15 @@
 """Incremental loads: marks, upserts, late rows and repeat runs."""
 
+import dataclasses
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strata.plans import price, refresh
+from strata.plans import position, price, refresh, store
 from strata.session import run_folder
+from strata.sources.tables import read_staging, table_path
 
 from helpers import bag, staging_df, staging_row
 
@@ -140,3 +144,36 @@ def test_nightly_run_returns_the_check_summary(spark, odd):
     nightly = jobs.nightly_refresh_and_test(spark, odd)
     assert bag(nightly) == bag(jobs.run_staging_checks(spark, odd))
     assert nightly.count() == 12
+
+
+def test_a_stop_while_partitions_are_replaced_loses_nothing(spark, monkeypatch):
+    root, time = run_folder(spark, "stopped-upsert"), "2024-0{}-10 09:00:00"
+    table = store.LayerTable(spark, root, StructType.fromDDL("id string, t timestamp, x int"), "id", time_col="t")
+    rows = lambda *r: spark.createDataFrame([(i, dt.datetime.fromisoformat(time.format(m)), x) for i, m, x in r], table.schema)
+    table.upsert(rows(("a", 1, 1), ("b", 2, 1), ("c", 3, 1)))
+    apply = store._apply
+
+    def stop(spark, path, part, change):
+        spark.createDataFrame([], table.schema).write.mode("overwrite").parquet(f"{path}/{part}=2024-02-01")  # half done
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "_apply", stop)
+    with pytest.raises(RuntimeError):
+        table.upsert(rows(("a", 2, 2), ("d", 2, 2)))
+    monkeypatch.setattr(store, "_apply", apply)
+    for _ in range(2):
+        assert {(r.id, r.x) for r in table.read().collect()} == {("a", 2), ("b", 1), ("c", 1), ("d", 2)}
+
+
+def test_a_small_load_rewrites_a_small_part_of_the_positions(spark, odd):
+    staging = read_staging(spark, table_path(odd, "position_staging"))
+    tables = []
+    for by_key in (False, True):
+        feed = dataclasses.replace(refresh.POSITION, entities_move=by_key)
+        layers = refresh.Layers(spark, run_folder(spark, "positions"), feed)
+        refresh.refresh_incremental(layers, staging.where("event_occurred_timestamp < '2024-03-30'"))
+        before = set(layers.entities.read().inputFiles())
+        refresh.refresh_incremental(layers, staging)
+        tables.append((bag(layers.entities.read()), len(before & set(layers.entities.read().inputFiles())) / len(before)))
+    (rows, kept), (by_key, _) = tables
+    assert rows == by_key and kept >= 0.8

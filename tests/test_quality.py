@@ -79,7 +79,7 @@ def test_freshness_anomalies_equal_brute_force_and_flag_long_silence(spark):
     times += [day15 + dt.timedelta(hours=h) for h in [0, 1, 11, 12, 13]]
     rows = [staging_row(str(i), t.isoformat(sep=" "), "2024-02-01T00:00:00") for i, t in enumerate(times)]
     rows.append(staging_row("dup", times[3].isoformat(sep=" "), "2024-02-01T00:00:00"))
-    out = quality.check_freshness_anomalies(staging_df(spark, rows), dt.date(2024, 1, 16), slices=5).orderBy("day").collect()
+    out = quality.check_freshness_anomalies(staging_df(spark, rows), dt.date(2024, 1, 16)).orderBy("day").collect()
     expected = brute_force_gaps(times, dt.date(2024, 1, 1), dt.date(2024, 1, 15))
     assert {r["day"]: r["max_gap_seconds"] for r in out} == expected
     assert out[-1]["is_anomaly"] is True
