@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """One row per distinct ``key`` (NULL keys form one group): the first by ``order``.
 
     ``order`` should end with enough columns to make the winner unique, so the

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.operators.requests import quote_requests
-from strata.plans import archive, bands, ingest, monitoring, nightly, passes, position, price, refresh, replay, reports, transfer
+from strata.plans import archive, bands, crew, duplicates, ingest, markets, monitoring, nightly, passes, position, price, refresh, replay, reports, transfer
 from strata.schemas import DAILY_STATS, ENVELOPE
 from strata.session import path_exists, run_folder, use_conventions
 from strata.sources import sinks
@@ -490,3 +490,46 @@ def band_style_report(spark: SparkSession, folder: str, target: str | None = Non
     sinks.rebuild_table(bands.current_bands(read_band_rows(spark, table_path(folder, "band_rows"))), f"{root}/current")
     sinks.rebuild_table(bands.style_report(spark.read.parquet(f"{root}/current")), f"{root}/styles")
     return spark.read.parquet(f"{root}/styles")
+
+
+def market_index(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the daily index of the whole market's value; returns it."""
+    path = target or run_folder(spark, "market-index")
+    sinks.rebuild_table(markets.market_index(daily_market_share(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def _quotes(spark: SparkSession, folder: str) -> DataFrame:
+    return price.quotes(price.price_bronze(_staging(spark, folder, "price_staging")))
+
+
+def coin_correlations(spark: SparkSession, folder: str, least_days: int = 30) -> DataFrame:
+    """How closely the daily returns of each pair of coins move together."""
+    return markets.coin_correlations(_quotes(spark, folder), least_days)
+
+
+def check_reported_change(spark: SparkSession, folder: str, window_hours: int = 6, points: float = 1) -> DataFrame:
+    """How far each coin's reported 24-hour change is from its own price history."""
+    return markets.check_reported_change(_quotes(spark, folder), window_hours, points)
+
+
+def price_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures of the daily price report that changed after they were first published."""
+    return markets.price_restatements(_staging(spark, folder, "price_staging"))
+
+
+def crew_stays(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Replaces the report of who stayed on which craft; returns it."""
+    path = target or run_folder(spark, "crew-stays")
+    sinks.rebuild_table(crew.crew_stays(_responses(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
+def remove_staging_duplicates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Remove copies from stored copies of both staging tables; returns their rows."""
+    root, parts = target or run_folder(spark, "without-copies"), []
+    for name in STAGING_TABLES:
+        if not path_exists(spark, f"{root}/{name}"):
+            sinks.append_staging(_staging(spark, folder, name), f"{root}/{name}")
+        parts.append(duplicates.remove_duplicates(spark, f"{root}/{name}").select(F.lit(name).alias("table_name"), "n_copies", *ENVELOPE.fieldNames()))
+    return reduce(DataFrame.unionByName, parts)

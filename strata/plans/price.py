@@ -163,17 +163,22 @@ def price_values_ok() -> Column:
     return price_payload_ok() & (ingest.isNull() | parse_ingest_time(ingest).isNotNull())
 
 
-def price_events(bronze: DataFrame) -> DataFrame:
+def price_events(bronze: DataFrame, more: list[Column] | None = None) -> DataFrame:
     """Typed price history from bronze: decimals rounded half away from zero to
-    cents, epoch seconds and ingestion text as timestamps."""
+    cents, epoch seconds and ingestion text as timestamps.  ``more`` adds columns."""
     typed = {c: to_decimal(c, 20, 2) for c in MONEY_COLUMNS}
     typed["last_updated"] = epoch_to_timestamp("last_updated")
     typed["_ingestion_timestamp"] = parse_ingest_time("_ingestion_timestamp")
     return bronze.where(price_values_ok()).select(
-        *[typed.get(c, F.col(c)).alias(c) for c in PRICE_EVENTS.fieldNames()]
+        *[typed.get(c, F.col(c)).alias(c) for c in PRICE_EVENTS.fieldNames()], *(more or [])
     )
 
 
+def quotes(bronze: DataFrame) -> DataFrame:
+    """The typed events with ``exact_price``, the price before it is rounded to cents."""
+    return price_events(bronze, [F.col("coin_price").try_cast("double").alias("exact_price")])
+
+
 def price_events_rejects(bronze: DataFrame) -> DataFrame:
     """Bronze rows whose values do not type."""
     return bronze.where(~price_values_ok())
