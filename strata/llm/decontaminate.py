@@ -3,9 +3,12 @@
 A short item inside a long document has a tiny Jaccard similarity with it, so
 documents are partitioned by size and their MinHash signatures grow with it: a
 document of up to ``u`` shingles has ``u`` bins or more, each with the smallest
-hash that falls into it.  An item is a candidate where one of its shingles is
-in the signature; the share of the item's shingles that the whole document
-holds then decides.
+hash that falls into it.  An item is a candidate where one of its rarest shingles
+is in the signature; the share of the item's shingles that the whole document
+holds then decides.  So many are looked for that some would be there even if all
+that the document may lack were among them; an opening that many items share is
+thus passed over.  Signatures keep every shingle of items that are too short to be
+found by a few.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +27,8 @@ from strata.llm.words import shingles, slices, words_of
 #: Item shingles up to which the items are sent to every executor (16 bytes
 #: each); larger benchmarks are joined by a shuffle.
 BROADCAST_SHINGLES = 2_000_000
+#: Items of fewer shingles are short.
+SHORT = 8
 
 
 def _by_text(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -45,14 +50,19 @@ def bins_per_shingle(fewest: int, threshold: float, recall: float) -> int:
     return bins
 
 
-def _signatures(width: int, bins: int):
+def _signatures(width: int, bins: int, always: np.ndarray):
+    """The smallest hash of each bin, and those in ``always`` (ascending)."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for own in _by_text(batch.column(1), width):
                 size_class = max(len(own) - 1, 0).bit_length()
                 place = own >> np.uint64(64 - max(1, size_class + bins.bit_length() - 1))
-                found.append(own[np.diff(place, prepend=~place[:1]) != 0].view(np.int64))
+                kept = np.diff(place, prepend=~place[:1]) != 0
+                if len(always):
+                    kept |= always[np.minimum(np.searchsorted(always, own), len(always) - 1)] == own
+                found.append(own[kept].view(np.int64))
             ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int64), *found])))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["key", "signature"])
@@ -87,13 +97,23 @@ def _pairs(docs: DataFrame, items: DataFrame, threshold: float, width: int, reca
     wanted = items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text"))
     set_type = T.StructType([wanted.schema["item_id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
     sets = wanted.mapInArrow(_item_sets(width), set_type).where(F.size("shingles") > 0).withColumn("item", F.xxhash64("item_id", "shingles"))
-    fewest, total = sets.agg(F.min(F.size("shingles")), F.sum(F.size("shingles"))).first()
-    small = (total or 0) <= BROADCAST_SHINGLES
-    shipped = F.broadcast if small else lambda df: df
-
-    bins = bins_per_shingle(fewest or 1, threshold, recall)
-    signatures = own.select("key", "text").mapInArrow(_signatures(width, bins), "key long, signature array<long>")
-    hashes = sets.select("item", F.explode("shingles").alias("hash"))
+    size, short = F.size("shingles"), F.size("shingles") < SHORT
+    fewest, shortest, total, in_short = sets.agg(F.min(F.when(~short, size)), F.min(size), F.sum(size), F.sum(F.when(short, size))).first()
+    shipped = F.broadcast if (total or 0) <= BROADCAST_SHINGLES else lambda df: df
+    always = np.zeros(0, np.uint64)
+    if (in_short or 0) > BROADCAST_SHINGLES:
+        fewest = shortest  # too many to send: then bins are fine enough for them
+    elif in_short:
+        rows = sets.where(short).select(F.explode("shingles").alias("hash")).distinct().collect()
+        always = np.sort(np.array([r.hash for r in rows], np.int64).view(np.uint64))
+
+    bins = bins_per_shingle(fewest or SHORT, threshold, recall)
+    signatures = own.select("key", "text").mapInArrow(_signatures(width, bins, always), "key long, signature array<long>")
+    sure = math.ceil(math.log(1 - recall) / math.log(1 - bins * (1 - math.exp(-1 / bins))))
+    hashes = sets.select("item", (size - F.ceil(threshold * size - 1e-9) + sure).alias("wanted"), F.explode("shingles").alias("hash"))
+    hashes = hashes.join(hashes.groupBy("hash").agg(F.count("*").alias("often")), "hash")
+    rarest = F.row_number().over(Window.partitionBy("item").orderBy("often", "hash"))
+    hashes = hashes.withColumn("rank", rarest).where("rank <= wanted").select("item", "hash")
     met = signatures.select("key", F.explode("signature").alias("hash")).join(shipped(hashes), "hash").select("key", "item").distinct()
     asked = met.join(shipped(sets), "item").groupBy("key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
 
