@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Elements without main text.  A header in an article or main element is part of it.
-ASIDE = set("head script style noscript template nav header footer aside menu button select textarea iframe object svg dialog".split())
+ASIDE = set("head title script style noscript template nav header footer aside menu button select textarea iframe object svg dialog".split())
 #: Words of a class, id or role that mark such a part.
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement sponsored promo banner sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer "
@@ -38,6 +38,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 #: Share of the upper cluster's text that the content region must hold.
 REGION_SHARE = 0.9
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 #: How an element is named: like an article, with a word of ASIDE_WORDS in a longer name
@@ -69,6 +70,12 @@ class _Lines(HTMLParser):
         self.text = []
         self.in_link, self.linked = False, 0
 
+    def end_head(self) -> None:
+        """A head ends, with or without its end tag, where something stands that it can't hold."""
+        if self.open[-1][0] == "head":
+            self.end_line()
+            self.open.pop()
+
     def left_out(self) -> bool:
         return self.open[-1][2]
 
@@ -88,6 +95,8 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
+        if tag not in IN_HEAD:
+            self.end_head()
         aside = tag in ASIDE and not (tag == "header" and self.within("article", "main"))
         name = self.name(tag, attrs)
         if tag in BLOCKS or tag in ASIDE or name:
@@ -120,6 +129,8 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self.end_head()
         if not self.left_out():
             self.text.append(data)
             if self.in_link:

@@ -111,6 +111,17 @@ def test_benchmark_items(spark, docs, rows):
     assert decontaminate.find_benchmark_items(docs, table.limit(0)).count() == 0
 
 
+def test_an_opening_that_items_share_brings_no_candidates(spark):
+    rng = random.Random(2)
+    opening = "please answer the following question now"
+    items = [(i, f"{opening} {_prose(rng, 30)}") for i in range(60)] + [(60, "yes no maybe"), (61, f"{opening} or never")]
+    texts = [(i, f"{_prose(rng, 50)} {opening} {_prose(rng, 50)} {items[i][1] if i % 10 == 0 else ''}") for i in range(60)]
+    docs = spark.createDataFrame([*texts, (60, "yes no maybe"), (61, f"so {opening} or never again")], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(docs, table).collect()}
+    assert found == {(i, i) for i in (0, 10, 20, 30, 40, 50, 60, 61)}
+
+
 def test_repeated_lines(docs, rows):
     seen, kept = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda r: (r[0] is not None, r[0] or 0, str(r[1]))):
@@ -222,6 +233,21 @@ def test_names_around_an_article_do_not_hide_it(body, expected):
     assert html_text.main_text(f"<html><body><nav>no</nav>{body}<footer>no</footer></body></html>").split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "page, lines",
+    [
+        (f"<html><head><title>no</title><meta charset=utf-8><style>p {{}}</style><body><article><p>{LONG}</p></article></body></html>", 1),
+        (f"<head><title>no</title><script>no()</script><article><h1>{LONG}</h1><p>{LONG}</article>", 2),
+        (f"<head><title>no</title>{LONG}<p>{LONG}", 2),
+        (f"<title>no</title><p>{LONG}<p>{LONG}<p>{LONG}", 3),
+        (f"<body><table><thead><tr><th>{LONG}<th>{LONG}<tbody><tr><td>{LONG}<td>{LONG}<tr><td>{LONG}</table>", 5),
+        (f"<body><ul><li>{LONG}<li>{LONG}</ul><dl><dt>{LONG}<dd>{LONG}<dt>{LONG}</dl><p>{LONG}", 6),
+    ],
+)
+def test_end_tags_may_be_left_out(page, lines):
+    assert html_text.main_text(page) == "\n".join([LONG] * lines)
+
+
 def test_text_beside_the_longest_part_stays():
     menu = "<div><ul><li><a href='/a'>no</a></li><li><a href='/b'>no</a></li></ul></div>"
     body = f"<div><h1>Title</h1><div class='text'><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div>The last short part.</div></div>"
