@@ -3,10 +3,10 @@
 Every two consecutive words of a text are hashed and joined with the word pairs
 of known notices.  Each hit votes for a diagonal, the place where the notice
 would begin; a notice that is there word for word has all its votes on one.
-Votes on neighbouring diagonals count together, so that a notice with words added
-or left out is found too if enough of it is there.  Short notices say that
-something is under a license: these two parts must be there in full, whatever
-stands before and between them.  All steps are DataFrame operations.
+For longer notices, neighbouring diagonals are merged, so that one with words added
+or left out is found too.  Such a span is then verified: only the pairs that stand
+in the notice's own order count, and enough of them must be there.  All steps are
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,23 +23,28 @@ PHRASES = [
 #: Notices that may differ by a few words.
 NOTICES = [
     ("apache", "licensed under the apache license version 2 0"),
+    ("apache", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd", "provided that the following conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
     ("cc-by-nc", "licensed under cc by nc"),
     ("cc-by-sa", "licensed under cc by sa"),
     ("cc0", "cc0 1 0 universal public domain dedication"),
     ("gpl", "this work is licensed under the gnu general public license version"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
     ("lgpl", "gnu lesser general public license"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mit", "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"),
     ("mpl", "subject to the terms of the mozilla public license"),
+    ("mpl", "if a copy of the mpl was not distributed with this file you can obtain one at"),
 ]
-#: Names of licenses that count after one of UNDER, with up to NEAR words between
-#: ("under the terms of the MIT license"), or right after "under".
+#: Names of licenses that count right after one of UNDER.
 NAMES = [
     ("apache", "apache license"),
     ("apache", "apache 2 0"),
     ("apache", "apache software license"),
     ("bsd", "bsd license"),
+    *(("bsd", f"{kind} bsd license") for kind in ("simplified", "modified", "revised", "new")),
     ("bsd", "bsd 2 clause"),
     ("bsd", "bsd 3 clause"),
     ("cc-by", "creative commons attribution"),
@@ -65,7 +70,11 @@ NAMES = [
     ("mit", "mit license"),
     ("mpl", "mozilla public license"),
 ]
-UNDER = ["under the", "under a", "under an", "under either"]
+UNDER = [
+    *("under", "under the", "under a", "under an", "under either", "under either of", "under either the"),
+    *("terms of the", "terms of a", "terms of either the", "conditions of the"),
+    *("license or", "license or a", "license or the", "license and the", "0 or", "0 or the"),
+]
 #: Short names, which count word for word only.
 SHORT = [
     *((label, f"under the {name}") for label, name in [("gpl", "gpl"), ("gpl", "gplv2"), ("gpl", "gplv3"), ("lgpl", "lgpl"), ("mpl", "mpl")]),
@@ -75,6 +84,8 @@ SHORT = [
 COVERED = 0.8
 #: Votes on diagonals up to this far apart count together.
 NEAR = 8
+#: Pairs of words that stand in any text and so tell nothing.
+COMMON = ["of the", "in the", "to the", "and the", "for the", "with the"]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -92,20 +103,31 @@ def _pairs(words: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    # Label, text, whether it is a phrase, share of pairs needed, and the place of a pair that doesn't count.
+    # Label, text, whether it is a phrase and the share of pairs needed.
     listed = [
-        *((label, text, True, 1.0, -1) for label, text in PHRASES),
-        *((label, text, False, COVERED, -1) for label, text in NOTICES),
-        *((label, f"{under} {name}", False, 1.0, 1) for label, name in NAMES for under in UNDER),
-        *((label, f"under {name}", False, 1.0, -1) for label, name in NAMES),
-        *((label, text, False, 1.0, -1) for label, text in SHORT),
-        ("", "", False, 1.0, -1),  # the end mark, as template -1
+        *((label, text, True, 1.0) for label, text in PHRASES),
+        *((label, text, False, COVERED) for label, text in NOTICES),
+        *((label, f"{under} {name}", False, 1.0) for label, name in NAMES for under in UNDER),
+        *((label, text, False, 1.0) for label, text in SHORT),
+        ("", "", False, 1.0),  # the end mark, as template -1
     ]
-    rows = spark.createDataFrame([(i if x[1] else -1, *x) for i, x in enumerate(listed)], "template int, label string, text string, exact boolean, needed double, gap int")
-    size = F.greatest(F.size(words(F.col("text"))) - 1 - (F.col("gap") >= 0).cast("int"), F.lit(1))
-    pairs = rows.select("template", "label", "exact", "needed", "gap", size.alias("pairs"), _pairs(words(F.col("text"))))
-    kept = pairs.where("at <> gap and (pair.b <> '' or template = -1)")
-    return kept.select("template", "label", "exact", "needed", "pairs", F.col("at").alias("place"), F.xxhash64("pair.a", "pair.b").alias("hash"))
+    rows = spark.createDataFrame([(i if x[1] else -1, *x) for i, x in enumerate(listed)], "template int, label string, text string, base boolean, needed double")
+    pairs = rows.select("template", "label", "base", "needed", _pairs(words(F.col("text"))))
+    telling = ~F.concat_ws(" ", "pair.a", "pair.b").isin(COMMON) & ((F.col("pair.b") != "") | (F.col("template") == -1))
+    size = F.count("*").over(Window.partitionBy("template")).cast("int")
+    return pairs.where(telling).select("template", "label", "base", "needed", size.alias("pairs"), F.col("at").alias("place"), F.xxhash64("pair.a", "pair.b").alias("hash"))
+
+
+def _in_order(spans: Column) -> Column:
+    """The most pairs of a notice that stand in its own order, from the places found
+    on each diagonal of a span."""
+    hit = lambda start: lambda place: F.struct((start + place).alias("at"), (-place).alias("back"), place.alias("place"))
+    hits = F.array_sort(F.flatten(F.transform(spans, lambda x: F.transform(x["places"], hit(x["start"])))))
+    # For each place, the longest run in order that ends there.
+    before = lambda longest, place: F.coalesce(F.array_max(F.slice(longest, F.lit(1), place)), F.lit(0))
+    longer = lambda longest, x: F.transform(longest, lambda n, i: F.when(i == x["place"], F.greatest(n, before(longest, x["place"]) + 1)).otherwise(n))
+    places = F.array_max(F.transform(hits, lambda x: x["place"])) + 1
+    return F.array_max(F.aggregate(hits, F.array_repeat(F.lit(0), places), longer))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,16 +145,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # The templates are the lists above.
     hits = pairs.join(F.broadcast(_templates(docs.sparkSession)), "hash")
 
-    votes = hits.groupBy("row", "doc_id", "template", "label", "exact", "needed", "pairs", (F.col("at") - F.col("place")).alias("start")).agg(
-        F.collect_set("place").alias("places")
-    )
+    start = (F.col("at") - F.col("place")).alias("start")
+    votes = hits.groupBy("row", "doc_id", "template", "label", "base", "needed", "pairs", start).agg(F.collect_set("place").alias("places"))
+    whole = votes.where("needed = 1").withColumn("found", F.size("places"))
     near = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-NEAR, 0)
-    around = votes.withColumn("around", F.array_distinct(F.flatten(F.collect_list("places").over(near))))
-    share = F.size(F.when(F.col("exact"), F.col("places")).otherwise(F.col("around"))) / F.col("pairs")
-    sure = share >= F.col("needed")
-    end, base = F.col("template") == -1, sure & F.col("exact")
+    merged = votes.where("needed < 1").withColumn("spans", F.collect_list(F.struct("start", "places")).over(near))
+    enough = F.aggregate("spans", F.lit(0), lambda n, x: n + F.size(x["places"])) >= F.col("needed") * F.col("pairs")
+    merged = merged.where(enough).withColumn("found", _in_order(F.col("spans"))).drop("spans")
+    found = whole.unionByName(merged).withColumn("share", F.col("found") / F.col("pairs"))
+    share, sure = F.col("share"), F.col("share") >= F.col("needed")
+    end, base = F.col("template") == -1, sure & F.col("base")
     join = lambda condition: F.array_join(F.array_sort(F.collect_set(F.when(condition, F.col("label")))), ",")
-    return around.groupBy("row", "doc_id").agg(
+    return found.groupBy("row", "doc_id").agg(
         F.max(F.when(end, F.col("start"))).cast("long").alias("n_words"),
         F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),

@@ -162,6 +162,11 @@ def test_usual_wordings_of_licenses(spark):
         "Licensed under either of Apache License, Version 2.0 or MIT license at your option": "apache,mit",
         "She studied at MIT, under the license of her school": "",
         "released under the usual license": "",
+        "Read the MIT license under the old tree": "",
+        "The keys lay under the desk and beside them a BSD license plate": "",
+        "Permission is hereby granted, free of any charge, to any person who is obtaining a copy": "mit",
+        "a copy obtaining person any to charge of free granted hereby is permission": "",
+        "obtaining a copy, to any person free of charge; is hereby granted; permission is": "",
     }
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
     assert {text: r.labels for text, r in zip(expected, sorted(found))} == expected
