@@ -28,6 +28,8 @@ from strata.llm.words import ngrams, slices, words_of
 
 #: Windows that one task sorts together.
 UNIT = 2_000_000
+#: Bytes of text for each range of hashes, so that ranges are as large for any table.
+RANGE_BYTES = 4 << 20
 
 _HASHED = "range long, unit long, hashes binary, places binary, repeated binary"
 
@@ -167,7 +169,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     that has any.  ``docs`` has the columns ``key`` (long) and ``text``; equal
     keys must go with equal texts.  It must be a stored table or follow from
     one row by row, so that a task that is run again sees the same rows."""
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // RANGE_BYTES + 1
     hashed = docs.select("key", "text").mapInArrow(_hash_windows(window, ranges), _HASHED)
     repeats = hashed.groupBy("range").applyInArrow(_find_repeats, _HASHED)
     spans = repeats.groupBy("unit").applyInArrow(_merge(window), "key long, low array<long>, high array<long>")
