@@ -151,7 +151,7 @@ def most_volatile(
 
 
 def approx_daily_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_daily_price_quantiles(price_events_of(spark, folder))
+    return reports.daily_price_quantiles(price_events_of(spark, folder))
 
 
 def approx_distinct_entities_per_day(spark: SparkSession, folder: str) -> DataFrame:

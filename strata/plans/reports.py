@@ -1,11 +1,11 @@
 """Report metrics over the typed price history: daily close, weekly performance,
-year-on-year change, top movers and volatility, approximate distributions."""
+year-on-year change, top movers and volatility, quantiles, approximate counts."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.times import parse_event_time
@@ -128,19 +128,24 @@ def most_volatile(closes: DataFrame, as_of: str | dt.date = "2024-03-31", k: int
     return top_k(volatility(closes, as_of), "volatility", k)
 
 
-def approx_daily_price_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of price per coin and quote date.
+def daily_price_quantiles(events: DataFrame) -> DataFrame:
+    """Median and 90th percentile of price per coin and quote date, each one of
+    the prices: the first that at least that share of the day's prices reach.
 
-    ``percentile_approx`` merges per-task sketches, so a hot coin costs one
-    sketch per map task; its rank error is at most n / ``accuracy``.
+    Equal prices are counted before they are ranked, so a coin quoted again and
+    again costs one row per distinct price of the day.  Prices stay decimals, as
+    sketches of doubles would change those above 2^53 cents.
     """
     rows = events.where(F.col("coin_price").isNotNull() & F.col("last_updated").isNotNull())
-    q = F.percentile_approx("coin_price", [0.5, 0.9], accuracy)
-    return rows.groupBy("coin_name", F.to_date("last_updated").alias("report_date")).agg(
-        F.count("coin_price").alias("n_prices"), q.alias("_q")
-    ).select(
-        "coin_name", "report_date", "n_prices",
-        F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
+    counts = rows.groupBy("coin_name", F.to_date("last_updated").alias("report_date"), "coin_price").agg(F.count("*").alias("n"))
+    day = Window.partitionBy("coin_name", "report_date")
+    ranked = counts.withColumn("upto", F.sum("n").over(day.orderBy("coin_price"))).withColumn("total", F.sum("n").over(day))
+
+    def reached(tenths: int) -> Column:
+        return F.min(F.when(F.col("upto") * 10 >= F.col("total") * tenths, F.col("coin_price")))
+
+    return ranked.groupBy("coin_name", "report_date").agg(
+        F.max("upto").alias("n_prices"), reached(5).alias("p50"), reached(9).alias("p90")
     )
 
 

@@ -1,9 +1,11 @@
 """Alerts on price moves as quotes stream in.
 
-Quotes that were ingested together are one arrival, and an arrival comes in one
-micro-batch.  The newest quote of an arrival becomes its coin's current one if it
-is later than the current one.  What a batch left current is stored under its batch
-id, and so are its alerts, so a replayed batch writes the same again.
+Quotes that were ingested together are one arrival.  The newest quote of an arrival
+becomes its coin's current one if it is later than the current one.  More rows of the
+newest arrival may come with the next micro-batch, so that arrival stays open: its
+quotes are stored apart, with the alerts they give so far, and are judged again in
+each batch until a later arrival is seen.  All that a batch stores is under its batch
+id, so a replayed batch writes the same again.
 """
 
 from __future__ import annotations
@@ -31,17 +33,32 @@ ALERTS = StructType(
 )
 CURRENT = "entity_id string, quote struct<t: timestamp, coin_price: decimal(20,2)>"
 ARRIVAL = "_ingestion_timestamp"
+OPEN = f"entity_id string, event_id string, {ARRIVAL} string, quote struct<t: timestamp, coin_price: decimal(20,2)>"
+OPEN_ALERT = "previous_price decimal(20,2), change_percent double"
 
 
-def _arrivals(batch: DataFrame) -> DataFrame:
-    """The newest usable quote of each coin and arrival: ``quote``, its event id."""
+def _usable(batch: DataFrame) -> DataFrame:
+    """The quotes that can be compared: coin, event id, arrival and ``quote``."""
     rows = price.finish_bronze(price.bronze_candidates(price.flatten_prices(batch), PRICE_BRONZE.fieldNames()), PRICE_BRONZE.fieldNames())
-    typed = rows.where(price.price_values_ok()).select(
-        "entity_id", ARRIVAL, F.col("event_occurred_timestamp").alias("t"), "event_id", to_decimal("coin_price", 20, 2).alias("coin_price")
-    )
-    newest = F.max(F.struct("t", "event_id", "coin_price")).alias("r")
-    found = typed.where("t is not null and coin_price > 0").groupBy("entity_id", ARRIVAL).agg(newest)
-    return found.select("entity_id", ARRIVAL, F.struct("r.t", "r.coin_price").alias("quote"), "r.event_id")
+    quote = F.struct(F.col("event_occurred_timestamp").alias("t"), to_decimal("coin_price", 20, 2).alias("coin_price"))
+    typed = rows.where(price.price_values_ok()).select("entity_id", "event_id", ARRIVAL, quote.alias("quote"))
+    return typed.where("quote.t is not null and quote.coin_price > 0")
+
+
+def _newest(quotes: DataFrame) -> DataFrame:
+    """The newest quote of each coin and arrival."""
+    order = F.struct("quote.t", "event_id", "quote.coin_price")
+    found = quotes.groupBy("entity_id", ARRIVAL).agg(F.max(order).alias("r"))
+    return found.select("entity_id", "r.event_id", ARRIVAL, F.struct("r.t", "r.coin_price").alias("quote"))
+
+
+def _open_arrival(spark: SparkSession, root: str, before: int | None = None) -> tuple[int | None, DataFrame]:
+    """The last batch (``before`` a given one) that stored quotes, and the arrival it left open."""
+    stored = read_batches(spark, f"{root}/_open", StructType.fromDDL(f"{OPEN}, {OPEN_ALERT}"), keep_batch=True)
+    if before is not None:
+        stored = stored.where(F.col(BATCH) < before)
+    last = stored.agg(F.max(BATCH)).first()[0]
+    return last, stored.where(F.col(BATCH) == F.lit(last)).drop(BATCH)
 
 
 def _with_prior(rows: DataFrame, current: DataFrame) -> DataFrame:
@@ -59,24 +76,38 @@ def _with_prior(rows: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, percent: float) -> None:
-    """Append one micro-batch's alerts and store the quotes it left current."""
+    """Append the alerts of the arrivals that one micro-batch closes, and store the
+    quotes it left current and the arrival it left open."""
     stored = read_batches(spark, f"{root}/_current", StructType.fromDDL(CURRENT), keep_batch=True).where(F.col(BATCH) < batch_id)
-    with scratch_copy(stored.groupBy("entity_id").agg(F.max("quote").alias("quote")), "current") as current:
+    _, waiting = _open_arrival(spark, root, batch_id)
+    quotes = _usable(batch).unionByName(waiting.drop("previous_price", "change_percent"))
+    with (
+        scratch_copy(stored.groupBy("entity_id").agg(F.max("quote").alias("quote")), "current") as current,
+        scratch_copy(_newest(quotes), "arrivals") as arrivals,
+    ):
+        is_open = F.col(ARRIVAL).eqNullSafe(F.lit(arrivals.agg(F.max(ARRIVAL)).first()[0]))
         later = F.col("prior").isNull() | (F.col("quote.t") > F.col("prior.t"))
-        with scratch_copy(_with_prior(_arrivals(batch), current).where(later).drop("prior"), "replacements") as changed:
+        with scratch_copy(_with_prior(arrivals, current).where(later).drop("prior"), "replacements") as changed:
             before, after = F.col("prior.coin_price"), F.col("quote.coin_price")
             moved = (after - before) * 100
             alerts = _with_prior(changed, current).where(F.abs(moved) >= before * F.lit(str(percent)).cast("decimal(9,4)"))
             alerts = alerts.select(
                 "entity_id",
-                F.col("quote.t").alias("event_occurred_timestamp"),
                 "event_id",
+                ARRIVAL,
+                "quote",
                 before.alias("previous_price"),
-                after.alias("coin_price"),
                 (moved.cast("double") / before.cast("double")).alias("change_percent"),
             )
-            write_batch(alerts, f"{root}/alerts", batch_id)
-            write_batch(changed.groupBy("entity_id").agg(F.max("quote").alias("quote")), f"{root}/_current", batch_id)
+            write_batch(_as_alerts(alerts.where(~is_open)), f"{root}/alerts", batch_id)
+            write_batch(changed.where(~is_open).groupBy("entity_id").agg(F.max("quote").alias("quote")), f"{root}/_current", batch_id)
+            so_far = alerts.where(is_open).select("entity_id", "previous_price", "change_percent")
+            write_batch(arrivals.where(is_open).join(so_far, "entity_id", "left"), f"{root}/_open", batch_id)
+
+
+def _as_alerts(rows: DataFrame) -> DataFrame:
+    quote = F.col("quote.t").alias("event_occurred_timestamp"), F.col("quote.coin_price").alias("coin_price")
+    return rows.select("*", *quote).select(*ALERTS.fieldNames())
 
 
 def alerts_writer(stream: DataFrame, root: str, checkpoint: str, percent: float = 10) -> DataStreamWriter:
@@ -88,4 +119,8 @@ def alerts_writer(stream: DataFrame, root: str, checkpoint: str, percent: float
 
 
 def alerts_table(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/alerts", ALERTS)
+    """All alerts so far: those appended, and those of the arrival still open.  A
+    batch counts once it has stored its open arrival, which it does last."""
+    last, waiting = _open_arrival(spark, root)
+    closed = read_batches(spark, f"{root}/alerts", ALERTS, keep_batch=True).where(F.col(BATCH) <= F.lit(last)).drop(BATCH)
+    return closed.unionByName(_as_alerts(waiting.where("previous_price is not null")))

@@ -1,12 +1,15 @@
 """Quote request batching, approximate reports and ingest jobs over the landed tables."""
 
+import datetime as dt
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from strata.operators.requests import quote_requests
 from strata.plans import jobs
+from strata.plans.reports import daily_price_quantiles
 from strata.sources.tables import read_coins, table_path
 
 
@@ -30,22 +33,24 @@ def test_no_enabled_coin_gives_no_requests(spark):
     assert quote_requests(coins).count() == 0
 
 
-def test_approx_quantiles_within_rank_bound(spark, sf001):
-    approx = jobs.approx_daily_price_quantiles(spark, sf001)
-    events = jobs.price_events(spark, sf001).where(F.col("coin_price").isNotNull() & F.col("last_updated").isNotNull())
-    exact = events.groupBy("coin_name", F.to_date("last_updated").alias("report_date")).agg(
-        F.sort_array(F.collect_list("coin_price")).alias("v")
-    )
-    rows = approx.join(exact, ["coin_name", "report_date"]).collect()
-    assert len(rows) == approx.count()
-    for r in rows:
-        values, n = r["v"], r["n_prices"]
-        assert n == len(values)
-        for q, got in [(0.5, r["p50"]), (0.9, r["p90"])]:
-            target = math.ceil(q * n)
-            slack = n // 100
-            window = values[max(0, target - 1 - slack): target + slack]
-            assert got in window
+def test_quantiles_are_the_prices_at_their_ranks(spark, sf001):
+    found = jobs.approx_daily_price_quantiles(spark, sf001).collect()
+    prices = defaultdict(list)
+    for r in jobs.price_events(spark, sf001).where("coin_price is not null and last_updated is not null").collect():
+        prices[r.coin_name, r.last_updated.date()].append(r.coin_price)
+    assert len(found) == len(prices)
+    for r in found:
+        values = sorted(prices[r.coin_name, r.report_date])
+        assert r.n_prices == len(values)
+        assert (r.p50, r.p90) == tuple(values[math.ceil(len(values) * tenths / 10) - 1] for tenths in (5, 9))
+
+
+def test_quantiles_keep_every_digit_of_large_prices(spark):
+    """Prices made up for the test; all but the smallest are one and the same double."""
+    prices = [Decimal(f"123456789012345678.{cents}") for cents in (91, 92, 92, 93)] + [Decimal(1)]
+    rows = [(None, dt.datetime(2024, 1, 1, 12), p) for p in prices]
+    events = spark.createDataFrame(rows, "coin_name string, last_updated timestamp, coin_price decimal(20,2)")
+    assert daily_price_quantiles(events).collect() == [(None, dt.date(2024, 1, 1), 5, prices[1], prices[3])]
 
 
 def test_approx_distinct_exact_below_hundred(spark, sf001):

@@ -152,6 +152,23 @@ def test_price_alerts(spark, odd, batches):
     assert bag(alerts.alerts_table(spark, root).drop("change_percent")) == expected
 
 
+def test_price_alerts_when_an_arrival_is_split(spark):
+    """Quotes made up for the test: the second arrival comes in three micro-batches, one without rows."""
+
+    def quote(event_id, minute, price, load):
+        payload = {"coin_name": "alpha", "price": price, "market_cap": "1", "volume": "1", "change": "0", "last_updated": "1704844800"}
+        return staging_row(event_id, f"2024-01-10 00:{minute:02}:00", f"2024-01-10T0{load}:00:00", payload)
+
+    first, half, rest, last = quote("a", 1, "100", 1), quote("b", 2, "150", 2), quote("c", 3, "200", 2), quote("d", 4, "190", 3)
+    root = run_folder(spark, "split-arrival")
+    seen = []
+    for i, rows in enumerate([[first], [half], [], [rest], [last]]):
+        for _ in range(2):  # each batch comes twice
+            alerts.alert_batch(spark, staging_df(spark, rows), i, root, 10)
+        seen.append([(r.event_id, int(r.previous_price), r.change_percent) for r in alerts.alerts_table(spark, root).collect()])
+    assert seen == [[], [("b", 100, 50.0)], [("b", 100, 50.0)], [("c", 100, 100.0)], [("c", 100, 100.0)]]
+
+
 def test_failed_database_read_keeps_the_export(spark):
     env = "STRATA_TEST_EXPORT_URL"
     os.environ[env] = "jdbc:derby:memory:export;create=true"
