@@ -7,11 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.correlation import CORRELATIONS, correlate_groups
 from strata.functions.numbers import epoch_to_timestamp
 from strata.functions.times import parse_ingest_time
 from strata.operators.latest import latest_per_key
 from strata.plans import price
 from strata.schemas import PRICE_BRONZE
+from strata.session import materialize
 
 
 def market_index(shares: DataFrame) -> DataFrame:
@@ -39,21 +41,28 @@ def market_index(shares: DataFrame) -> DataFrame:
     )
 
 
-def coin_correlations(quotes: DataFrame, least_days: int = 30) -> DataFrame:
+def coin_correlations(quotes: DataFrame, least_days: int = 30, block: int = 1000) -> DataFrame:
     """Pearson's correlation of the daily returns of every two coins that share
-    ``least_days`` days with a return, from typed events with ``exact_price``."""
+    ``least_days`` days with a return, from typed events with ``exact_price``.
+
+    Coins are dealt out to groups of about ``block``.  Each two groups are compared in
+    a task of their own as matrices of days and coins, so that no row per pair and day
+    is ever made.
+    """
     rows = quotes.where("coin_name is not null and last_updated is not null and coin_price is not null")
     order = F.struct("last_updated", "event_occurred_timestamp", "_ingestion_timestamp", "event_id")
     closes = rows.groupBy("coin_name", F.to_date("last_updated").alias("day")).agg(F.max_by("exact_price", order).alias("close"))
     own = Window.partitionBy("coin_name").orderBy("day")  # one row per day
     since = F.when(F.lag("day").over(own) == F.date_sub("day", 1), F.lag("close").over(own))
-    returns = closes.where("close > 0").select("coin_name", "day", (F.col("close") / since - 1).alias("change")).where("change is not null")
-    other = returns.select("day", F.col("coin_name").alias("coin_b"), F.col("change").alias("change_b"))
-    pairs = returns.withColumnRenamed("coin_name", "coin_a").join(other, "day").where("coin_a < coin_b").groupBy("coin_a", "coin_b")
-    varies = lambda c: F.min(c) < F.max(c)
-    found = pairs.agg(F.count("*").alias("days"), (varies("change") & varies("change_b")).alias("_vary"), F.corr("change", "change_b").alias("_corr"))
-    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_corr")))
-    return found.where(F.col("days") >= least_days).select("coin_a", "coin_b", "days", F.when(F.col("_vary"), within).alias("correlation"))
+    returns = closes.where("close > 0").select("coin_name", F.unix_date("day").alias("day"), (F.col("close") / since - 1).alias("change")).where("change is not null")
+    series = returns.groupBy("coin_name").agg(F.collect_list(F.struct("day", "change")).alias("_r"))
+    enough = series.where(F.size("_r") >= least_days).select("coin_name", F.col("_r.day").alias("days"), F.col("_r.change").alias("changes"))
+    coins = materialize(enough, "coin-returns")
+    groups = max(1, round(coins.count() / block))
+    grouped = coins.withColumn("_group", F.pmod(F.xxhash64("coin_name"), F.lit(groups)).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("_other")
+    dealt = grouped.select("*", others).select("*", F.least("_group", "_other").alias("_low"), F.greatest("_group", "_other").alias("_high"))
+    return dealt.groupBy("_low", "_high").applyInArrow(correlate_groups(least_days), CORRELATIONS)
 
 
 def price_restatements(staging: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strata.plans import duplicates, jobs, market_sql, price_sql
+from strata.plans import duplicates, jobs, market_sql, markets, price_sql
 from strata.session import run_folder
 from strata.sources.tables import read_staging
 
@@ -28,6 +31,34 @@ def test_report_matches_reference_sql(spark, data_dir, name, which):
     assert_same_rows(rows, duckdb_rows(os.path.join(data_dir, which), sql), rel=1e-7)
 
 
+def test_correlations_across_groups_of_coins(spark):
+    # Made-up prices: each coin misses some days, one never moves and one moves on a single day.
+    rng, start, rows = np.random.default_rng(1), dt.datetime(2024, 1, 1), []
+    for c in range(12):
+        prices = np.exp(np.cumsum(rng.normal(0, 0.05, 60)))
+        if c == 4:
+            prices[:] = 2.0
+        if c == 5:
+            prices = np.where(np.arange(60) < 50, 1.0, 1000.0)
+        rows += [(f"coin{c}", start + dt.timedelta(days=d), float(p)) for d, p in enumerate(prices) if (d + c) % 17]
+    quotes = spark.createDataFrame(rows, "coin_name string, last_updated timestamp, exact_price double")
+    same = {c: F.lit(None).cast("string") for c in ("event_occurred_timestamp", "_ingestion_timestamp", "event_id")}
+    found = markets.coin_correlations(quotes.withColumns(same | {"coin_price": F.col("exact_price")}), 45, block=3)
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()  # no row per pair and day
+    got = {(r.coin_a, r.coin_b): (r.days, r.correlation) for r in found.collect()}
+
+    price = {(coin, at): p for coin, at, p in rows}
+    day = dt.timedelta(days=1)
+    change = {(coin, at): p / price[coin, at - day] - 1 for (coin, at), p in price.items() if (coin, at - day) in price}
+    names, want = sorted({coin for coin, _ in change}), {}
+    for a, b in combinations(names, 2):
+        both = np.array([(change[a, at], change[b, at]) for coin, at in change if coin == a and (b, at) in change])
+        if len(both) >= 45:
+            want[a, b] = (len(both), np.corrcoef(both.T)[0, 1] if np.ptp(both, axis=0).all() else None)
+    assert want and got.keys() == want.keys()
+    assert all(got[k][0] == n and got[k][1] == (c if c is None else pytest.approx(c, rel=1e-9, abs=1e-12)) for k, (n, c) in want.items())
+
+
 def test_restatements_of_single_days(spark, odd):
     got = defaultdict(dict)
     for r in jobs.price_restatements(spark, odd).collect():
