@@ -64,7 +64,7 @@ def archive_before(spark: SparkSession, staging: str, archive: str, cutoff: str)
         known = F.col(DATE).isin([d for d in dates if d is not None])
         inside = known | F.col(DATE).isNull() if None in dates else known
         kept = rows.where(inside).join(notes, "file", "left_anti").select(*ENVELOPE_COLUMNS)
-        replace_partitions(kept, staging, DATE, dates)
+        replace_partitions(kept.hint("rebalance", DATE), staging, DATE, dates)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -32,5 +32,5 @@ def remove_duplicates(spark: SparkSession, staging: str) -> DataFrame:
     if dates:
         known = F.col("_ingestion_date").isin([d for d in dates if d is not None])
         inside = known | F.col("_ingestion_date").isNull() if None in dates else known
-        replace_partitions(kept.where(inside).select(*ENVELOPE_COLUMNS), staging, "_ingestion_date", dates)
+        replace_partitions(kept.where(inside).select(*ENVELOPE_COLUMNS).hint("rebalance", "_ingestion_date"), staging, "_ingestion_date", dates)
     return kept

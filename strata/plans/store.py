@@ -36,13 +36,13 @@ def replace_partitions(df: DataFrame, path: str, part: str, values: list) -> Non
     """Make ``df`` the content of the partitions ``values`` of the table at ``path``.
 
     All of ``df`` is first written beside the partitions, in a folder that readers
-    pass over.  The change counts from the moment that this copy is complete: should
+    pass over, divided as the table is: copying it there needs no shuffle.  The change counts from the moment that this copy is complete: should
     the job stop while partitions are being replaced, :func:`finish_changes` makes
     up for it.
     """
     spark, change = df.sparkSession, f"{path}/{CHANGES}/{uuid.uuid4().hex}"
     spark.createDataFrame([(x,) for x in values], StructType([df.schema[part]])).write.parquet(f"{change}/values")
-    df.write.parquet(f"{change}/rows")
+    df.write.partitionBy(part).parquet(f"{change}/rows")
     _apply(spark, path, part, change)
     remove_own(spark, f"{change}/rows")
     remove_own(spark, change)
@@ -58,8 +58,11 @@ def finish_changes(spark: SparkSession, path: str, part: str) -> None:
 
 
 def _apply(spark: SparkSession, path: str, part: str, change: str) -> None:
+    given = spark.read.parquet(f"{change}/values")
+    values = [r[0] for r in given.collect()]  # one row per partition
     rows = spark.read.parquet(f"{change}/rows")
-    values = [r[0] for r in spark.read.parquet(f"{change}/values").collect()]  # one row per partition
+    # Partition values as they were, not as their folder names look.
+    rows = spark.read.schema(StructType([*rows.drop(part).schema, given.schema[part]])).parquet(f"{change}/rows")
     filled = {r[0] for r in rows.select(part).distinct().collect()}
     nothing = rows.drop(part).where("false")
 
@@ -70,9 +73,7 @@ def _apply(spark: SparkSession, path: str, part: str, change: str) -> None:
 
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(empty, [value for value in values if value not in filled]))
-    # Rebalance on the partition column: adaptive execution packs small
-    # partitions into few tasks and splits a hot one over several writers.
-    writer = rows.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
+    writer = rows.write.mode("overwrite").partitionBy(part)
     writer.option("partitionOverwriteMode", "dynamic").parquet(path)
     put_mark(spark, f"{change}/{DONE}")
 
@@ -153,9 +154,15 @@ class LayerTable:
 
     def overwrite(self, df: DataFrame) -> None:
         """Replace the whole table."""
+        # Rebalance on the partition column: adaptive execution packs small
+        # partitions into few tasks and splits a hot one over several writers.
         rows = self._with_part(df).hint("rebalance", self.part)
         rows.write.mode("overwrite").partitionBy(self.part).parquet(self.path)
 
+    def append(self, df: DataFrame) -> None:
+        """Add rows with keys that the table doesn't hold."""
+        self._with_part(df).write.mode("append").partitionBy(self.part).parquet(self.path)
+
     def _in_partitions(self, values: list) -> Column:
         """A filter on partition values that reaches the scan as literals."""
         part = F.col(self.part)
@@ -200,4 +207,5 @@ class LayerTable:
             if touched:
                 rest = stored.where(self._in_partitions(touched))
                 rest = rest.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
-                replace_partitions(rest.unionByName(rows), self.path, self.part, touched)
+                # What stays is divided already, so only the new rows are rebalanced.
+                replace_partitions(rest.unionByName(rows.hint("rebalance", self.part)), self.path, self.part, touched)

@@ -64,7 +64,7 @@ class DailyStats:
         ranked = max_before(events, self.loads(), "newest", "_ingestion_timestamp")
         on_time = ranked.where(F.col("_prior_max").isNull() | (quoted >= F.col("_prior_max") - self.delay))
         with scratch_copy(price.daily_price_stats(on_time), "daily-stats") as stats:
-            replace_partitions(stats, self.stats_path, "report_date", list(days))
+            replace_partitions(stats.hint("rebalance", "report_date"), self.stats_path, "report_date", list(days))
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.stats_path):

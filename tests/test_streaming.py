@@ -3,8 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from strata.plans.refresh import PRICE, Layers
 from strata.session import run_folder
-from strata.streaming import stats
+from strata.streaming import stats, tables
 
 from helpers import staging_df, staging_row
 
@@ -37,3 +38,18 @@ def test_daily_statistics_follow_corrections_and_repeats(spark):
     assert stored() == {1: Decimal("30.00")}
     closed = {r["report_date"].day: r["average_coin_price"] for r in stats.close_days(state).collect()}
     assert closed == {1: Decimal("30.00"), 20: Decimal("1.00")}
+
+
+def test_new_events_leave_stored_files_alone(spark):
+    layers = Layers(spark, run_folder(spark, "stream"), PRICE)
+    files = lambda table: {r[0] for r in table._stored().select("_metadata.file_path").distinct().collect()}
+    tables.upsert_events_batch(layers, staging_df(spark, [quote("a", 1, "1.00"), quote("b", 2, "2.00"), quote("b", 2, "3.00", 3)]))
+    before = files(layers.bronze), files(layers.events)
+    added = staging_df(spark, [quote("c", 4, "4.00"), quote("d", 5, "x")])
+    for repeat in (False, True):  # as after a stop
+        tables.upsert_events_batch(layers, added)
+        if not repeat:
+            assert before[0] < files(layers.bronze) and before[1] < files(layers.events)
+        prices = sorted((r["event_id"], r["coin_price"]) for r in layers.events.read().collect())
+        assert prices == [("a", Decimal("1.00")), ("b", Decimal("3.00")), ("c", Decimal("4.00"))]
+        assert layers.bronze.read().count() == 4
