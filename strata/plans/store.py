@@ -41,7 +41,10 @@ def replace_partitions(df: DataFrame, path: str, part: str, values: list) -> Non
     up for it.
     """
     spark, change = df.sparkSession, f"{path}/{CHANGES}/{uuid.uuid4().hex}"
-    spark.createDataFrame([(x,) for x in values], StructType([df.schema[part]])).write.parquet(f"{change}/values")
+    # With all columns, as rows that leave every partition empty have no file to tell them.
+    columns = StructType([StructField(f.name, f.dataType) for f in df.schema])
+    listed = [tuple(x if c == part else None for c in df.columns) for x in values]
+    spark.createDataFrame(listed, columns).write.parquet(f"{change}/values")
     df.write.partitionBy(part).parquet(f"{change}/rows")
     _apply(spark, path, part, change)
     remove_own(spark, f"{change}/rows")
@@ -59,10 +62,10 @@ def finish_changes(spark: SparkSession, path: str, part: str) -> None:
 
 def _apply(spark: SparkSession, path: str, part: str, change: str) -> None:
     given = spark.read.parquet(f"{change}/values")
-    values = [r[0] for r in given.collect()]  # one row per partition
-    rows = spark.read.parquet(f"{change}/rows")
-    # Partition values as they were, not as their folder names look.
-    rows = spark.read.schema(StructType([*rows.drop(part).schema, given.schema[part]])).parquet(f"{change}/rows")
+    values = [r[0] for r in given.select(part).collect()]  # one row per partition
+    # Changes of earlier versions list the partition column alone, and their rows tell the others.
+    reader = spark.read.schema(given.schema) if len(given.columns) > 1 else spark.read
+    rows = reader.parquet(f"{change}/rows")
     filled = {r[0] for r in rows.select(part).distinct().collect()}
     nothing = rows.drop(part).where("false")
 
