@@ -191,6 +191,11 @@ def entity_order() -> list[Column]:
     )
 
 
+def entity_rank() -> Column:
+    """A value that is greater the earlier :func:`entity_order` puts a row."""
+    return F.struct(F.col("event_occurred_timestamp").isNull().alias("timeless"), "event_occurred_timestamp", "_ingestion_timestamp", "event_id")
+
+
 def price_entities(events: DataFrame) -> DataFrame:
     """Current state per coin entity: the newest typed event of each entity id."""
     return latest_per_key(events, "entity_id", entity_order())

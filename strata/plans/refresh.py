@@ -160,19 +160,24 @@ def update_entities(layers: Layers, fresh: DataFrame, ids: DataFrame) -> None:
 
     ``ids`` (column ``_k``) are the event ids that were replaced or removed,
     ``fresh`` their current event rows.  Fresh rows are ranked with the stored
-    winner of their entity; an entity whose stored winner is one of ``ids`` is
-    recomputed from its stored events, and removed when none remain.
+    winner of their entity.  Where that winner is one of ``ids``, a fresh row that
+    ranks no lower takes its place, as the entity's other events rank below it;
+    without such a row the entity is recomputed from its stored events, and removed
+    when none remain.
     """
     latest, entities = layers.feed.latest, layers.entities
-    same_entity = F.col("entity_id").eqNullSafe(F.col("_k"))
-    winners = entities.read().join(ids, F.col("event_id").eqNullSafe(F.col("_k")), "left_semi")
-    with scratch_copy(winners.select(F.col("entity_id").alias("_k")).distinct(), "recomputed") as stale:
-        others = fresh.join(stale, same_entity, "left_anti")
-        kept = entities.matching(others.select(F.col("entity_id").alias("_k")).distinct())
-        delta = latest(others.unionByName(kept))
-        if not stale.isEmpty():
-            delta = delta.unionByName(latest(layers.events.read().join(stale, same_entity, "left_semi")))
-        entities.upsert(delta, replace_null_key=True, delete_keys=stale)
+    same_entity, same_event = F.col("entity_id").eqNullSafe(F.col("_k")), F.col("event_id").eqNullSafe(F.col("_k"))
+    with scratch_copy(latest(fresh), "newest") as newest:
+        replaced = entities.read().join(ids, same_event, "left_semi").select(F.col("entity_id").alias("_k"), price.entity_rank().alias("_old"))
+        ranks = newest.select("entity_id", price.entity_rank().alias("_new"))
+        lower = replaced.join(ranks, same_entity, "left").where(F.col("_new").isNull() | (F.col("_new") < F.col("_old")))
+        with scratch_copy(lower.select("_k").distinct(), "recomputed") as stale:
+            others = newest.join(stale, same_entity, "left_anti")
+            kept = entities.matching(others.select(F.col("entity_id").alias("_k"))).join(ids, same_event, "left_anti")
+            delta = latest(others.unionByName(kept))
+            if not stale.isEmpty():
+                delta = delta.unionByName(latest(layers.events.read().join(stale, same_entity, "left_semi")))
+            entities.upsert(delta, replace_null_key=True, delete_keys=stale)
 
 
 def backfill_days(layers: Layers, staging: DataFrame, first: str | dt.date, last: str | dt.date) -> None:

@@ -12,6 +12,12 @@ from strata.session import path_exists
 BATCH = "_batch_id"
 
 
+def spread(batch: DataFrame) -> DataFrame:
+    """A micro-batch dealt out evenly to all cores.  It often comes in few compressed
+    files, each of which one task would parse whole."""
+    return batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, replacing a replayed batch."""
     (

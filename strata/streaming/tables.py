@@ -7,7 +7,7 @@ replayed batch can never replace a newer stored row.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from strata.plans import price
 from strata.plans.refresh import Layers, update_entities
 from strata.session import scratch_copy
+from strata.streaming.common import spread
 
 
 @contextmanager
@@ -32,20 +33,25 @@ def _known_ids(layers: Layers, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def current_events(layers: Layers, batch: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def current_events(
+    layers: Layers, batch: DataFrame, before: Callable[[DataFrame, DataFrame], None] | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Bring the bronze and event tables up to date with one micro-batch.
 
     Gives the batch's current typed event rows and those of its event ids (column
     ``_k``) that may have been stored before, for the length of a ``with`` block.  Only
     rows of such ids are ranked with the stored ones; all others are new and are
     appended.  A batch repeated after a stop finds its rows stored and ranks them again.
-    An event whose newest copy fails typing leaves the event table.
+    An event whose newest copy fails typing leaves the event table.  ``before`` is called
+    with the batch's bronze candidates and those ids while the tables are still unchanged.
     """
     feed, cols = layers.feed, layers.feed.bronze_schema.fieldNames()
-    with scratch_copy(feed.flatten(batch).drop("_payload"), "batch") as flat:
+    with scratch_copy(feed.flatten(spread(batch)).drop("_payload"), "batch") as flat:
         layers.report_rejects(flat.where(F.col("_reject").isNotNull()).withColumnRenamed("_reject", "reason"), "bronze")
         rows = price.bronze_candidates(flat, cols)
         with _known_ids(layers, rows) as known:
+            if before is not None:
+                before(rows, known)
             same = F.col("event_id").eqNullSafe(F.col("_k"))
             stored = price.stored_as_candidates(layers.bronze.matching(known), cols)
             ranked = price.dedupe_bronze(rows.join(known, same, "left_semi").unionByName(stored), cols, keep_raw=True)
@@ -62,9 +68,11 @@ def current_events(layers: Layers, batch: DataFrame) -> Iterator[tuple[DataFrame
                 yield feed.type_rows(winners).unionByName(feed.type_rows(fresh)), known
 
 
-def upsert_events_batch(layers: Layers, batch: DataFrame) -> None:
+def upsert_events_batch(
+    layers: Layers, batch: DataFrame, before: Callable[[DataFrame, DataFrame], None] | None = None
+) -> None:
     """Bronze and typed event tables kept current from one micro-batch."""
-    with current_events(layers, batch):
+    with current_events(layers, batch, before):
         pass
 
 

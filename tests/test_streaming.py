@@ -6,6 +6,7 @@ from decimal import Decimal
 from strata.plans.refresh import PRICE, Layers
 from strata.session import run_folder
 from strata.streaming import stats, tables
+from strata.streaming.common import spread
 
 from helpers import staging_df, staging_row
 
@@ -53,3 +54,24 @@ def test_new_events_leave_stored_files_alone(spark):
         prices = sorted((r["event_id"], r["coin_price"]) for r in layers.events.read().collect())
         assert prices == [("a", Decimal("1.00")), ("b", Decimal("3.00")), ("c", Decimal("4.00"))]
         assert layers.bronze.read().count() == 4
+
+
+def test_micro_batches_are_dealt_to_all_cores(spark):
+    one_file = staging_df(spark, [quote(f"e{i}", 1 + i % 28, "1.00") for i in range(400)]).coalesce(1)
+    sizes = spread(one_file).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2 * 400 / len(sizes)
+
+
+def test_entities_are_recomputed_only_without_a_newer_event(spark, monkeypatch):
+    layers = Layers(spark, run_folder(spark, "stream"), PRICE)
+    tables.upsert_entities_batch(layers, staging_df(spark, [quote("a", 1, "1.00"), quote("b", 5, "2.00")]))
+    history = []
+    read = layers.events.read
+    monkeypatch.setattr(layers.events, "read", lambda: history.append(1) or read())
+    stored = lambda: [(r["event_id"], r["coin_price"]) for r in layers.entities.read().collect()]
+    # A later copy of the current event takes its place.
+    tables.upsert_entities_batch(layers, staging_df(spark, [quote("b", 5, "3.00", 6)]))
+    assert stored() == [("b", Decimal("3.00"))] and not history
+    # A copy that fails typing removes the current event, so an older one becomes current.
+    tables.upsert_entities_batch(layers, staging_df(spark, [quote("b", 5, "x", 7)]))
+    assert stored() == [("a", Decimal("1.00"))] and history
