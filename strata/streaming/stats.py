@@ -77,17 +77,21 @@ def _quote_days(events: DataFrame) -> DataFrame:
 
 
 def stats_batch(state: DailyStats, batch: DataFrame, batch_id: int) -> None:
-    columns = PRICE.bronze_schema.fieldNames()
-    candidates = price.bronze_candidates(PRICE.flatten(batch), columns)
-    rows = PRICE.type_rows(price.finish_bronze(candidates, columns))
-    write_batch(rows.groupBy("_ingestion_timestamp").agg(F.max("last_updated").alias("newest")), state.loads_path, batch_id)
-    # The days are noted before the events change, so that a batch repeated
-    # after a stop still knows the days its events have left.
-    replaced = state.layers.events.matching(batch.select(F.col("event_id").alias("_k")).distinct())
-    changed = {r[0] for r in _quote_days(rows).union(_quote_days(replaced)).distinct().collect()}
-    changed |= state.days(f"{BATCH} = {batch_id}")
-    write_batch(state.spark.createDataFrame([(d,) for d in changed], DAYS), state.days_path, batch_id)
-    upsert_events_batch(state.layers, batch)
+    changed: set[dt.date] = state.days(f"{BATCH} = {batch_id}")
+
+    def note(candidates: DataFrame, known: DataFrame) -> None:
+        """Store each load's newest quote and the days that change.  This comes before
+        the events change, so that a batch repeated after a stop still knows the days
+        its events have left."""
+        rows = PRICE.type_rows(price.finish_bronze(candidates, PRICE.bronze_schema.fieldNames()))
+        quoted = rows.groupBy("_ingestion_timestamp", F.to_date("last_updated").alias("report_date")).agg(F.max("last_updated").alias("newest"))
+        with scratch_copy(quoted, "quoted") as quoted:
+            write_batch(quoted.groupBy("_ingestion_timestamp").agg(F.max("newest").alias("newest")), state.loads_path, batch_id)
+            days = quoted.select("report_date").where("report_date is not null")
+            changed.update(r[0] for r in days.union(_quote_days(state.layers.events.matching(known))).distinct().collect())
+        write_batch(state.spark.createDataFrame([(d,) for d in changed], DAYS), state.days_path, batch_id)
+
+    upsert_events_batch(state.layers, batch, note)
     before, now = state.horizon(batch_id - 1), state.horizon(batch_id)
     state.store_days({d for d in state.days() if d < now and (d in changed or d >= before)})
 
