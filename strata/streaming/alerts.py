@@ -19,7 +19,7 @@ from strata.functions.numbers import to_decimal
 from strata.plans import price
 from strata.schemas import MONEY, PRICE_BRONZE
 from strata.session import scratch_copy
-from strata.streaming.common import BATCH, read_batches, write_batch
+from strata.streaming.common import BATCH, read_batches, spread, write_batch
 
 ALERTS = StructType(
     [
@@ -39,7 +39,7 @@ OPEN_ALERT = "previous_price decimal(20,2), change_percent double"
 
 def _usable(batch: DataFrame) -> DataFrame:
     """The quotes that can be compared: coin, event id, arrival and ``quote``."""
-    rows = price.finish_bronze(price.bronze_candidates(price.flatten_prices(batch), PRICE_BRONZE.fieldNames()), PRICE_BRONZE.fieldNames())
+    rows = price.finish_bronze(price.bronze_candidates(price.flatten_prices(spread(batch)), PRICE_BRONZE.fieldNames()), PRICE_BRONZE.fieldNames())
     quote = F.struct(F.col("event_occurred_timestamp").alias("t"), to_decimal("coin_price", 20, 2).alias("coin_price"))
     typed = rows.where(price.price_values_ok()).select("entity_id", "event_id", ARRIVAL, quote.alias("quote"))
     return typed.where("quote.t is not null and quote.coin_price > 0")
