@@ -14,9 +14,10 @@ is N sequential jobs.  Its outcome follows from the marks alone:
 Hence each row's last run is known from its own date, time and those scalars,
 and the final row of an event id is the newest row among those of its last
 run.  A NULL id never matches in an upsert, so the NULL-id group keeps one row
-for every run that loaded one.  Only k0 and M0 reach the driver; the per-date
-table (one row per ingestion date) is the only input of un-partitioned
-windows.
+for every run that loaded one.  Runs are named by their dates.  Only the dates, k0
+and M0 reach the driver, and the two scalars are found in the first dates alone.  The
+table of marks (one row per ingestion date) is the only input of un-partitioned
+windows; it is sent to all tasks, so that staged rows are shuffled only to be ranked.
 """
 
 from __future__ import annotations
@@ -55,65 +56,67 @@ def _unpack(df: DataFrame, best: str, columns: list[str], keep_raw: bool) -> Dat
     return df.select(*cols)
 
 
+def _first_mark(cand: DataFrame, days: list[str]) -> tuple[int | None, str | None]:
+    """The first run (its place in ``days``) that leaves a non-NULL event time in the
+    table, and the greatest one it leaves; None when no run does.
+
+    What a run leaves depends on earlier dates only, so ever longer beginnings are
+    searched, each twice as long as the one before.
+    """
+    seen = 1
+    while days:
+        early = cand.where(F.col("_ingestion_date") <= days[min(seen, len(days)) - 1])
+        groups = early.groupBy("event_id").agg(
+            F.min(F.when(F.col("_t").isNotNull(), F.col("_ingestion_date"))).alias("_a"),
+            F.min(F.when(F.col("_t").isNull(), F.col("_ingestion_date"))).alias("_b"),
+        )
+        timed = F.col("_a").isNotNull() & (F.col("_b").isNull() | (F.col("_a") < F.col("_b")))
+        first = groups.where(timed).agg(F.min("_a")).first()[0]
+        if first is not None:
+            # Ids whose stored row has a time after that run.
+            until = cand.where(F.col("_ingestion_date") <= first).groupBy("event_id")
+            newest = until.agg(F.max("_t").alias("_t"), F.count_if(F.col("_t").isNull()).alias("_timeless")).where("_timeless = 0")
+            return days.index(first), newest.agg(F.date_format(F.max("_t"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        if seen >= len(days):
+            break
+        seen *= 2
+    return None, None
+
+
 def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE, keep_raw: bool = False) -> DataFrame:
     """The bronze table after one incremental run per ingestion date, in order.
 
     ``keep_raw`` adds the payload and event time text that stored bronze
     tables keep for later rankings."""
     cols = feed.bronze_schema.fieldNames()
-    dates = staging.select("_ingestion_date").distinct()
-    by_date = Window.orderBy("_ingestion_date")  # one row per ingestion date
-    dates = dates.withColumn("_j", F.row_number().over(by_date))
+    dates = staging.select("_ingestion_date").where("_ingestion_date is not null").distinct()
+    days = sorted((r[0] for r in dates.collect()), key=str.encode)  # a bounded calendar
     flat = feed.flatten(staging)
-    cand = (
-        flat.where(F.col("_reject").isNull())
-        .select(
-            *[c for c in cols if c != "event_occurred_timestamp"],
-            "_t",
-            "entity",
-            F.col("event_occurred_timestamp").alias("_eot_text"),
-            "_ingestion_date",
-        )
-        .join(dates, "_ingestion_date")
-    )
-    n_runs = dates.agg(F.max("_j")).first()[0] or 0
-
-    # k0: the first run after which some id's winner has a non-NULL time.
-    groups = cand.groupBy("event_id").agg(
-        F.min(F.when(F.col("_t").isNotNull(), F.col("_j"))).alias("_a"),
-        F.min(F.when(F.col("_t").isNull(), F.col("_j"))).alias("_b"),
+    cand = flat.where(F.col("_reject").isNull() & F.col("_ingestion_date").isNotNull()).select(
+        *[c for c in cols if c != "event_occurred_timestamp"],
+        "_t",
+        "entity",
+        F.col("event_occurred_timestamp").alias("_eot_text"),
+        "_ingestion_date",
     )
-    qualifying = F.col("_a").isNotNull() & (F.col("_b").isNull() | (F.col("_a") < F.col("_b")))
-    k0 = groups.where(qualifying).agg(F.min("_a")).first()[0]
-
+    k0, m0_text = _first_mark(cand, days)
+    t, day = F.col("_t"), F.col("_ingestion_date")
     if k0 is None:
-        last_run = F.lit(n_runs)
-        m0 = None
+        last_run = F.lit(days[-1] if days else None)
     else:
-        live = groups.where(
-            (F.col("_a") <= k0) & (F.col("_b").isNull() | (F.col("_b") > k0))
-        ).select(F.col("event_id").alias("_g"))
-        m0_row = (
-            cand.where(F.col("_j") <= k0)
-            .join(live, F.col("event_id").eqNullSafe(F.col("_g")), "left_semi")
-            .agg(F.date_format(F.max("_t"), "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-            .first()
-        )
-        m0 = F.to_timestamp(F.lit(m0_row[0]))
-        # Mark of run k (k >= k0 + 2): max(M0, greatest time ingested before date k).
-        per_date = cand.groupBy("_j").agg(F.max("_t").alias("_g"))
-        marks = (
-            dates.join(per_date, "_j", "left")
-            .withColumn("_G", F.max("_g").over(Window.orderBy("_j").rowsBetween(Window.unboundedPreceding, -1)))
-            .select("_j", F.greatest(m0, F.col("_G")).alias("_m"))
-        )
-        cand = cand.join(marks, "_j", "left")
-        t, j = F.col("_t"), F.col("_j")
-        last_run = (
-            F.when(j >= k0 + 2, F.when(t > F.col("_m"), j))
-            .when((t > m0) & F.lit(k0 + 1 <= n_runs), F.lit(k0 + 1))
-            .when(j <= k0, F.lit(k0))
-        )
+        m0, following = F.to_timestamp(F.lit(m0_text)), days[k0 + 1 : k0 + 2]
+        last_run = F.when(day <= days[k0], F.lit(days[k0]))
+        if following:
+            # Mark of each later run: max(M0, greatest time ingested before its date).
+            before = Window.orderBy("_ingestion_date").rowsBetween(Window.unboundedPreceding, -1)
+            newest = cand.groupBy("_ingestion_date").agg(F.max("_t").alias("_g"))
+            marks = newest.select("_ingestion_date", F.greatest(m0, F.max("_g").over(before)).alias("_m"))
+            cand = cand.join(F.broadcast(marks), "_ingestion_date")
+            last_run = (
+                F.when(day > following[0], F.when(t > F.col("_m"), day))
+                .when(t > m0, F.lit(following[0]))
+                .otherwise(last_run)
+            )
     cand = cand.withColumn("_lr", last_run).where(F.col("_lr").isNotNull())
 
     # Non-NULL ids: newest row among those of the id's last run.
@@ -126,25 +129,18 @@ def replay_daily_bronze(staging: DataFrame, feed: Feed = PRICE, keep_raw: bool =
         *([F.col("entity").alias("_entity"), F.col("_eot_text")] if keep_raw else []),
     )
 
-    # NULL ids: one winner per run that loaded NULL-id rows.
+    # NULL ids: one winner per run that loaded NULL-id rows.  Runs without a mark load all
+    # rows seen so far, so the winner of each is the greatest of its own and earlier dates.
     nulls = cand.where(F.col("event_id").isNull()).withColumn("_r", _rank_struct(cols))
-    if k0 is None:
-        late = None
-        prefix_until = n_runs
-    else:
-        late = _unpack(
-            nulls.where(F.col("_lr") >= k0 + 1).groupBy("_lr").agg(F.max("_r").alias("_best")),
-            "_best",
-            cols,
-            keep_raw,
-        )
-        prefix_until = k0
-    per_date_best = nulls.where(F.col("_j") <= prefix_until).groupBy("_j").agg(F.max("_r").alias("_d"))
+    unmarked = days if k0 is None else days[: k0 + 1]
+    if not unmarked:
+        return keyed
+    per_date_best = nulls.where(day <= unmarked[-1]).groupBy("_ingestion_date").agg(F.max("_r").alias("_d"))
     prefix = (
-        dates.where(F.col("_j") <= prefix_until)
-        .join(per_date_best, "_j", "left")
-        .withColumn("_best", F.max("_d").over(Window.orderBy("_j").rowsBetween(Window.unboundedPreceding, 0)))
+        dates.where(day <= unmarked[-1])
+        .join(F.broadcast(per_date_best), "_ingestion_date", "left")
+        .withColumn("_best", F.max("_d").over(Window.orderBy("_ingestion_date").rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("_best").isNotNull())
     )
-    out = keyed.unionByName(_unpack(prefix, "_best", cols, keep_raw))
-    return out.unionByName(late) if late is not None else out
+    late = nulls.where(F.col("_lr") > unmarked[-1]).groupBy("_lr").agg(F.max("_r").alias("_best"))
+    return keyed.unionByName(_unpack(prefix, "_best", cols, keep_raw)).unionByName(_unpack(late, "_best", cols, keep_raw))

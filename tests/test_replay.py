@@ -57,3 +57,18 @@ def test_replay_matches_loop_on_landed_sample(spark, odd):
         F.col("_ingestion_date") <= F.lit("2023-01-12")
     )
     assert bag(replay.replay_daily_bronze(staging)) == bag(sequential_replay(spark, staging))
+
+
+def test_replay_shuffles_staged_rows_only_to_rank_them(spark):
+    rows = [
+        staging_row("a", "2024-01-01 00:30:00", "2024-01-01T02:00:00"),
+        staging_row("b", "2024-01-02 02:00:00", "2024-01-02T03:00:00"),
+        staging_row("c", "2024-01-03 02:00:00", "2024-01-03T04:00:00"),
+    ]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        plan = replay.replay_daily_bronze(staging_df(spark, rows))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
