@@ -40,15 +40,29 @@ def replace_partitions(df: DataFrame, path: str, part: str, values: list) -> Non
     the job stop while partitions are being replaced, :func:`finish_changes` makes
     up for it.
     """
-    spark, change = df.sparkSession, f"{path}/{CHANGES}/{uuid.uuid4().hex}"
+    change = prepare_change(df, path, part)
+    apply_change(df, path, part, change, values)
+    remove_own(df.sparkSession, f"{change}/rows")
+    remove_own(df.sparkSession, change)
+
+
+def prepare_change(df: DataFrame, path: str, part: str) -> str:
+    """Write ``df``, divided as the table at ``path`` is, as the ``rows`` of a new change to
+    it; returns the folder of the change, which does nothing until it is applied."""
+    change = f"{path}/{CHANGES}/{uuid.uuid4().hex}"
+    df.write.partitionBy(part).parquet(f"{change}/rows")
+    return change
+
+
+def apply_change(table: DataFrame, path: str, part: str, change: str, values: list) -> None:
+    """Replace the partitions ``values`` of the table at ``path``, which has the columns of
+    ``table``, by those of a prepared change."""
+    spark = table.sparkSession
     # With all columns, as rows that leave every partition empty have no file to tell them.
-    columns = StructType([StructField(f.name, f.dataType) for f in df.schema])
-    listed = [tuple(x if c == part else None for c in df.columns) for x in values]
+    columns = StructType([StructField(f.name, f.dataType) for f in table.schema])
+    listed = [tuple(x if c == part else None for c in table.columns) for x in values]
     spark.createDataFrame(listed, columns).write.parquet(f"{change}/values")
-    df.write.partitionBy(part).parquet(f"{change}/rows")
     _apply(spark, path, part, change)
-    remove_own(spark, f"{change}/rows")
-    remove_own(spark, change)
 
 
 def finish_changes(spark: SparkSession, path: str, part: str) -> None:
@@ -56,7 +70,8 @@ def finish_changes(spark: SparkSession, path: str, part: str) -> None:
     stopped applying.  Applying one twice does no harm."""
     for name in folders_in(spark, f"{path}/{CHANGES}"):
         change = f"{path}/{CHANGES}/{name}"
-        if path_exists(spark, f"{change}/rows/_SUCCESS") and not path_exists(spark, f"{change}/{DONE}"):
+        complete = all(path_exists(spark, f"{change}/{x}/_SUCCESS") for x in ("rows", "values"))
+        if complete and not path_exists(spark, f"{change}/{DONE}"):
             _apply(spark, path, part, change)
 
 
@@ -65,7 +80,7 @@ def _apply(spark: SparkSession, path: str, part: str, change: str) -> None:
     values = [r[0] for r in given.select(part).collect()]  # one row per partition
     # Changes of earlier versions list the partition column alone, and their rows tell the others.
     reader = spark.read.schema(given.schema) if len(given.columns) > 1 else spark.read
-    rows = reader.parquet(f"{change}/rows")
+    rows = reader.parquet(f"{change}/rows").where(among(part, values))
     filled = {r[0] for r in rows.select(part).distinct().collect()}
     nothing = rows.drop(part).where("false")
 
@@ -81,6 +96,12 @@ def _apply(spark: SparkSession, path: str, part: str, change: str) -> None:
     put_mark(spark, f"{change}/{DONE}")
 
 
+def among(part: str, values: list) -> Column:
+    """A filter on partition values that reaches the scan as literals."""
+    known = F.col(part).isin([v for v in values if v is not None])
+    return known | F.col(part).isNull() if None in values else known
+
+
 class LayerTable:
     def __init__(
         self,
@@ -166,12 +187,6 @@ class LayerTable:
         """Add rows with keys that the table doesn't hold."""
         self._with_part(df).write.mode("append").partitionBy(self.part).parquet(self.path)
 
-    def _in_partitions(self, values: list) -> Column:
-        """A filter on partition values that reaches the scan as literals."""
-        part = F.col(self.part)
-        known = part.isin([v for v in values if v is not None])
-        return known | part.isNull() if None in values else known
-
     def _holding(self, stored: DataFrame, keys: DataFrame) -> tuple[DataFrame, list]:
         """Rows of ``stored`` with one of ``keys``, and the partitions they are in
         (one value per month, day or bucket)."""
@@ -182,7 +197,7 @@ class LayerTable:
         """Stored rows whose key is in ``keys`` (column ``_k``; NULL matches NULL).
         Whole rows are read only from the partitions that hold such keys."""
         rows, partitions = self._holding(self._stored(), keys)
-        return rows.where(self._in_partitions(partitions)).select(*self.schema.fieldNames())
+        return rows.where(among(self.part, partitions)).select(*self.schema.fieldNames())
 
     def upsert(
         self, delta: DataFrame, replace_null_key: bool = False, delete_keys: DataFrame | None = None
@@ -208,7 +223,7 @@ class LayerTable:
             _, old = self._holding(stored, keys)
             touched = list({*old, *(r[0] for r in rows.select(self.part).distinct().collect())})
             if touched:
-                rest = stored.where(self._in_partitions(touched))
+                rest = stored.where(among(self.part, touched))
                 rest = rest.join(keys, F.col(self.key).eqNullSafe(F.col("_k")), "left_anti")
                 # What stays is divided already, so only the new rows are rebalanced.
                 replace_partitions(rest.unionByName(rows.hint("rebalance", self.part)), self.path, self.part, touched)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from strata.plans import duplicates, jobs, market_sql, markets, price_sql
 from strata.session import run_folder
+from strata.sources import sinks
 from strata.sources.tables import read_staging
 
-from helpers import assert_same_rows, bag, duckdb_rows
+from helpers import assert_same_rows, bag, duckdb_rows, staging_df, staging_row
 
 REPORTS = {
     "index": (jobs.market_index, market_sql.MARKET_INDEX_SQL),
@@ -115,3 +116,23 @@ def test_copies_are_removed_once(spark, odd):
         assert bag(read_staging(spark, f"{target}/{name}")) == Counter(k[2:] for k in expected)
         again = duplicates.remove_duplicates(spark, f"{target}/{name}")
         assert again.where("n_copies > 1").isEmpty() and again.count() == len(expected)
+
+
+def test_kept_records_are_written_once_and_survive_a_stop(spark, monkeypatch):
+    # Made-up rows of two dates, one of them landed twice on the first.
+    rows = [staging_row(i, None, f"2024-01-0{d}T0{h}:00:00") for i, d, h in (("a", 1, 1), ("a", 1, 2), ("b", 1, 1), ("c", 2, 1))]
+    staging = run_folder(spark, "copies-stopped")
+    sinks.append_staging(staging_df(spark, rows), staging)
+
+    def stop(*_):
+        raise RuntimeError("stopped before copies leave staging")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(duplicates, "apply_change", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            duplicates.remove_duplicates(spark, staging)
+    assert bag(read_staging(spark, staging)) == Counter(rows)
+    kept = duplicates.remove_duplicates(spark, staging)
+    assert bag(read_staging(spark, staging)) == bag(kept.drop("n_copies")) == Counter(rows[1:])
+    # The result is read from the very copy that the table was changed by.
+    assert all("/_changes/" in f for f in kept.inputFiles())
