@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StringType, StructField, StructType
 
+from strata.functions.times import parse_event_time
 from strata.plans import position, price
 from strata.plans.store import LayerTable
 from strata.schemas import (
@@ -188,12 +189,21 @@ def backfill_days(layers: Layers, staging: DataFrame, first: str | dt.date, last
     stay as they are.  The event and entity tables follow.
     """
     feed, cols = layers.feed, layers.feed.bronze_schema.fieldNames()
-    newest = price.dedupe_bronze(price.bronze_candidates(feed.flatten(staging), cols), cols, keep_raw=True)
-    within = F.to_date("event_occurred_timestamp").between(price.as_date(first), price.as_date(last)) & F.col("event_id").isNotNull()
-    with scratch_copy(newest, "backfill") as newest:
+    first, last = price.as_date(first), price.as_date(last)
+    newest_of = lambda staged: price.dedupe_bronze(price.bronze_candidates(feed.flatten(staged), cols), cols, keep_raw=True)
+    within = F.to_date("event_occurred_timestamp").between(first, last) & F.col("event_id").isNotNull()
+    # No event of these days has its newest row before them, so earlier rows needn't be ranked.
+    time = parse_event_time("event_occurred_timestamp")
+    recent = staging.where(F.col("event_id").isNotNull() & (time.isNull() | (time >= price.day_start(first))))
+    with scratch_copy(newest_of(recent), "backfill") as newest:
         touched = newest.where(within).select("event_id").union(layers.bronze.read().where(within).select("event_id"))
         with scratch_copy(touched.distinct().withColumnRenamed("event_id", "_k"), "backfill-ids") as ids:
-            rows = newest.join(ids, F.col("event_id") == F.col("_k"), "left_semi")
+            same = F.col("event_id") == F.col("_k")
+            rows = newest.join(ids, same, "left_semi")
+            # Except for stored events whose own row has left staging since.
+            left = ids.join(newest.select("event_id"), same, "left_anti")
+            if not left.isEmpty():
+                rows = rows.unionByName(newest_of(staging.join(left, same, "left_semi")))
             layers.bronze.upsert(rows, delete_keys=ids)
             rows = rows.select(*cols)
             layers.report_rejects(feed.type_rejects(rows).withColumn("reason", F.lit("bad_value")), "events")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from strata.plans import archive, ingest, jobs, price, transfer
+from strata.plans import archive, ingest, jobs, price, refresh, transfer
 from strata.session import run_folder
 from strata.sources import sinks
 from strata.sources.tables import read_responses, read_staging
@@ -76,6 +76,26 @@ def test_backfill_of_days(spark, odd):
     assert bag(layers.entities.read()) == bag(price.price_entities(events))
 
 
+def test_backfill_ranks_no_rows_from_before_its_days(spark, monkeypatch):
+    # Made-up events; the newest row of "b" has left staging, an older one is still there.
+    old, a, b = (staging_row(i, f"2024-0{m}-05 00:00:00", f"2024-0{m}-05T00:00:01") for i, m in (("old", 1), ("a", 3), ("b", 3)))
+    b_before = staging_row("b", "2024-02-05 00:00:00", "2024-02-05T00:00:01")
+    layers = jobs._price_layers(spark, "backfill-cut")
+    refresh.refresh_full(layers, staging_df(spark, [old, a, b, b_before]))
+    ranked, copy = [], refresh.scratch_copy
+
+    def noted(df, name="scratch"):
+        if name == "backfill":
+            ranked.extend(r.event_id for r in df.collect())
+        return copy(df, name)
+
+    monkeypatch.setattr(refresh, "scratch_copy", noted)
+    refresh.backfill_days(layers, staging_df(spark, [old, a, b_before]), "2024-03-01", "2024-03-31")
+    assert ranked == ["a"]
+    times = {r.event_id: r.event_occurred_timestamp.month for r in layers.bronze.read().collect()}
+    assert times == {"old": 1, "a": 3, "b": 2}
+
+
 def test_archive_moves_each_row_once(spark, monkeypatch):
     # Made-up rows of five days, appended in two loads.
     rows = [staging_row(f"e{i % 9}", None, f"2024-01-0{1 + i % 5}T00:00:00", entity_id='"q"\\ ü') for i in range(40)]
