@@ -20,13 +20,17 @@ def use_conventions(spark: SparkSession) -> None:
     """Parse and format every timestamp in UTC, and write Parquet timestamps as
     INT64 microseconds, which keep the min/max statistics that let scans skip
     row groups (the legacy INT96 encoding has none).  Tables are compressed with
-    Zstandard, as payload text takes much less room so than with Snappy."""
+    Zstandard, as payload text takes much less room so than with Snappy.  Their
+    rows take about eight times the room of their files: joins are planned by that,
+    else the keys of a large load would pass through the driver to be broadcast."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     if spark.conf.get("spark.sql.parquet.outputTimestampType", None) != "TIMESTAMP_MICROS":
         spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     if spark.conf.get("spark.sql.parquet.compression.codec", None) != "zstd":
         spark.conf.set("spark.sql.parquet.compression.codec", "zstd")
+    if spark.conf.get("spark.sql.sources.fileCompressionFactor", None) != "8.0":
+        spark.conf.set("spark.sql.sources.fileCompressionFactor", "8.0")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

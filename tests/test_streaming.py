@@ -3,8 +3,10 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from strata.plans.refresh import PRICE, Layers
-from strata.session import run_folder
+from strata.session import run_folder, scratch_copy
 from strata.streaming import stats, tables
 from strata.streaming.common import spread
 
@@ -75,3 +77,20 @@ def test_entities_are_recomputed_only_without_a_newer_event(spark, monkeypatch):
     # A copy that fails typing removes the current event, so an older one becomes current.
     tables.upsert_entities_batch(layers, staging_df(spark, [quote("b", 5, "x", 7)]))
     assert stored() == [("a", Decimal("1.00"))] and history
+
+
+def test_keys_of_large_batches_are_not_broadcast(spark):
+    layers = Layers(spark, run_folder(spark, "stream"), PRICE)
+    ids = spark.range(40_000).selectExpr("concat('SIMPLE_PRICE_20240101000000_', id) as _k")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    with scratch_copy(ids, "keys") as keys:
+        joined = lambda: layers.entities.read().join(keys, F.col("entity_id") == F.col("_k"), "left_semi")
+        plan = lambda: joined()._jdf.queryExecution().executedPlan().toString()
+        try:
+            spark.conf.set(limit, "100k")  # The keys take 2 MB, their files a third of the limit.
+            assert "BroadcastHashJoin" not in plan()
+            spark.conf.set(limit, "10m")
+            assert "BroadcastHashJoin" in plan()
+        finally:
+            spark.conf.set(limit, before)
