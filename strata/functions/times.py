@@ -6,22 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Event time text: 'yyyy-MM-dd HH:mm:ss' with an optional 1 to 6 digit fraction.
-EVENT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
-EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 # Ingestion time text: the same with a 'T' between date and time.
-INGEST_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
-INGEST_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INGEST_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
-def _parse(c: Column, shape: str, pattern: str) -> Column:
-    return F.when(c.rlike(shape), F.try_to_timestamp(c, F.lit(pattern)))
+def _parse(c: Column, shape: str) -> Column:
+    # A cast takes a fraction of the time that a formatter needs.
+    return F.when(c.rlike(shape), c.try_cast("timestamp"))
 
 
 def parse_event_time(c: Column | str) -> Column:
     """Event time text to a timestamp; NULL for NULL or text of another shape."""
     c = F.col(c) if isinstance(c, str) else c
-    return _parse(c, EVENT_TIME_SHAPE, EVENT_TIME_PATTERN)
+    return _parse(c, EVENT_TIME_SHAPE)
 
 
 def event_time_ok(c: Column | str) -> Column:
@@ -33,7 +32,7 @@ def event_time_ok(c: Column | str) -> Column:
 def parse_ingest_time(c: Column | str) -> Column:
     """Ingestion time text ('T' separated) to a timestamp; NULL when it does not parse."""
     c = F.col(c) if isinstance(c, str) else c
-    return _parse(c, INGEST_TIME_SHAPE, INGEST_TIME_PATTERN)
+    return _parse(c, INGEST_TIME_SHAPE)
 
 
 def clock_text(c: Column, sep: str = " ") -> Column:

@@ -66,9 +66,17 @@ def check_freshness(
     )
 
 
-def _calendar(first_day: Column, last_day: dt.date) -> Column:
-    end = F.lit(last_day)
-    return F.when(first_day <= end, F.sequence(first_day, end)).otherwise(F.array().cast("array<date>"))
+def _every_day(per_day: DataFrame, last_day: dt.date) -> DataFrame:
+    """Rows of ``per_day`` (one for each ``day`` that has any) once more for each day up to
+    the next row's, or up to ``last_day``; ``given`` tells the row's own day from the others.
+
+    The gaps are filled from the rows themselves, so what they are made of is read once.
+    """
+    following = F.lead("day").over(Window.orderBy("day"))  # one row per day
+    until = per_day.withColumn("_until", F.least(F.date_sub(following, 1), F.lit(last_day)))
+    days = F.when(F.col("day") <= F.col("_until"), F.sequence("day", "_until"))
+    filled = until.withColumn("_date", F.explode(days)).withColumn("given", F.col("_date") == F.col("day"))
+    return filled.drop("day", "_until").withColumnRenamed("_date", "day")
 
 
 def _score(daily: DataFrame, value: str, two_sided: bool, lookback: int = 14, min_days: int = 7) -> DataFrame:
@@ -109,11 +117,8 @@ def check_volume_anomalies(staging: DataFrame, as_of: str | dt.date = "2024-04-0
         F.col("day").isNotNull()
     )
     counts = days.groupBy("day").agg(F.count(F.lit(1)).alias("row_count"))
-    calendar = counts.agg(F.min("day").alias("_first")).select(
-        F.explode(_calendar(F.col("_first"), as_of - dt.timedelta(days=1))).alias("day")
-    )
-    daily = calendar.join(counts, "day", "left").select(
-        "day", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
+    daily = _every_day(counts, as_of - dt.timedelta(days=1)).select(
+        "day", F.when(F.col("given"), F.col("row_count")).otherwise(0).cast("long").alias("row_count")
     )
     return _score(daily, "row_count", two_sided=True)
 
@@ -140,17 +145,9 @@ def check_freshness_anomalies(staging: DataFrame, as_of: str | dt.date = "2024-0
     days = joined(joined(spans, Window.partitionBy("span"), F.to_date("span")), Window.partitionBy("span"), F.col("span"))
     since = seconds_between(F.col("a"), F.lag("z").over(Window.orderBy("span")))  # one row per day
     per_day = days.select(F.col("span").alias("day"), F.greatest("gap", since).alias("arrival_gap"), F.col("z").alias("last_a"))
-    calendar = per_day.agg(F.min("day").alias("_first")).select(
-        F.explode(_calendar(F.col("_first"), as_of - dt.timedelta(days=1))).alias("day")
-    )
-    day_w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
-    daily = calendar.join(per_day, "day", "left").select(
-        "day",
-        "arrival_gap",
-        F.max("last_a").over(day_w).alias("latest_before_midnight"),
-    )
+    daily = _every_day(per_day, as_of - dt.timedelta(days=1))
     midnight = F.to_timestamp(F.date_add("day", 1))
-    gap = F.greatest("arrival_gap", seconds_between(midnight, F.col("latest_before_midnight")))
+    gap = F.greatest(F.when(F.col("given"), F.col("arrival_gap")), seconds_between(midnight, F.col("last_a")))
     return _score(daily.select("day", gap.alias("max_gap_seconds")), "max_gap_seconds", two_sided=False)
 
 

@@ -137,3 +137,14 @@ def test_payload_key_profile_counts_missing_values(spark):
     assert (out["price"]["rows_with_key"], out["price"]["rows_none"]) == (2, 2)
     assert str(out["price"]["last_seen"]) == "2024-01-02 00:00:00"
     assert out["x"]["rows_none"] == 0
+
+
+def test_anomaly_checks_read_their_table_once(spark, scratch_dir):
+    rows = [staging_row(f"e{i}", f"2024-01-{1 + 2 * i:02d} 10:00:00", "2024-01-01T00:00:00") for i in range(9)]
+    staging_df(spark, rows).write.parquet(f"{scratch_dir}/staging")
+    stored = spark.read.parquet(f"{scratch_dir}/staging")
+    for check in (quality.check_volume_anomalies, quality.check_freshness_anomalies):
+        found = check(stored, "2024-01-16")
+        assert found._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+        # Every day up to the last one counts, later rows don't.
+        assert sorted(r["day"].day for r in found.collect()) == list(range(1, 16))
